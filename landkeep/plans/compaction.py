@@ -78,13 +78,14 @@ def write_days(
     schema_json: str,
     shards: int = 1,
     extra_keys: Sequence[str] = (),
+    publish: bool = True,
 ) -> None:
     """Write records keyed by ``day`` (and ``extra_keys``) as daily Avro files.
 
     With ``shards`` > 1 each day gets up to that many ``shard=<k>`` folders,
     the shard chosen by a hash of the whole record.  Only the folders
-    present in ``keyed`` are replaced.  Written files then get their public
-    names.
+    present in ``keyed`` are replaced.  With ``publish`` the written files
+    then get their public ``date-<day>.avro`` names.
     """
     keys = [*extra_keys, DAY_COLUMN]
     if shards > 1:
@@ -92,7 +93,8 @@ def write_days(
         keyed = keyed.withColumn(SHARD_COLUMN, record_shard(keyed, fields, shards))
         keys.append(SHARD_COLUMN)
     write_routed(keyed, output, keys, "avro", schema_json)
-    publish_file_names(keyed.sparkSession, output, keys, day_file_name)
+    if publish:
+        publish_file_names(keyed.sparkSession, output, keys, day_file_name)
 
 
 def compact_daily(
@@ -197,4 +199,6 @@ def compact_by_key_and_day(
     if key_column in records.columns:
         raise ValueError(f"records already have a field named {key_column!r}")
     keyed = with_day(records.withColumn(key_column, F.col(key_field)), time_field, zone)
-    write_days(keyed, output, schema_json, extra_keys=[key_column])
+    # Files are found by their folders here; renaming thousands of them to
+    # public names would be pure driver-side metadata work.
+    write_days(keyed, output, schema_json, extra_keys=[key_column], publish=False)

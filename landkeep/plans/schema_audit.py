@@ -7,14 +7,23 @@ other column function.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
+from landkeep import schemas as _schemas
 from landkeep.schemas import compatibility, schema_status
 from landkeep.sources.landing import read_table
 
+# The UDFs below and the schema checks they call travel to the Python
+# workers by value, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(_schemas)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @F.pandas_udf(StringType())
 def schema_status_udf(texts: pd.Series) -> pd.Series:

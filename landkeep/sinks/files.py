@@ -109,51 +109,40 @@ def publish_file_names(
     keys: Sequence[str],
     name_for: Callable[[dict[str, str]], str],
 ) -> int:
-    """Give each written file of a routed layout a stable public name.
+    """Give each newly written file of a routed layout a stable public name.
 
     ``keys`` are the folder levels under ``root`` (``<key>=<value>``) and
     ``name_for`` maps the escaped folder values of a leaf to a file name.
     A leaf holding one new data file gets that name; a leaf holding several
     gets ``-<i>`` before the extension.  Files that already carry a public
-    name are left alone, so publishing twice is harmless.  This is metadata
-    work on the driver, one listing per folder and one rename per new file.
+    name are left alone, so publishing twice is harmless.  One glob lists
+    all new files; then it is one rename per file, metadata work only.
     """
-    jvm, fs, hroot = _hadoop_fs(spark, root)
-    if not fs.exists(hroot):
-        return 0
+    jvm, fs, _ = _hadoop_fs(spark, root)
     Path = jvm.org.apache.hadoop.fs.Path
-    leaves = [(hroot, {})]
-    for key in keys:
-        deeper = []
-        for folder, values in leaves:
-            for status in fs.listStatus(folder):
-                name = status.getPath().getName()
-                if status.isDirectory() and name.startswith(key + "="):
-                    deeper.append((status.getPath(), {**values, key: name[len(key) + 1 :]}))
-        leaves = deeper
+    pattern = "/".join([root.rstrip("/"), *[f"{k}=*" for k in keys], "part-*"])
+    statuses = fs.globStatus(Path(pattern)) or []
+    by_leaf: dict[str, list[str]] = {}
+    for status in statuses:
+        path = status.getPath().toString()
+        folder, _, name = path.rpartition("/")
+        by_leaf.setdefault(folder, []).append(name)
     renamed = 0
-    for folder, values in leaves:
-        parts = sorted(
-            (s.getPath() for s in fs.listStatus(folder) if s.isFile() and s.getPath().getName().startswith("part-")),
-            key=lambda p: p.getName(),
-        )
+    for folder, names in by_leaf.items():
+        parts = folder.split("/")[-len(keys):] if keys else []
+        values = {k: p[len(k) + 1 :] for k, p in zip(keys, parts)}
         target = name_for(values)
-        for i, src in enumerate(parts):
-            name = target
-            if len(parts) > 1:
+        for i, name in enumerate(sorted(names)):
+            final = target
+            if len(names) > 1:
                 stem, dot, ext = target.rpartition(".")
-                name = f"{stem}-{i:05d}{dot}{ext}" if dot else f"{target}-{i:05d}"
-            if not fs.rename(src, Path(folder, name)):
-                raise OSError(f"could not publish {src.toString()} as {name}")
+                final = f"{stem}-{i:05d}{dot}{ext}" if dot else f"{target}-{i:05d}"
+            if not fs.rename(Path(f"{folder}/{name}"), Path(f"{folder}/{final}")):
+                raise OSError(f"could not publish {folder}/{name} as {final}")
             renamed += 1
     return renamed
 
 
-def _unescape(text: str) -> str:
-    """Undo Spark's escaping of a partition folder name (``%XX`` sequences)."""
-    return re.sub(r"%([0-9A-Fa-f]{2})", lambda m: chr(int(m.group(1), 16)), text)
-
-
 @contextmanager
 def _scoped_conf(spark: SparkSession, settings: dict[str, str]):
     before = {k: spark.conf.get(k, None) for k in settings}
