@@ -397,13 +397,16 @@ def dedup_messages(messages: DataFrame) -> DataFrame:
 
     The first delivery is the minimum of (delivered_at, delivery_attempt,
     ...) as a struct, an aggregate Spark computes partially per partition.
+    Deliveries tied on both are exact repeats; should they differ anyway,
+    a non-null payload, then the smaller payload and publish time, wins.
     """
     first = F.min(
         F.struct(
             F.col("delivered_at").alias("delivered_at"),
             F.col("delivery_attempt").alias("attempt"),
-            F.col("publish_time").alias("publish_time"),
+            F.col("payload").isNull().alias("no_payload"),
             F.col("payload").alias("payload"),
+            F.col("publish_time").alias("publish_time"),
         )
     )
     return (
@@ -424,12 +427,14 @@ def dedup_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 DEDUP_MESSAGES_SQL = """
-SELECT message_id, arg_min(payload, (delivered_at, delivery_attempt)) AS payload,
-       epoch_us(arg_min(publish_time, (delivered_at, delivery_attempt))) // 1000 AS publish_time_ms,
-       min(epoch_us(delivered_at) // 1000) AS first_delivered_ms,
-       count(*) AS n_deliveries
-FROM messages
-GROUP BY message_id
+SELECT message_id, first.p AS payload, epoch_us(first.t) // 1000 AS publish_time_ms,
+       first_delivered_ms, n_deliveries
+FROM (SELECT message_id,
+             arg_min({'p': payload, 't': publish_time},
+                     (delivered_at, delivery_attempt, payload IS NULL, coalesce(payload, ''), publish_time)) AS first,
+             min(epoch_us(delivered_at) // 1000) AS first_delivered_ms,
+             count(*) AS n_deliveries
+      FROM messages GROUP BY message_id)
 """
 
 # Allowed lateness after a 1-second window closes before a delivery counts as late.
