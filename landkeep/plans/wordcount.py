@@ -16,7 +16,6 @@ from landkeep.operators.words import (
     count_words,
     formatted_counts,
     heavy_hitters,
-    split_text_lines,
     top_words,
 )
 from landkeep.sinks.files import assert_disjoint
@@ -37,9 +36,14 @@ def read_lines(spark: SparkSession, output: str) -> DataFrame:
 
 
 def word_count_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Word count over the text of every document (null text gives nothing)."""
+    """Word count over the text of every document (null text gives nothing).
+
+    Line breaks and the characters trimming removes are all word
+    separators, so splitting each document into lines first would yield
+    the same words; the whole text is tokenized in one pass instead.
+    """
     docs = read_table(spark, tables_dir, "documents")
-    return formatted_counts(count_words(split_text_lines(docs, "text")))
+    return formatted_counts(count_words(docs, "text"))
 
 
 WORD_COUNT_DOCUMENTS_SQL = r"""

@@ -52,7 +52,18 @@ def read_avro(
     if schema_json is not None:
         validate_reader_schema(schema_json)
         reader = reader.option("avroSchema", schema_json)
-    return reader.load(_paths(paths))
+    # Many small fragments: list them with a few tasks, not one task each.
+    parallelism = str(max(8, spark.sparkContext.defaultParallelism * 2))
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, parallelism)
+    try:
+        return reader.load(_paths(paths))
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 def read_avro_inferred(spark: SparkSession, path_lists: Sequence[Sequence[str]]) -> DataFrame:
