@@ -137,7 +137,7 @@ def compact_daily(
 
 def read_daily(spark: SparkSession, output: str, schema_json: str = USER_RECORD_JSON) -> DataFrame:
     """Read a daily store back: its records with their ``day`` folder key."""
-    return read_routed(spark, output, "avro", schema_json)
+    return read_routed(spark, output, "avro", schema_json, keys=(DAY_COLUMN,))
 
 
 def daily_manifest(store: DataFrame, keys: Sequence[str] = (DAY_COLUMN,)) -> DataFrame:

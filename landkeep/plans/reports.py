@@ -25,7 +25,7 @@ from landkeep.operators import records as rec
 from landkeep.schemas import DEFAULT_DESTINATION
 from landkeep.sources.landing import committed_records, read_table
 
-# DuckDB forms of the shared expressions, for the reference SQL below.
+# DuckDB forms of the shared expressions, for the SQL statements below.
 # Local (Europe/Rome) day key of an epoch-ms column; years past 9999 get '+'.
 _LOCAL = "timezone('Europe/Rome', timezone('UTC', make_timestamp({ms} * 1000)))"
 _DAY_SQL = (
@@ -498,3 +498,66 @@ def publish_latency_quantiles(messages: DataFrame, accuracy: int = 10_000) -> Da
 
 def publish_latency_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_latency_quantiles(read_table(spark, tables_dir, "messages"))
+
+
+# --- typed records and landing lag ----------------------------------------
+
+TYPED_FIELDS = [
+    "rec_id", "created_ms", "created_at", "active", "score", "ratio", "amount",
+    "status", "checksum", "tags", "attrs", "origin", "choice",
+]
+
+
+def typed_duplicate_records(typed: DataFrame, listing: DataFrame) -> DataFrame:
+    """Typed records of committed fragments landed more than once.
+
+    Two records are the same when every field is equal (nulls equal, NaN
+    equal to NaN, as Spark's grouping treats them).  One row per such record:
+    its id, copies and the fragments holding it.
+    """
+    records = committed_records(typed, listing)
+    return (
+        records.groupBy(*TYPED_FIELDS)
+        .agg(F.count(F.lit(1)).alias("n_copies"), F.count_distinct("fragment").alias("n_fragments"))
+        .filter(F.col("n_copies") >= 2)
+        .select("rec_id", "n_copies", "n_fragments")
+    )
+
+
+def typed_duplicate_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return typed_duplicate_records(
+        read_table(spark, tables_dir, "typed_records"), read_table(spark, tables_dir, "fragment_files")
+    )
+
+
+def landing_lag_per_writer(listing: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per windowed writer: how long fragments take to land after their window opens.
+
+    lag_ms is landed_at minus window_start; p50/p90/p99 are approximate
+    (rank error at most 1/accuracy), n_files and max_lag_ms exact.
+    """
+    lag = (F.unix_micros("landed_at") - F.unix_micros("window_start")) / F.lit(1000.0)
+    q = F.percentile_approx(lag, [0.5, 0.9, 0.99], accuracy)
+    return (
+        listing.filter(F.col("window_start").isNotNull())
+        .groupBy("writer")
+        .agg(F.count(F.lit(1)).alias("n_files"), q.alias("q"), F.max(lag).alias("max_lag_ms"))
+        .select(
+            "writer", "n_files",
+            F.col("q")[0].alias("p50_ms"), F.col("q")[1].alias("p90_ms"), F.col("q")[2].alias("p99_ms"),
+            "max_lag_ms",
+        )
+    )
+
+
+def landing_lag_per_writer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing_lag_per_writer(read_table(spark, tables_dir, "fragment_files"))
+
+
+TYPED_DUPLICATE_RECORDS_SQL = f"""
+SELECT rec_id, count(*) AS n_copies, count(DISTINCT fragment) AS n_fragments
+FROM typed_records
+WHERE fragment IN (SELECT fragment FROM fragment_files WHERE committed)
+GROUP BY {", ".join(TYPED_FIELDS)}
+HAVING count(*) >= 2
+"""

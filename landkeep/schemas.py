@@ -87,7 +87,7 @@ class _Walker:
 
     def walk(self, node: Any, namespace: str | None) -> None:
         if isinstance(node, str):
-            self._reference(node, namespace)
+            self._named_ref(node, namespace)
         elif isinstance(node, list):
             if not node:
                 raise _Malformed("empty union")
@@ -100,7 +100,7 @@ class _Walker:
         else:
             raise _Malformed(f"unexpected schema node {node!r}")
 
-    def _reference(self, name: str, namespace: str | None) -> None:
+    def _named_ref(self, name: str, namespace: str | None) -> None:
         if name in PRIMITIVES:
             return
         full = _full_name(name, namespace)
@@ -131,7 +131,7 @@ class _Walker:
         elif kind in ("record", "error", "enum", "fixed"):
             self._named(kind, node, namespace)
         else:
-            self._reference(kind, namespace)
+            self._named_ref(kind, namespace)
 
     def _named(self, kind: str, node: dict, namespace: str | None) -> None:
         name = node.get("name")

@@ -174,18 +174,25 @@ def read_routed(
     root: str,
     fmt: str,
     schema_json: str | None = None,
+    keys: Sequence[str] = (),
 ) -> DataFrame:
     """Read a routed layout back, keeping folder keys as text.
 
     Without this, Spark would turn the keys ``007`` and ``7`` into the same
     integer.  Loading the root folder (not a glob) also honours a streaming
     sink's commit log, so files of unfinished batches are never read.
+    ``keys`` are folder keys the result must have even when none exist.
     """
     reader = spark.read.format(avro_format(spark) if fmt == "avro" else fmt)
     if schema_json is not None:
         reader = reader.option("avroSchema", schema_json)
     with _scoped_conf(spark, _listing_settings(spark)):
-        return reader.load(root)
+        df = reader.load(root)
+    # A layout with no key folders yet (nothing written) still has its keys.
+    for key in keys:
+        if key not in df.columns:
+            df = df.withColumn(key, F.lit(None).cast("string"))
+    return df
 
 
 def with_file_columns(df: DataFrame) -> DataFrame:

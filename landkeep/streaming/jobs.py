@@ -52,8 +52,15 @@ def _file_sink(
     fmt: str,
     schema_json: str | None = None,
     name: str | None = None,
+    partition_by: list[str] | None = None,
 ) -> StreamingQuery:
+    """Start an append-mode file sink; ``keys`` are both exchange and folder keys.
+
+    ``partition_by`` gives folder keys for an input that is already
+    partitioned as wanted.
+    """
     routed = df.repartition(*keys) if keys else df
+    folders = list(keys) + list(partition_by or [])
     writer = (
         routed.writeStream.format(fmt)
         .option("checkpointLocation", checkpoint)
@@ -63,8 +70,8 @@ def _file_sink(
     )
     if schema_json is not None:
         writer = writer.option("avroSchema", schema_json)
-    if keys:
-        writer = writer.partitionBy(*keys)
+    if folders:
+        writer = writer.partitionBy(*folders)
     if name:
         writer = writer.queryName(name)
     return writer.start()
@@ -123,17 +130,28 @@ def read_windowed(df: DataFrame) -> DataFrame:
     return df.withColumn("window_start_ms", label_start_ms(WINDOW_KEY))
 
 
+DAILY_LANDING_SHARDS = 16
+
+
 def stream_daily_landing(
-    messages: DataFrame, output: str, checkpoint: str, zone: str = DEFAULT_ZONE
+    messages: DataFrame,
+    output: str,
+    checkpoint: str,
+    zone: str = DEFAULT_ZONE,
+    shards: int = DAILY_LANDING_SHARDS,
 ) -> StreamingQuery:
     """Messages straight into local-day folders of the record timestamp.
 
     A day folder per record day keeps the folder count small however many
-    windows the stream spans.
+    windows the stream spans.  Record days come from a 20-value hash, so
+    each batch is spread over (day, shard) tasks, the shard a hash of the
+    whole record: a hot day is written by up to ``shards`` tasks, not one.
     """
     records = messages_to_records(messages)
     out = records.withColumn("day", day_key_or_unknown("timestamp", zone))
-    return _file_sink(out, output, checkpoint, ["day"], avro_format(messages.sparkSession), USER_RECORD_JSON, "stream_daily_landing")
+    shard = F.pmod(F.xxhash64(*USER_RECORD_FIELDS), F.lit(shards))
+    routed = out.repartition("day", shard)
+    return _file_sink(routed, output, checkpoint, [], avro_format(messages.sparkSession), USER_RECORD_JSON, "stream_daily_landing", partition_by=["day"])
 
 
 def dedup_messages_stream(messages: DataFrame, output: str, checkpoint: str) -> StreamingQuery:

@@ -1,4 +1,4 @@
-"""Table jobs against their DuckDB reference SQL, on the small and the odd tables."""
+"""Table jobs against the DuckDB SQL stating their results, on the small and the odd tables."""
 
 from __future__ import annotations
 
@@ -29,6 +29,7 @@ CASES = {
     "redelivery_report": (reports.redelivery_report_job, reports.REDELIVERY_REPORT_SQL),
     "dedup_messages": (reports.dedup_messages_job, reports.DEDUP_MESSAGES_SQL),
     "late_deliveries_per_window": (reports.late_deliveries_per_window_job, reports.LATE_DELIVERIES_PER_WINDOW_SQL),
+    "typed_duplicate_records": (reports.typed_duplicate_records_job, reports.TYPED_DUPLICATE_RECORDS_SQL),
     "word_count_documents": (wordcount.word_count_documents_job, wordcount.WORD_COUNT_DOCUMENTS_SQL),
     "top_words": (wordcount.top_words_job, wordcount.TOP_WORDS_SQL),
     "frequent_words_approx": (wordcount.frequent_words_job, wordcount.FREQUENT_WORDS_SQL),
@@ -68,7 +69,7 @@ def tables_dir(request, data_root):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, tables_dir, name):
+def test_job_matches_its_sql(spark, tables_dir, name):
     job, sql = CASES[name]
     df = job(spark, tables_dir)
     cols, want = _duck(tables_dir, sql)
@@ -115,3 +116,10 @@ def test_reader_schema_table_statuses(spark, data_root):
     got = {r.schema_id: r.status for r in df.collect()}
     assert got[7] == "recursive" and got[8] == "malformed"
     assert all(s == "ok" for k, s in got.items() if k not in (7, 8))
+
+
+def test_landing_lag_quantiles_are_ordered(spark, tables_dir):
+    rows = reports.landing_lag_per_writer_job(spark, tables_dir).collect()
+    assert rows and all(r.p50_ms <= r.p90_ms <= r.p99_ms <= r.max_lag_ms for r in rows)
+    listing = spark.read.parquet(f"{tables_dir}/fragment_files.parquet")
+    assert sum(r.n_files for r in rows) == listing.filter(F.col("window_start").isNotNull()).count()

@@ -78,7 +78,7 @@ def _lines(spark, texts):
     return sorted(r.line for r in formatted_counts(count_words(df)).collect())
 
 
-def test_word_count_reference_pair(spark):
+def test_word_count_simple_pair(spark):
     assert _lines(spark, ["a b c d e", "a b a b"]) == ["a: 3", "b: 3", "c: 1", "d: 1", "e: 1"]
 
 
