@@ -53,11 +53,20 @@ def counter_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
     return reader.parquet(folder)
 
 
-def rate_counter(spark: SparkSession, rows_per_second: int) -> DataFrame:
-    """A live counter 0, 1, 2, ... from the rate source, as (``value``, ``tick_time``)."""
+def rate_counter(
+    spark: SparkSession, rows_per_batch: int, start_ms: int = 0, advance_ms: int = 1000
+) -> DataFrame:
+    """A live counter 0, 1, 2, ... as (``value``, ``tick_time``).
+
+    Each micro-batch adds ``rows_per_batch`` values with generation times
+    advancing ``advance_ms`` per batch from ``start_ms``; the batches are a
+    function of their offsets, so a restart regenerates exactly what was lost.
+    """
     return (
-        spark.readStream.format("rate")
-        .option("rowsPerSecond", rows_per_second)
+        spark.readStream.format("rate-micro-batch")
+        .option("rowsPerBatch", rows_per_batch)
+        .option("startTimestamp", start_ms)
+        .option("advanceMillisPerBatch", advance_ms)
         .load()
         .select("value", F.col("timestamp").alias("tick_time"))
     )

@@ -95,3 +95,21 @@ def test_watermarked_counts_drop_only_late_windows(spark, work):
     rows = spark.read.parquet(out).collect()
     assert all(r.window_end_ms - r.window_start_ms == 10_000 for r in rows)
     assert sum(r.n_records for r in rows) <= 7
+
+
+def test_live_counter_restarts_without_gaps_or_repeats(spark, work):
+    import time
+
+    out, ckpt = f"{work}/out", f"{work}/ckpt"
+    for _ in range(2):
+        counter = S.rate_counter(spark, rows_per_batch=7, start_ms=1547456400000)
+        query = (
+            counter.writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
+            .trigger(processingTime="200 milliseconds").start()
+        )
+        deadline = time.time() + 60
+        while time.time() < deadline and len(query.recentProgress) < 3:
+            time.sleep(0.2)
+        query.stop()
+    values = sorted(r.value for r in spark.read.parquet(out).collect())
+    assert values == list(range(len(values))) and len(values) >= 14
