@@ -8,6 +8,7 @@ from landkeep.functions.columns import (
     REASON_OUT_OF_RANGE,
     STRICT_INT_PATTERN,
     UNKNOWN_KEY,
+    WORD_PATTERN,
     WORD_SPLIT_PATTERN,
     compact_iso_instant,
     day_key_or_unknown,
@@ -38,6 +39,7 @@ __all__ = [
     "REASON_OUT_OF_RANGE",
     "STRICT_INT_PATTERN",
     "UNKNOWN_KEY",
+    "WORD_PATTERN",
     "WORD_SPLIT_PATTERN",
     "compact_iso_instant",
     "day_key_or_unknown",

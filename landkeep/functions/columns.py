@@ -19,7 +19,9 @@ UNKNOWN_KEY = "unknown"
 # Characters that Java's String.trim removes: U+0000 through U+0020.
 ASCII_CONTROL_AND_SPACE = "".join(chr(c) for c in range(0x21))
 
-# Word splitting rule: a word is a run of ASCII letters and apostrophes.
+# Word rule: a word is a maximal run of ASCII letters and apostrophes; every
+# other character separates words.
+WORD_PATTERN = r"[a-zA-Z']+"
 WORD_SPLIT_PATTERN = r"[^a-zA-Z']+"
 
 # A payload is a strict 32-bit decimal: optional sign, ASCII digits, nothing else.

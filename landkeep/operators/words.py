@@ -12,13 +12,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landkeep.functions import WORD_SPLIT_PATTERN, trim_ascii_controls
+from landkeep.functions import WORD_PATTERN
 
 
 def words(lines: DataFrame, column: str = "value") -> DataFrame:
-    """One row per word occurrence (column ``word``); empty pieces dropped."""
-    pieces = F.split(trim_ascii_controls(F.col(column)), WORD_SPLIT_PATTERN)
-    return lines.select(F.explode(pieces).alias("word")).filter(F.col("word") != "")
+    """One row per word occurrence (column ``word``).
+
+    Splitting a trimmed line at runs of other characters and dropping empty
+    pieces yields exactly the maximal runs of ASCII letters and apostrophes
+    (trimmed characters and line breaks are separators themselves), so the
+    runs are extracted directly in one pass.
+    """
+    runs = F.regexp_extract_all(F.col(column), F.lit(f"({WORD_PATTERN})"), 1)
+    return lines.select(F.explode(runs).alias("word"))
 
 
 def count_words(lines: DataFrame, column: str = "value") -> DataFrame:
