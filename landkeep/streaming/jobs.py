@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landkeep.functions import DEFAULT_ZONE, day_key_or_unknown
+from landkeep.operators.observe import observe_stream_rows
 from landkeep.operators.records import counter_to_records, messages_to_records
 from landkeep.operators.windows import (
     label_start_ms,
@@ -34,6 +35,8 @@ from landkeep.sources.avro import avro_format
 DEST_KEY = "dest"
 WINDOW_KEY = "window"
 INPUT_WINDOW = "10 seconds"
+# Name under which message jobs report the records of each micro-batch.
+LANDED_ROWS = "landed_rows"
 OUTPUT_WINDOW = "1 second"
 
 
@@ -85,7 +88,8 @@ def message_records_windowed(messages: DataFrame) -> DataFrame:
     """
     windowed = tumbling_window(messages, "publish_time", INPUT_WINDOW)
     records = messages_to_records(windowed, keep=("publish_time", "window"))
-    return tumbling_window(records, "publish_time", OUTPUT_WINDOW)
+    rewindowed = tumbling_window(records, "publish_time", OUTPUT_WINDOW)
+    return observe_stream_rows(rewindowed, LANDED_ROWS)
 
 
 def messages_to_avro(messages: DataFrame, output: str, checkpoint: str) -> StreamingQuery:

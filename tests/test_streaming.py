@@ -59,6 +59,16 @@ def test_messages_to_avro_restart_equals_batch(spark, work):
     assert {k[0] for k in got} == {"7", "007", "+7", "-3", "12"}
 
 
+def test_message_jobs_report_rows_per_batch(spark, work):
+    from landkeep.operators.observe import observed_stream_rows
+
+    inbox, out, ckpt = f"{work}/in", f"{work}/out", f"{work}/ckpt"
+    _messages(spark, WAVE1 + WAVE2).coalesce(1).write.mode("append").parquet(inbox)
+    query = J.messages_to_parquet(S.message_stream(spark, inbox), out, ckpt)
+    J.run_until_drained(query)
+    assert observed_stream_rows(query, J.LANDED_ROWS) == spark.read.parquet(out).count() == 6
+
+
 def test_dedup_stream_emits_each_message_once(spark, work):
     out = _run(spark, work, J.dedup_messages_stream, [WAVE1, WAVE2])
     ids = [r.message_id for r in spark.read.parquet(out).collect()]
