@@ -9,7 +9,7 @@ shuffle and never piles up in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landkeep.functions import WORD_PATTERN
@@ -55,8 +55,6 @@ def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     ``orderBy(...).limit(k)`` keeps only ``k`` rows per partition before
     merging, so the ranking window runs over at most ``k`` rows.
     """
-    from pyspark.sql import Window
-
     top = counts.orderBy(F.col("n").desc(), F.col("word").asc()).limit(k)
     order = Window.orderBy(F.col("n").desc(), F.col("word").asc())
     return top.select("word", "n", F.row_number().over(order).cast("int").alias("rank"))

@@ -509,18 +509,22 @@ TYPED_FIELDS = [
 
 
 def typed_duplicate_records(typed: DataFrame, listing: DataFrame) -> DataFrame:
-    """Typed records of committed fragments landed more than once.
+    """Typed records of committed fragments landed more than once, by record id.
 
-    Two records are the same when every field is equal (nulls equal, NaN
-    equal to NaN, as Spark's grouping treats them).  One row per such record:
-    its id, copies and the fragments holding it.
+    One row per rec_id found in at least two rows: copies, fragments holding
+    them, and how many distinct versions (all other fields compared, nulls
+    equal, NaN equal to NaN) were landed, 1 when every copy is identical.
     """
     records = committed_records(typed, listing)
+    version = F.struct(*[F.col(c) for c in TYPED_FIELDS if c != "rec_id"])
     return (
-        records.groupBy(*TYPED_FIELDS)
-        .agg(F.count(F.lit(1)).alias("n_copies"), F.count_distinct("fragment").alias("n_fragments"))
+        records.groupBy("rec_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_copies"),
+            F.count_distinct("fragment").alias("n_fragments"),
+            F.count_distinct(version).alias("n_versions"),
+        )
         .filter(F.col("n_copies") >= 2)
-        .select("rec_id", "n_copies", "n_fragments")
     )
 
 
@@ -555,9 +559,10 @@ def landing_lag_per_writer_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 TYPED_DUPLICATE_RECORDS_SQL = f"""
-SELECT rec_id, count(*) AS n_copies, count(DISTINCT fragment) AS n_fragments
+SELECT rec_id, count(*) AS n_copies, count(DISTINCT fragment) AS n_fragments,
+       count(DISTINCT row({", ".join(c for c in TYPED_FIELDS if c != "rec_id")})) AS n_versions
 FROM typed_records
 WHERE fragment IN (SELECT fragment FROM fragment_files WHERE committed)
-GROUP BY {", ".join(TYPED_FIELDS)}
+GROUP BY rec_id
 HAVING count(*) >= 2
 """

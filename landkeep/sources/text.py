@@ -23,5 +23,8 @@ def read_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
 
 
 def write_text_lines(lines: DataFrame, output: str, column: str = "line") -> None:
-    """Write one text line per row (``\\n`` after each)."""
-    lines.select(F.col(column).alias("value")).write.mode("overwrite").option("lineSep", "\n").text(output)
+    """Write one text line per row (``\\n`` after each) to a new folder.
+
+    An existing ``output`` is an error: nothing already there is replaced.
+    """
+    lines.select(F.col(column).alias("value")).write.mode("errorifexists").option("lineSep", "\n").text(output)

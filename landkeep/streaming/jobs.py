@@ -207,9 +207,9 @@ def windowed_counts_watermarked(
 def _partials_sink(df: DataFrame, output: str, checkpoint: str, build, name: str) -> StreamingQuery:
     """Write per-batch partial aggregates to ``output/batch_id=<n>``.
 
-    A replayed batch overwrites its own folder, so every batch counts once;
-    readers merge the partials.  No state store is needed, however many
-    keys the stream holds.
+    A replayed batch overwrites the folder its own earlier attempt wrote,
+    and only that folder, so every batch counts once; readers merge the
+    partials.  No state store is needed, however many keys the stream holds.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

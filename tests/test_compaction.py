@@ -172,3 +172,63 @@ def test_compaction_plan_has_one_exchange_and_no_python(spark, work):
     keyed = C.with_day(read_avro(spark, frags, USER_RECORD_JSON), "timestamp").repartition("day")
     plan = keyed._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Python" not in plan
+
+
+TYPED = json.dumps(
+    {"type": "record", "name": "TypedRecord", "namespace": "example.landing", "fields": [
+        {"name": "rec_id", "type": "long"},
+        {"name": "created_ms", "type": ["null", "long"], "default": None},
+        {"name": "created_at", "type": ["null", {"type": "long", "logicalType": "timestamp-millis"}], "default": None},
+        {"name": "score", "type": "float"},
+        {"name": "amount", "type": {"type": "bytes", "logicalType": "decimal", "precision": 18, "scale": 4}},
+        {"name": "status", "type": {"type": "enum", "name": "Status", "symbols": ["NEW", "OPEN", "HELD", "CLOSED"]}},
+        {"name": "checksum", "type": {"type": "fixed", "name": "Md", "size": 16}},
+        {"name": "tags", "type": ["null", {"type": "array", "items": "string"}], "default": None},
+        {"name": "attrs", "type": {"type": "map", "values": ["null", "string"]}},
+        {"name": "origin", "type": ["null", {"type": "record", "name": "Origin", "fields": [
+            {"name": "host", "type": ["null", "string"]}, {"name": "port", "type": ["null", "int"]}]}]},
+        {"name": "choice", "type": ["long", "string"]}]}
+)
+
+
+def test_rich_types_survive_compaction(spark, work):
+    from datetime import datetime, timezone
+    from decimal import Decimal
+
+    # Typed rows made up for the test: NaN, nulls, empty lists, both union branches.
+    rows = [
+        (1, 1546297199999, datetime(2018, 12, 31, 22, 59, 59, 999000, tzinfo=timezone.utc), float("nan"),
+         Decimal("-12.3400"), "OPEN", bytes(range(16)), [], {"k": None}, None, (5, None)),
+        (2, None, None, 1.5, Decimal("463195.8000"), "HELD", bytes(16), None, {}, ("h", None), (None, "code-7")),
+    ]
+    schema = (
+        "rec_id long, created_ms long, created_at timestamp, score float, amount decimal(18,4), status string, "
+        "checksum binary, tags array<string>, attrs map<string,string>, origin struct<host:string,port:int>, "
+        "choice struct<member0:long,member1:string>"
+    )
+    frags = _fragments(spark, f"{work}/in", rows, schema, TYPED, 1)
+    C.compact_daily(spark, frags, f"{work}/out", TYPED, "created_ms")
+    assert set(_files(f"{work}/out")) == {"20181231", "unknown"}
+    back = {r.rec_id: r for r in C.read_daily(spark, f"{work}/out", TYPED).collect()}
+    assert back[1].day == "20181231" and back[1].score != back[1].score  # NaN stays NaN
+    assert back[1].amount == Decimal("-12.3400") and back[1].checksum == bytes(range(16))
+    assert back[1].tags == [] and back[1].attrs == {"k": None} and back[1].choice.member0 == 5
+    assert back[2].tags is None and back[2].choice.member1 == "code-7" and back[2].origin.host == "h"
+    header = json.loads(header_schema(spark, f"{out_dir(work)}/day=unknown"))
+    kinds = {f["name"]: f["type"] for f in header["fields"]}
+    assert kinds["status"]["type"] == "enum" and kinds["checksum"]["type"] == "fixed"
+    assert kinds["amount"]["logicalType"] == "decimal" and kinds["choice"] == ["long", "string"]
+
+
+def out_dir(work):
+    return f"{work}/out"
+
+
+def test_path_list_matching_nothing_fails(spark, work):
+    from landkeep.sources.avro import read_avro_inferred
+
+    frags = _fragments(spark, f"{work}/in")
+    with pytest.raises(Exception):
+        read_avro_inferred(spark, [frags, [f"{work}/missing/*.avro"]]).collect()
+    with pytest.raises(FileNotFoundError):
+        read_avro_inferred(spark, [frags, []])
