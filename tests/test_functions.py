@@ -106,3 +106,19 @@ def test_plan_has_no_python_for_column_functions(spark):
     )
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_conform_sets_aside_rows_missing_required_fields(spark):
+    from landkeep.operators.records import conform_user_records
+
+    # Landed rows made up for the test: one per missing required field.
+    rows = [
+        ("f", 0, 1, "user 1", "1@x", 5, None), ("f", 1, None, "user 2", "2@x", 5, "a"),
+        ("f", 2, 3, None, "3@x", 5, "a"), ("f", 3, 4, "user 4", None, 5, "a"),
+        ("f", 4, 5, "user 5", "5@x", None, "a"), ("f", 5, 6, "user 6", "6@x", 5, " "),
+    ]
+    df = spark.createDataFrame(rows, "fragment string, pos long, id int, name string, email string, timestamp long, destination string")
+    ok, aside = conform_user_records(df, keep=("fragment", "pos"))
+    assert [(r.pos, r.destination) for r in ok.orderBy("pos").collect()] == [(0, "default_destination"), (5, " ")]
+    assert sorted(r.pos for r in aside.collect()) == [1, 2, 3, 4]
+    assert ok.columns == ["fragment", "pos", "id", "name", "email", "timestamp", "destination"]
