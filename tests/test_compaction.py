@@ -7,6 +7,8 @@ import os
 from collections import Counter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from landkeep.plans import compaction as C
 from landkeep.plans import routing as R
@@ -232,3 +234,16 @@ def test_path_list_matching_nothing_fails(spark, work):
         read_avro_inferred(spark, [frags, [f"{work}/missing/*.avro"]]).collect()
     with pytest.raises(FileNotFoundError):
         read_avro_inferred(spark, [frags, []])
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.integers(min_value=1, max_value=6))
+def test_compaction_keeps_rows_however_split(spark, tmp_path_factory, n):
+    work = str(tmp_path_factory.mktemp("split"))
+    frags = _fragments(spark, f"{work}/in", n=n)
+    C.compact_daily(spark, frags, f"{work}/out")
+    back = C.read_daily(spark, f"{work}/out").select(*SCHEMA_FIELDS).collect()
+    assert Counter(tuple(r) for r in back) == Counter(ROWS)
+
+
+SCHEMA_FIELDS = ["id", "name", "email", "timestamp", "destination"]

@@ -122,3 +122,15 @@ def test_conform_sets_aside_rows_missing_required_fields(spark):
     assert [(r.pos, r.destination) for r in ok.orderBy("pos").collect()] == [(0, "default_destination"), (5, " ")]
     assert sorted(r.pos for r in aside.collect()) == [1, 2, 3, 4]
     assert ok.columns == ["fragment", "pos", "id", "name", "email", "timestamp", "destination"]
+
+
+def test_event_time_and_rewindow(spark):
+    from landkeep.operators.windows import assign_event_time, tumbling_window, window_start_ms
+
+    df = spark.createDataFrame([(1546300809999,), (None,)], "timestamp long")
+    timed = assign_event_time(df, "timestamp")
+    ten = tumbling_window(timed, "event_time", "10 seconds")
+    one = tumbling_window(ten, "event_time", "1 second")
+    rows = one.select(window_start_ms("window").alias("w")).collect()
+    assert [r.w for r in rows] == [1546300809000]  # a null time has no window
+    assert one.columns.count("window") == 1
