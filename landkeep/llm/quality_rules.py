@@ -110,6 +110,11 @@ def with_quality(docs: DataFrame, text_col: str = "text", into: str = "quality")
     return docs.withColumn(into, let(measures, judged))
 
 
+def keep_good_quality(docs: DataFrame) -> DataFrame:
+    """The rows of docs(text, ...) that pass all quality rules."""
+    return with_quality(docs, into="_quality").where("_quality.kept").drop("_quality")
+
+
 def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts, ratios and verdict of every document."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")

@@ -128,6 +128,17 @@ def near_duplicate_groups(
     )
 
 
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """docs(doc_id, text, ...) with one document of each near-duplicate group, that of smallest id.
+
+    Of rows repeated with id and text one stays.  A row without an id cannot
+    be named as a copy and goes only if another such row has its exact text.
+    """
+    groups = near_duplicate_groups(docs)
+    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+
+
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprint and group of every document; three-word shingles, three bits."""
     return near_duplicate_groups(spark.read.parquet(f"{sf_dir}/documents.parquet"))
