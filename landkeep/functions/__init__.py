@@ -9,7 +9,6 @@ from landkeep.functions.columns import (
     STRICT_INT_PATTERN,
     UNKNOWN_KEY,
     WORD_PATTERN,
-    WORD_SPLIT_PATTERN,
     compact_iso_instant,
     day_key_or_unknown,
     epoch_ms,
@@ -22,7 +21,6 @@ from landkeep.functions.columns import (
     seeded_day,
     strict_int32,
     strip_carriage_return,
-    timestamp_day_key,
     trim_ascii_controls,
     user_email,
     user_name,
@@ -40,7 +38,6 @@ __all__ = [
     "STRICT_INT_PATTERN",
     "UNKNOWN_KEY",
     "WORD_PATTERN",
-    "WORD_SPLIT_PATTERN",
     "compact_iso_instant",
     "day_key_or_unknown",
     "epoch_ms",
@@ -53,7 +50,6 @@ __all__ = [
     "seeded_day",
     "strict_int32",
     "strip_carriage_return",
-    "timestamp_day_key",
     "trim_ascii_controls",
     "user_email",
     "user_name",

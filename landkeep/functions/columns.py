@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 # Zone whose calendar days name the compacted files.
 DEFAULT_ZONE = "Europe/Rome"
 
+# Largest distance from 1970 that a microsecond timestamp holds for sure, in milliseconds.
+MAX_TIMESTAMP_MS = 9_000_000_000_000_000
+
 # Key used for rows whose time or routing field is null.
 UNKNOWN_KEY = "unknown"
 
@@ -22,7 +25,6 @@ ASCII_CONTROL_AND_SPACE = "".join(chr(c) for c in range(0x21))
 # Word rule: a word is a maximal run of ASCII letters and apostrophes; every
 # other character separates words.
 WORD_PATTERN = r"[a-zA-Z']+"
-WORD_SPLIT_PATTERN = r"[^a-zA-Z']+"
 
 # A payload is a strict 32-bit decimal: optional sign, ASCII digits, nothing else.
 STRICT_INT_PATTERN = r"\A[+-]?[0-9]+\z"
@@ -46,25 +48,33 @@ def epoch_ms_to_utc_ntz(ms: Column | str) -> Column:
     """Epoch milliseconds to the UTC wall-clock time as ``timestamp_ntz``.
 
     Going through ``timestamp_ntz`` keeps the result independent of the
-    session time zone.
+    session time zone.  Instants that a timestamp cannot hold give null.
     """
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_add("MILLISECOND", _col(ms), epoch)
+    held = F.when(_col(ms).between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS), _col(ms))
+    return F.timestamp_add("MILLISECOND", held, epoch)
+
+
+def _date_key(ntz: Column) -> Column:
+    # Casts of zone-less times ignore the session time zone; date_format does not.
+    return F.regexp_replace(ntz.cast("date").cast("string"), "(?<=[0-9])-", "")
 
 
 def local_day_key(ms: Column | str, zone: str = DEFAULT_ZONE) -> Column:
     """Calendar date of an epoch-ms instant in ``zone`` as ``yyyyMMdd``.
 
-    Years above 9999 keep a leading ``+``; a null instant gives null.
+    Years above 9999 keep a leading ``+``; a null instant gives null, and so
+    does one that a timestamp cannot hold, such as nanoseconds taken as
+    milliseconds.
     """
     utc = epoch_ms_to_utc_ntz(ms)
     local = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
-    return F.date_format(local, "yyyyMMdd")
+    return _date_key(local)
 
 
 def utc_day_key(ms: Column | str) -> Column:
     """UTC calendar date of an epoch-ms instant as ``yyyyMMdd``."""
-    return F.date_format(epoch_ms_to_utc_ntz(ms), "yyyyMMdd")
+    return _date_key(epoch_ms_to_utc_ntz(ms))
 
 
 def day_key_or_unknown(ms: Column | str, zone: str = DEFAULT_ZONE) -> Column:
@@ -72,11 +82,6 @@ def day_key_or_unknown(ms: Column | str, zone: str = DEFAULT_ZONE) -> Column:
     return F.coalesce(local_day_key(ms, zone), F.lit(UNKNOWN_KEY))
 
 
-def timestamp_day_key(ts: Column | str, zone: str = DEFAULT_ZONE) -> Column:
-    """Local day key of a timestamp column (a ``timestamp-millis`` field)."""
-    return day_key_or_unknown(epoch_ms(ts), zone)
-
-
 def is_strict_int32(payload: Column | str) -> Column:
     """True when the text is an optional sign and ASCII digits fitting int32."""
     p = _col(payload)
@@ -160,5 +165,7 @@ def strip_carriage_return(line: Column | str) -> Column:
 
 def compact_iso_instant(ts: Column | str) -> Column:
     """UTC instant as ``yyyyMMdd'T'HHmmss.SSS'Z'``, safe in a folder name."""
-    ntz = epoch_ms_to_utc_ntz(epoch_ms(ts))
-    return F.date_format(ntz, "yyyyMMdd'T'HHmmss.SSS'Z'")
+    ms = epoch_ms(ts)
+    seconds = F.substring_index(epoch_ms_to_utc_ntz(ms).cast("string"), ".", 1)
+    millis = F.lpad(F.pmod(ms, F.lit(1000)).cast("string"), 3, "0")
+    return F.concat(F.translate(seconds, " -:", "T"), F.lit("."), millis, F.lit("Z"))

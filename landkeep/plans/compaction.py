@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
@@ -59,17 +59,17 @@ def with_day(
 
 def record_shard(df: DataFrame, fields: Sequence[str], shards: int) -> Column:
     """Shard of a record from a hash of all its fields, so re-runs agree."""
-    return F.pmod(F.xxhash64(*[F.col(f) for f in fields]), F.lit(shards))
+    return F.pmod(F.xxhash64(record_text(fields)), F.lit(shards))
 
 
-SHARD_COLUMN = "shard"
+def record_text(fields: Sequence[str]) -> Column:
+    """All fields as one text; unlike the record itself it can be hashed and grouped if it holds maps."""
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
 def day_file_name(values: dict[str, str]) -> str:
-    """Public name of a daily file: ``date-<day>.avro``, shard appended if any."""
-    shard = values.get(SHARD_COLUMN)
-    suffix = f"-{shard}" if shard is not None else ""
-    return f"{DAY_FILE_PREFIX}{values[DAY_COLUMN]}{suffix}{DAY_FILE_SUFFIX}"
+    """Public name of a daily file: ``date-<day>.avro``."""
+    return f"{DAY_FILE_PREFIX}{values[DAY_COLUMN]}{DAY_FILE_SUFFIX}"
 
 
 def write_days(
@@ -79,20 +79,20 @@ def write_days(
     shards: int = 1,
     extra_keys: Sequence[str] = (),
     publish: bool = True,
+    observation: Observation | None = None,
 ) -> None:
     """Write records keyed by ``day`` (and ``extra_keys``) as daily Avro files.
 
-    With ``shards`` > 1 each day gets up to that many ``shard=<k>`` folders,
-    the shard chosen by a hash of the whole record.  Only the folders
-    present in ``keyed`` are replaced.  With ``publish`` the written files
-    then get their public ``date-<day>.avro`` names.
+    With ``shards`` > 1 each day folder gets up to that many files, the shard
+    chosen by a hash of the whole record.  Whole day folders are replaced, so
+    a re-run leaves nothing behind whatever its shard count, and only those
+    present in ``keyed``.  With ``publish`` the written files then get their
+    public ``date-<day>.avro`` names, numbered if a day has several.
     """
     keys = [*extra_keys, DAY_COLUMN]
-    if shards > 1:
-        fields = [c for c in keyed.columns if c not in keys]
-        keyed = keyed.withColumn(SHARD_COLUMN, record_shard(keyed, fields, shards))
-        keys.append(SHARD_COLUMN)
-    write_routed(keyed, output, keys, "avro", schema_json)
+    fields = [c for c in keyed.columns if c not in keys]
+    shard = record_shard(keyed, fields, shards) if shards > 1 else None
+    write_routed(keyed, output, keys, "avro", schema_json, shard, observation=observation)
     if publish:
         publish_file_names(keyed.sparkSession, output, keys, day_file_name)
 
@@ -131,7 +131,7 @@ def compact_daily(
             in_range &= F.col(DAY_COLUMN) <= F.lit(to_day)
         keyed = keyed.filter(in_range)
     if distinct:
-        keyed = keyed.dropDuplicates()
+        keyed = keyed.withColumn("__record", record_text(fields)).dropDuplicates([DAY_COLUMN, "__record"]).drop("__record")
     write_days(keyed, output, schema_json, shards)
 
 

@@ -19,7 +19,7 @@ import re
 from collections.abc import Callable, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from landkeep.sources.avro import avro_format
@@ -68,6 +68,7 @@ def write_routed(
     schema_json: str | None = None,
     shard: Column | None = None,
     overwrite: bool = True,
+    observation: Observation | None = None,
 ) -> None:
     """Write ``df`` with one folder per distinct value of ``keys``.
 
@@ -75,7 +76,9 @@ def write_routed(
     become folder names and leave the files.  With ``shard`` the rows of one
     key are spread over at most as many files as ``shard`` has values,
     otherwise each key is written as exactly one file.  ``overwrite`` replaces
-    only the folders this write produces.
+    only the folders this write produces.  ``observation`` counts the rows as
+    they reach the files, after the exchange, so a task that runs again is not
+    counted twice.
     """
     spark = df.sparkSession
     part_cols = [F.col(k) for k in keys]
@@ -85,6 +88,8 @@ def write_routed(
     routed = df.repartition(*part_cols)
     if shard is not None:
         routed = routed.drop("__shard")
+    if observation is not None:
+        routed = routed.observe(observation, F.count(F.lit(1)).alias("rows"))
     writer = routed.write.format(fmt)
     if fmt == "avro" or fmt == avro_format(spark):
         writer = writer.format(avro_format(spark))

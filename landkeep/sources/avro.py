@@ -8,9 +8,11 @@ null instead of a default, so reader schemas always travel as Avro JSON.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from landkeep.schemas import validate_reader_schema
 
@@ -37,6 +39,28 @@ def _paths(paths: str | Sequence[str]) -> list[str]:
     return out
 
 
+def nullable_fields(schema: dict) -> dict:
+    """A copy of a record schema whose top-level fields may also hold null."""
+    fields = []
+    for field in schema["fields"]:
+        kinds = field["type"] if isinstance(field["type"], list) else [field["type"]]
+        if "null" not in kinds:
+            # A default belongs to the first branch of a union.
+            kinds = [*kinds, "null"] if "default" in field else ["null", *kinds]
+        fields.append({**field, "type": kinds})
+    return {**schema, "fields": fields}
+
+
+def fill_defaults(records: DataFrame, schema: dict) -> DataFrame:
+    """Put a field's declared default, where it is a plain value, in place of nulls."""
+    filled = {
+        field["name"]: F.coalesce(F.col(field["name"]), F.lit(field["default"]).cast(records.schema[field["name"]].dataType))
+        for field in schema["fields"]
+        if isinstance(field.get("default"), (str, int, float)) and isinstance(field["type"], str)
+    }
+    return records.withColumns(filled) if filled else records
+
+
 def read_avro(
     spark: SparkSession,
     paths: str | Sequence[str],
@@ -45,20 +69,23 @@ def read_avro(
     """Read Avro files (paths, folders or globs) as one table.
 
     With ``schema_json`` every file is resolved against that reader schema,
-    which is checked first; without it the files' own schema is used.  A path
+    which is checked first; without it the files' own schema is used.  Writers
+    may have landed nulls in fields that the reader schema declares without
+    null: those get the field's default, or stay null if it has none.  A path
     that matches nothing raises instead of giving an empty table.
     """
     reader = spark.read.format(avro_format(spark))
     if schema_json is not None:
-        validate_reader_schema(schema_json)
-        reader = reader.option("avroSchema", schema_json)
+        schema = validate_reader_schema(schema_json)
+        reader = reader.option("avroSchema", json.dumps(nullable_fields(schema)))
     # Many small fragments: list them with a few tasks, not one task each.
     parallelism = str(max(8, spark.sparkContext.defaultParallelism * 2))
     key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
     before = spark.conf.get(key, None)
     spark.conf.set(key, parallelism)
     try:
-        return reader.load(_paths(paths))
+        records = reader.load(_paths(paths))
+        return records if schema_json is None else fill_defaults(records, schema)
     finally:
         if before is None:
             spark.conf.unset(key)
@@ -108,10 +135,3 @@ def header_schema(spark: SparkSession, path: str) -> str:
             reader.close()
     finally:
         stream.close()
-
-
-def read_avro_like_sample(
-    spark: SparkSession, sample_path: str, paths: str | Sequence[str]
-) -> DataFrame:
-    """Read ``paths`` under the schema found in the header of ``sample_path``."""
-    return read_avro(spark, paths, header_schema(spark, sample_path))

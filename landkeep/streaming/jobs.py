@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from landkeep.functions import DEFAULT_ZONE, day_key_or_unknown
+from landkeep.functions import DEFAULT_ZONE, day_key_or_unknown, payload_rejection
 from landkeep.operators.observe import observe_stream_rows
 from landkeep.operators.records import counter_to_records, messages_to_records
 from landkeep.operators.windows import (
@@ -41,8 +41,14 @@ OUTPUT_WINDOW = "1 second"
 
 
 def run_until_drained(query: StreamingQuery, timeout_s: int | None = None) -> None:
-    """Wait for an ``availableNow`` query to finish; re-raise its failure."""
-    query.awaitTermination(timeout_s)
+    """Wait for an ``availableNow`` query to finish; re-raise its failure.
+
+    A query that still runs after ``timeout_s`` goes on, and TimeoutError is
+    raised, so that nobody takes its partial output for the whole.
+    """
+    if timeout_s is not None and not query.awaitTermination(timeout_s):
+        raise TimeoutError(f"stream {query.name} still runs after {timeout_s} s")
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
@@ -84,7 +90,8 @@ def message_records_windowed(messages: DataFrame) -> DataFrame:
     """Valid deliveries as user records in 1 s publish-time windows.
 
     The records are first put in 10 s windows and then re-windowed at 1 s;
-    the later assignment wins.  Invalid payloads are dropped.
+    the later assignment wins.  Invalid payloads are left to
+    ``set_aside_messages``, which a job runs beside this one.
     """
     windowed = tumbling_window(messages, "publish_time", INPUT_WINDOW)
     records = messages_to_records(windowed, keep=("publish_time", "window"))
@@ -113,6 +120,16 @@ def messages_to_parquet(messages: DataFrame, output: str, checkpoint: str) -> St
     return _file_sink(out, output, checkpoint, ["window_start_ms"], "parquet", None, "messages_to_parquet")
 
 
+def set_aside_messages(messages: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
+    """Deliveries whose payload is not a 32-bit integer, unchanged and with the reason.
+
+    Together with the records of a message job they account for every
+    delivery, and can be replayed once their cause is known.
+    """
+    rejected = messages.withColumn("reason", payload_rejection("payload")).where(F.col("reason").isNotNull())
+    return _file_sink(rejected, output, checkpoint, [], "parquet", None, "set_aside_messages")
+
+
 def generate_to_avro(counter: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
     """Counter ticks to user records in 1 s generation-time windows, as Avro.
 

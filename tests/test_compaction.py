@@ -123,6 +123,25 @@ def test_sharded_days_have_at_most_n_files(spark, work):
     assert all(1 <= r.n_files <= 4 for r in per_day) and sum(r.n_rows for r in per_day) == 200
 
 
+def test_rerun_with_fewer_records_or_other_shards_leaves_only_new_rows(spark, work):
+    rows = [(i, f"user {i}", f"{i}@gmail.com", 1546300800000 + i, "a") for i in range(40)]
+    for run, (count, shards) in enumerate([(40, 4), (1, 4), (30, 1), (7, 3)]):
+        frags = _fragments(spark, f"{work}/in{run}", rows[:count], n=1)
+        C.compact_daily(spark, frags, f"{work}/out", shards=shards)
+        assert C.read_daily(spark, f"{work}/out").count() == count
+
+
+def test_nulls_that_writers_landed(spark, work):
+    from landkeep.sources.avro import nullable_fields
+
+    rows = [(1, "user 1", "1@gmail.com", None, "a"), (2, "user 2", "2@gmail.com", 0, None)]
+    landed_as = json.dumps(nullable_fields(json.loads(USER_RECORD_JSON)))
+    frags = _fragments(spark, f"{work}/in", rows, avro_schema=landed_as, n=1)
+    C.compact_daily(spark, frags, f"{work}/out", NULLABLE_TIME)
+    got = {(r.day, r.id, r.destination) for r in C.read_daily(spark, f"{work}/out", NULLABLE_TIME).collect()}
+    assert got == {("unknown", 1, "a"), ("19700101", 2, "default_destination")}
+
+
 def test_distinct_keeps_each_record_once(spark, work):
     frags = _fragments(spark, f"{work}/in")
     C.compact_daily(spark, frags, f"{work}/out", distinct=True)
@@ -137,7 +156,7 @@ def test_day_range_touches_only_its_days(spark, work):
     C.compact_daily(spark, frags, out, from_day="20190330", to_day="20190331")
     after = {d: os.stat(f"{out}/day={d}/date-{d}.avro").st_mtime_ns for d in _files(out)}
     changed = {d for d in before if before[d] != after[d]}
-    assert changed <= {"20190331"} and C.read_daily(spark, out).count() == len(ROWS)
+    assert changed == {"20190331"} and C.read_daily(spark, out).count() == len(ROWS)
 
 
 def test_incremental_compaction_equals_full(spark, work):

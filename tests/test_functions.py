@@ -5,6 +5,7 @@ from __future__ import annotations
 from zoneinfo import ZoneInfo
 from datetime import datetime, timezone
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -134,3 +135,23 @@ def test_event_time_and_rewindow(spark):
     rows = one.select(window_start_ms("window").alias("w")).collect()
     assert [r.w for r in rows] == [1546300809000]  # a null time has no window
     assert one.columns.count("window") == 1
+
+
+@pytest.mark.parametrize("zone", ["Pacific/Apia", "America/New_York", "UTC"])
+def test_day_and_window_keys_ignore_the_session_zone(spark, zone):
+    from landkeep.functions import compact_iso_instant, day_key_or_unknown, utc_day_key
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        # Noon on a day that Apia skipped; a time that New York's clocks skipped; nanoseconds taken as milliseconds.
+        times = spark.createDataFrame([(1325246400000,), (1552185000250,), (1546300800000000000,)], "ms long")
+        instant = compact_iso_instant(F.timestamp_millis(F.when(F.col("ms") < 10**15, F.col("ms"))))
+        rows = times.select(utc_day_key("ms"), day_key_or_unknown("ms"), instant).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [tuple(r) for r in rows] == [
+        ("20111230", "20111230", "20111230T120000.000Z"),
+        ("20190310", "20190310", "20190310T023000.250Z"),
+        (None, "unknown", None),
+    ]

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import time
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from landkeep.operators.records import messages_to_records
@@ -59,14 +61,40 @@ def test_messages_to_avro_restart_equals_batch(spark, work):
     assert {k[0] for k in got} == {"7", "007", "+7", "-3", "12"}
 
 
-def test_message_jobs_report_rows_per_batch(spark, work):
-    from landkeep.operators.observe import observed_stream_rows
+def test_message_jobs_report_all_rows(spark, work):
+    from landkeep.operators.observe import StreamRowCounter
 
+    counter = StreamRowCounter(J.LANDED_ROWS)
+    spark.streams.addListener(counter)
     inbox, out, ckpt = f"{work}/in", f"{work}/out", f"{work}/ckpt"
     _messages(spark, WAVE1 + WAVE2).coalesce(1).write.mode("append").parquet(inbox)
     query = J.messages_to_parquet(S.message_stream(spark, inbox), out, ckpt)
     J.run_until_drained(query)
-    assert observed_stream_rows(query, J.LANDED_ROWS) == spark.read.parquet(out).count() == 6
+    for _ in range(100):  # reports arrive shortly after the query ends
+        if counter.rows:
+            break
+        time.sleep(0.1)
+    spark.streams.removeListener(counter)
+    assert counter.rows == spark.read.parquet(out).count() == 6
+
+
+def test_every_delivery_lands_or_is_set_aside(spark, work):
+    landed = _run(spark, f"{work}/a", J.messages_to_parquet, [WAVE1, WAVE2])
+    aside = _run(spark, f"{work}/b", J.set_aside_messages, [WAVE1, WAVE2])
+    rejected = spark.read.parquet(aside)
+    assert spark.read.parquet(landed).count() + rejected.count() == len(WAVE1 + WAVE2)
+    assert rejected.count() and rejected.where("reason is null").count() == 0
+
+
+def test_a_timeout_is_an_error():
+    class Running:
+        name = "slow"
+
+        def awaitTermination(self, timeout=None):
+            return False
+
+    with pytest.raises(TimeoutError):
+        J.run_until_drained(Running(), 1)
 
 
 def test_dedup_stream_emits_each_message_once(spark, work):
