@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 GRADES = 3
 #: Rated texts learned from at most, drawn by a hash of their ids.
 SAMPLE_ROWS = 8000
-RUN_BYTES = 5
+RUN_BYTES = 3
 HASH_BITS = 18
-EPOCHS = 12
+EPOCHS = 25
 BATCH_ROWS = 64
 LEARNING_RATE = 0.5
 WEIGHT_DECAY = 1e-6
@@ -39,7 +39,7 @@ def features(text: str) -> np.ndarray:
         mixed = mixed * np.uint32(0x01000193) + data[i : i + count]
     present = np.zeros(1 << HASH_BITS, bool)
     present[(mixed * np.uint32(0x9E3779B1)) >> np.uint32(32 - HASH_BITS)] = True
-    return np.flatnonzero(present)
+    return np.flatnonzero(present).astype(np.int32)
 
 
 @dataclass
