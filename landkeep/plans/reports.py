@@ -344,15 +344,11 @@ WHERE NOT committed
 def redelivery_report(messages: DataFrame) -> DataFrame:
     """Messages delivered more than once: deliveries, exact repeats, attempts, span.
 
-    One exchange on ``message_id`` serves both aggregation levels: the
-    per-row-content count and the per-message roll-up.
+    Equal rows are first counted where they lie, so a message delivered
+    endlessly does not fill one task.
     """
     cols = ["message_id", "payload", "publish_time", "delivered_at", "delivery_attempt", "attributes"]
-    per_row = (
-        messages.repartition("message_id")
-        .groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias("copies"))
-    )
+    per_row = messages.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     return (
         per_row.groupBy("message_id")
         .agg(

@@ -69,13 +69,16 @@ def write_routed(
     shard: Column | None = None,
     overwrite: bool = True,
     observation: Observation | None = None,
+    split_large: bool = False,
 ) -> None:
     """Write ``df`` with one folder per distinct value of ``keys``.
 
     ``keys`` must be columns of ``df`` that are not part of the record; they
     become folder names and leave the files.  With ``shard`` the rows of one
     key are spread over at most as many files as ``shard`` has values,
-    otherwise each key is written as exactly one file.  ``overwrite`` replaces
+    otherwise each key is written as exactly one file.  ``split_large`` lets
+    Spark spread a key that holds much of the data over several tasks and
+    files instead, by the sizes it measures.  ``overwrite`` replaces
     only the folders this write produces.  ``observation`` counts the rows as
     they reach the files, after the exchange, so a task that runs again is not
     counted twice.
@@ -85,7 +88,7 @@ def write_routed(
     if shard is not None:
         df = df.withColumn("__shard", shard)
         part_cols.append(F.col("__shard"))
-    routed = df.repartition(*part_cols)
+    routed = df.hint("rebalance", *part_cols) if split_large else df.repartition(*part_cols)
     if shard is not None:
         routed = routed.drop("__shard")
     if observation is not None:

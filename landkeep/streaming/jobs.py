@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from landkeep.functions import DEFAULT_ZONE, day_key_or_unknown, payload_rejection
 from landkeep.operators.observe import observe_stream_rows
 from landkeep.operators.records import counter_to_records, messages_to_records
+from landkeep.operators.routing import folder_key
 from landkeep.operators.windows import (
     label_start_ms,
     tumbling_window,
@@ -102,12 +103,13 @@ def message_records_windowed(messages: DataFrame) -> DataFrame:
 def messages_to_avro(messages: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
     """Messages to Avro, one folder per raw payload and 1 s window.
 
-    Each micro-batch writes one file per destination and window.
+    Each micro-batch writes one file per destination and window.  A payload
+    too long for a folder name is shortened there; the record keeps its text.
     """
     records = message_records_windowed(messages)
     routed = records.select(
         *USER_RECORD_FIELDS,
-        F.col("destination").alias(DEST_KEY),
+        folder_key("destination").alias(DEST_KEY),
         window_label("window").alias(WINDOW_KEY),
     )
     return _file_sink(routed, output, checkpoint, [DEST_KEY, WINDOW_KEY], avro_format(messages.sparkSession), USER_RECORD_JSON, "messages_to_avro")

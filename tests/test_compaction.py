@@ -182,6 +182,22 @@ def test_routes_keep_awkward_keys_inside_root(spark, work):
     assert all(name.startswith("route_key=") for name in os.listdir(out) if not name.startswith(("_", ".")))
 
 
+def test_a_hot_route_is_written_by_several_tasks(spark, work):
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    rows = spark.range(0, 20000, 1, 8).selectExpr(
+        "cast(id as int) id", "uuid() name", "uuid() email", "id timestamp", "if(id % 10 = 0, 'b', 'hot') destination"
+    )
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        R.route_by_field(rows, f"{work}/routed", "destination", USER_RECORD_JSON)
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    files = [f for f in os.listdir(f"{work}/routed/route_key=hot") if f.endswith(".avro")]
+    assert len(files) > 1 and R.read_routes(spark, f"{work}/routed", USER_RECORD_JSON).count() == 20000
+
+
 def test_observed_count_matches_written(spark, work):
     df = spark.createDataFrame(ROWS, SCHEMA)
     n = R.write_observed(df, f"{work}/obs", USER_RECORD_JSON)

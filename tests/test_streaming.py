@@ -151,3 +151,10 @@ def test_live_counter_restarts_without_gaps_or_repeats(spark, work):
         query.stop()
     values = sorted(r.value for r in spark.read.parquet(out).collect())
     assert values == list(range(len(values))) and len(values) >= 14
+
+
+def test_a_valid_payload_too_long_for_a_folder_name_lands(spark, work):
+    long_seven = "7".rjust(301, "0")
+    out = _run(spark, work, J.messages_to_avro, [[_delivery("1", long_seven, 0, 50), _delivery("2", "007", 0, 50)]])
+    rows = read_routed(spark, out, "avro", USER_RECORD_JSON).collect()
+    assert {(r.id, r.destination) for r in rows} == {(7, long_seven), (7, "007")}
