@@ -97,6 +97,11 @@ def write_days(
         publish_file_names(keyed.sparkSession, output, keys, day_file_name)
 
 
+def _day_order(day: Column) -> Column:
+    # Years above 9999 start with a plus, which would sort before all digits.
+    return F.translate(day, "+", "~")
+
+
 def compact_daily(
     spark: SparkSession,
     fragments: str | Sequence[str],
@@ -126,9 +131,9 @@ def compact_daily(
     if from_day is not None or to_day is not None:
         in_range = F.col(DAY_COLUMN) != F.lit("unknown")
         if from_day is not None:
-            in_range &= F.col(DAY_COLUMN) >= F.lit(from_day)
+            in_range &= _day_order(F.col(DAY_COLUMN)) >= _day_order(F.lit(from_day))
         if to_day is not None:
-            in_range &= F.col(DAY_COLUMN) <= F.lit(to_day)
+            in_range &= _day_order(F.col(DAY_COLUMN)) <= _day_order(F.lit(to_day))
         keyed = keyed.filter(in_range)
     if distinct:
         keyed = keyed.withColumn("__record", record_text(fields)).dropDuplicates([DAY_COLUMN, "__record"]).drop("__record")

@@ -159,6 +159,15 @@ def test_day_range_touches_only_its_days(spark, work):
     assert changed == {"20190331"} and C.read_daily(spark, out).count() == len(ROWS)
 
 
+def test_open_day_range_keeps_far_years_in_order(spark, work):
+    rows = [(1, "user 1", "1@gmail.com", 0, "a"), (2, "user 2", "2@gmail.com", 1546300800000000, "a")]
+    frags = _fragments(spark, f"{work}/in", rows, n=1)
+    C.compact_daily(spark, frags, f"{work}/early", to_day="20190101")
+    C.compact_daily(spark, frags, f"{work}/late", from_day="20190101")
+    assert [r.id for r in C.read_daily(spark, f"{work}/early").collect()] == [1]
+    assert [r.id for r in C.read_daily(spark, f"{work}/late").collect()] == [2]
+
+
 def test_incremental_compaction_equals_full(spark, work):
     early = _fragments(spark, f"{work}/in1", ROWS[:4], n=2)
     late = _fragments(spark, f"{work}/in2", ROWS[4:], n=2)
