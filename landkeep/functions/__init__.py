@@ -1,59 +0,0 @@
-"""Column functions: parsing, time keys, templates and hashing."""
-
-from landkeep.functions.columns import (
-    ASCII_CONTROL_AND_SPACE,
-    DEFAULT_ZONE,
-    REASON_NOT_INTEGER,
-    REASON_NULL,
-    REASON_OUT_OF_RANGE,
-    STRICT_INT_PATTERN,
-    UNKNOWN_KEY,
-    WORD_PATTERN,
-    compact_iso_instant,
-    day_key_or_unknown,
-    epoch_ms,
-    epoch_ms_to_utc_ntz,
-    is_strict_int32,
-    local_day_key,
-    local_midnight_ms,
-    modulo_bucket,
-    payload_rejection,
-    seeded_day,
-    strict_int32,
-    strip_carriage_return,
-    trim_ascii_controls,
-    user_email,
-    user_name,
-    utc_day_key,
-    window_start_ms,
-    wrap_to_int32,
-)
-
-__all__ = [
-    "ASCII_CONTROL_AND_SPACE",
-    "DEFAULT_ZONE",
-    "REASON_NOT_INTEGER",
-    "REASON_NULL",
-    "REASON_OUT_OF_RANGE",
-    "STRICT_INT_PATTERN",
-    "UNKNOWN_KEY",
-    "WORD_PATTERN",
-    "compact_iso_instant",
-    "day_key_or_unknown",
-    "epoch_ms",
-    "epoch_ms_to_utc_ntz",
-    "is_strict_int32",
-    "local_day_key",
-    "local_midnight_ms",
-    "modulo_bucket",
-    "payload_rejection",
-    "seeded_day",
-    "strict_int32",
-    "strip_carriage_return",
-    "trim_ascii_controls",
-    "user_email",
-    "user_name",
-    "utc_day_key",
-    "window_start_ms",
-    "wrap_to_int32",
-]

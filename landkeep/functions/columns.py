@@ -108,6 +108,12 @@ def payload_rejection(payload: Column | str) -> Column:
     )
 
 
+def is_listed_record(payload: Column | str) -> Column:
+    """True when the text is a record as ``id,name,email,destination`` with a strict 32-bit id; never null."""
+    parts = F.split(_col(payload), ",", -1)
+    return F.coalesce((F.size(parts) == 4) & is_strict_int32(F.get(parts, F.lit(0))), F.lit(False))
+
+
 def wrap_to_int32(value: Column | str) -> Column:
     """Low 32 bits of a long read as a signed int (2147483648 gives -2147483648)."""
     return F.shiftright(F.shiftleft(_col(value), 32), 32).cast("int")

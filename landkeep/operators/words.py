@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landkeep.functions import WORD_PATTERN
+from landkeep.functions.columns import WORD_PATTERN
 
 
 def words(lines: DataFrame, column: str = "value") -> DataFrame:

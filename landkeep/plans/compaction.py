@@ -14,13 +14,15 @@ most ``shards`` tasks when a day is too large for one file.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
-from landkeep.functions import DEFAULT_ZONE, day_key_or_unknown, epoch_ms
+from landkeep.functions.columns import DEFAULT_ZONE, UNKNOWN_KEY, day_key_or_unknown, epoch_ms
 from landkeep.schemas import USER_RECORD_JSON, top_level_fields
 from landkeep.sinks.files import (
     assert_disjoint,
@@ -28,7 +30,7 @@ from landkeep.sinks.files import (
     read_routed,
     write_routed,
 )
-from landkeep.sources.avro import read_avro
+from landkeep.sources.avro import no_records, read_avro
 
 DAY_COLUMN = "day"
 DAY_FILE_PREFIX = "date-"
@@ -102,6 +104,16 @@ def _day_order(day: Column) -> Column:
     return F.translate(day, "+", "~")
 
 
+def _in_range(from_day: str | None, to_day: str | None) -> Column:
+    day = F.col(DAY_COLUMN)
+    found = day != F.lit(UNKNOWN_KEY)
+    if from_day is not None:
+        found &= _day_order(day) >= _day_order(F.lit(from_day))
+    if to_day is not None:
+        found &= _day_order(day) <= _day_order(F.lit(to_day))
+    return found
+
+
 def compact_daily(
     spark: SparkSession,
     fragments: str | Sequence[str],
@@ -129,12 +141,7 @@ def compact_daily(
     records = read_avro(spark, fragments, schema_json).select(*fields)
     keyed = with_day(records, time_field, zone)
     if from_day is not None or to_day is not None:
-        in_range = F.col(DAY_COLUMN) != F.lit("unknown")
-        if from_day is not None:
-            in_range &= _day_order(F.col(DAY_COLUMN)) >= _day_order(F.lit(from_day))
-        if to_day is not None:
-            in_range &= _day_order(F.col(DAY_COLUMN)) <= _day_order(F.lit(to_day))
-        keyed = keyed.filter(in_range)
+        keyed = keyed.filter(_in_range(from_day, to_day))
     if distinct:
         keyed = keyed.withColumn("__record", record_text(fields)).dropDuplicates([DAY_COLUMN, "__record"]).drop("__record")
     write_days(keyed, output, schema_json, shards)
@@ -159,10 +166,72 @@ def daily_manifest(store: DataFrame, keys: Sequence[str] = (DAY_COLUMN,)) -> Dat
     )
 
 
+def fragment_days(
+    spark: SparkSession,
+    fragments: str | Sequence[str],
+    schema_json: str = USER_RECORD_JSON,
+    time_field: str = "timestamp",
+    zone: str = DEFAULT_ZONE,
+) -> DataFrame:
+    """Which days each fragment feeds: one row per fragment and day, with the fragment's size in bytes.
+
+    Only the time field is read.
+    """
+    records = with_day(read_avro(spark, fragments, schema_json), time_field, zone)
+    return records.select(
+        F.col("_metadata.file_path").alias("fragment"), F.col("_metadata.file_size").alias("n_bytes"), DAY_COLUMN
+    ).distinct()
+
+
+def index_fragments(
+    spark: SparkSession,
+    fragments: str | Sequence[str],
+    index: str,
+    schema_json: str = USER_RECORD_JSON,
+    time_field: str = "timestamp",
+    zone: str = DEFAULT_ZONE,
+) -> DataFrame:
+    """Add fragments to the index folder that says which days each one feeds; return their rows.
+
+    Later runs find the fragments of a day there and read no others.  A
+    fragment indexed twice, as after a restart, does no harm.
+    """
+    part = f"{index.rstrip('/')}/run={uuid.uuid4().hex}"
+    fragment_days(spark, fragments, schema_json, time_field, zone).write.parquet(part)
+    return spark.read.parquet(part)
+
+
+def _indexed_records(spark: SparkSession, entries: DataFrame, output: str, schema_json: str) -> DataFrame:
+    """All records of the fragments in some rows of the index."""
+    # The scan takes paths as a list; it holds only the fragments of the days to write.
+    # File metadata gives paths in URI form, with escapes.
+    paths = sorted(unquote(r.fragment) for r in entries.select("fragment").distinct().collect())
+    if not paths:
+        return no_records(spark, schema_json)
+    assert_disjoint(paths, output)
+    return read_avro(spark, paths, schema_json).select(*top_level_fields(schema_json))
+
+
+def compact_day_range(
+    spark: SparkSession,
+    index: str,
+    output: str,
+    from_day: str,
+    to_day: str,
+    schema_json: str = USER_RECORD_JSON,
+    time_field: str = "timestamp",
+    zone: str = DEFAULT_ZONE,
+) -> None:
+    """Backfill: rewrite the days from ``from_day`` to ``to_day`` from the indexed fragments that feed them."""
+    wanted = _in_range(from_day, to_day)
+    records = _indexed_records(spark, spark.read.parquet(index).where(wanted), output, schema_json)
+    write_days(with_day(records, time_field, zone).where(wanted), output, schema_json)
+
+
 def compact_new_fragments(
     spark: SparkSession,
-    all_fragments: Sequence[str],
     new_fragments: Sequence[str],
+    index: str,
     output: str,
     schema_json: str = USER_RECORD_JSON,
     time_field: str = "timestamp",
@@ -170,18 +239,38 @@ def compact_new_fragments(
 ) -> None:
     """Incremental compaction: rewrite only the days that new fragments touch.
 
-    Each touched day is rebuilt from all of its fragments, old and new, so
-    the store ends equal to one full compaction; day files no new fragment
-    touches are left as they are.  With no new fragments nothing is written.
+    The new fragments join the ``index`` of those compacted before.  Each
+    touched day is rebuilt from all of its fragments, old and new, so the
+    store ends equal to one full compaction; other fragments are not read and
+    other day files are left as they are.  With no new fragments nothing is
+    written.  A run that was stopped is repeated with the same fragments.
     """
     if not new_fragments:
         return
-    fields = top_level_fields(schema_json)
-    assert_disjoint(all_fragments, output)
-    touched = with_day(read_avro(spark, new_fragments, schema_json).select(*fields), time_field, zone)
-    touched_days = touched.select(DAY_COLUMN).distinct()
-    everything = with_day(read_avro(spark, all_fragments, schema_json).select(*fields), time_field, zone)
-    write_days(everything.join(touched_days, DAY_COLUMN, "left_semi"), output, schema_json)
+    touched = index_fragments(spark, new_fragments, index, schema_json, time_field, zone).select(DAY_COLUMN).distinct()
+    entries = spark.read.parquet(index).join(touched, DAY_COLUMN, "left_semi")
+    keyed = with_day(_indexed_records(spark, entries, output, schema_json), time_field, zone)
+    write_days(keyed.join(touched, DAY_COLUMN, "left_semi"), output, schema_json)
+
+
+def compaction_savings(before: DataFrame, store: DataFrame) -> DataFrame:
+    """Files and bytes that a reader of each day opens before and after compaction.
+
+    ``before`` comes from ``fragment_days``, ``store`` from ``read_daily``.  A
+    fragment counts whole for every day it feeds.
+    """
+    read = before.groupBy(DAY_COLUMN).agg(
+        F.count(F.lit(1)).alias("n_files_read"), F.sum("n_bytes").alias("bytes_read")
+    )
+    files = store.select(
+        DAY_COLUMN, F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("n_bytes")
+    ).distinct()
+    written = files.groupBy(DAY_COLUMN).agg(
+        F.count(F.lit(1)).alias("n_files_written"), F.sum("n_bytes").alias("bytes_written")
+    )
+    return read.join(written, DAY_COLUMN).select(
+        DAY_COLUMN, "n_files_read", "n_files_written", "bytes_read", "bytes_written"
+    )
 
 
 def compact_by_key_and_day(

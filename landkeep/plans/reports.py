@@ -9,16 +9,17 @@ over the same tables; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landkeep.functions import (
+from landkeep.functions.columns import (
     day_key_or_unknown,
     epoch_ms,
     epoch_ms_to_utc_ntz,
     local_day_key,
     payload_rejection,
     strict_int32,
+    user_name,
     utc_day_key,
 )
 from landkeep.operators import records as rec
@@ -554,6 +555,69 @@ def landing_lag_per_writer_job(spark: SparkSession, tables_dir: str) -> DataFram
     return landing_lag_per_writer(read_table(spark, tables_dir, "fragment_files"))
 
 
+# Counter values per task of the search for missing ranges.
+RANGE_BLOCK = 1_000_000
+
+
+def _joined_ranges(ranges: DataFrame, within: Window) -> DataFrame:
+    """Join ranges of ``within`` that follow each other without a gap."""
+    starts = F.coalesce(F.col("first_value") > F.lag("last_value").over(within) + 1, F.lit(True))
+    numbered = ranges.withColumn("starts", starts.cast("long")).withColumn("run", F.sum("starts").over(within))
+    return numbered.groupBy("block", "run").agg(
+        F.min("first_value").alias("first_value"),
+        F.max("last_value").alias("last_value"),
+        F.min("first_tick_ms").alias("first_tick_ms"),
+        F.max("last_tick_ms").alias("last_tick_ms"),
+    )
+
+
+def missing_tick_ranges(ticks: DataFrame, landed: DataFrame, block: int = RANGE_BLOCK) -> DataFrame:
+    """Ranges of counter values that no landed record names, to be generated again.
+
+    Ranges are found in blocks of ``block`` consecutive values, one task
+    each.  Only those that touch the edge of a block, at most two of each,
+    are then joined across blocks.
+    """
+    names = landed.select("name").distinct()
+    ms = epoch_ms("tick_time")
+    missing = ticks.withColumn("name", user_name("value")).join(names, "name", "left_anti")
+    single = missing.select(
+        F.col("value").alias("first_value"), F.col("value").alias("last_value"),
+        ms.alias("first_tick_ms"), ms.alias("last_tick_ms"),
+        (F.col("value") - F.pmod("value", F.lit(block))).alias("block"),
+    )
+    ranges = _joined_ranges(single, Window.partitionBy("block").orderBy("first_value"))
+    at_edge = (F.col("first_value") == F.col("block")) | (F.col("last_value") == F.col("block") + block - 1)
+    edges = ranges.where(at_edge).withColumn("block", F.lit(None).cast("long"))
+    joined = _joined_ranges(edges.drop("run"), Window.partitionBy("block").orderBy("first_value"))
+    return ranges.where(~at_edge).unionByName(joined).select(
+        "first_value",
+        "last_value",
+        (F.col("last_value") - F.col("first_value") + 1).alias("n_missing"),
+        "first_tick_ms",
+        "last_tick_ms",
+    )
+
+
+def missing_tick_ranges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    listing = read_table(spark, tables_dir, "fragment_files").where(F.col("writer") == "generator")
+    landed = committed_records(read_table(spark, tables_dir, "landed_records"), listing)
+    return missing_tick_ranges(read_table(spark, tables_dir, "counter_ticks"), landed)
+
+
+MISSING_TICK_RANGES_SQL = """
+WITH landed AS (
+  SELECT DISTINCT name FROM landed_records
+  WHERE fragment IN (SELECT fragment FROM fragment_files WHERE committed AND writer = 'generator')
+), missing AS (
+  SELECT value, epoch_us(tick_time) // 1000 AS ms, value - row_number() OVER (ORDER BY value) AS run
+  FROM counter_ticks WHERE 'user ' || CAST(value AS VARCHAR) NOT IN (SELECT name FROM landed WHERE name IS NOT NULL)
+)
+SELECT min(value) AS first_value, max(value) AS last_value, count(*) AS n_missing,
+       min(ms) AS first_tick_ms, max(ms) AS last_tick_ms
+FROM missing GROUP BY run
+"""
+
 TYPED_DUPLICATE_RECORDS_SQL = f"""
 SELECT rec_id, count(*) AS n_copies, count(DISTINCT fragment) AS n_fragments,
        count(DISTINCT row({", ".join(c for c in TYPED_FIELDS if c != "rec_id")})) AS n_versions

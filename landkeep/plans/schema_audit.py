@@ -1,84 +1,39 @@
 """Audits of the Avro schema texts jobs are given.
 
-Schema texts are checked on executors with Arrow-batched pandas UDFs; a
-schema catalog is small, but the checks run where the table lives like any
-other column function.
+A schema catalogue has one row per schema, however large the data is.  Its
+texts are checked on the driver, where jobs check theirs before a read.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
-from landkeep import schemas as _schemas
 from landkeep.schemas import compatibility, schema_status
 from landkeep.sources.landing import read_table
 
-# The UDFs below and the schema checks they call travel to the Python
-# workers by value, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(_schemas)
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-@F.pandas_udf(StringType())
-def schema_status_udf(texts: pd.Series) -> pd.Series:
-    """``ok``, ``malformed`` or ``recursive`` for each schema text."""
-    return texts.map(schema_status)
-
 
 def reader_schema_validation(schemas: DataFrame) -> DataFrame:
     """Status of every reader schema text."""
-    return schemas.select("schema_id", schema_status_udf("schema_json").alias("status"))
+    catalogue = schemas.select("schema_id", "schema_json").collect()
+    statuses = [(row.schema_id, schema_status(row.schema_json)) for row in catalogue]
+    return schemas.sparkSession.createDataFrame(statuses, "schema_id int, status string")
 
 
 def reader_schema_validation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reader_schema_validation(read_table(spark, tables_dir, "reader_schemas"))
 
 
-_VERDICTS = ArrayType(
-    StructType(
-        [
-            StructField("writer_schema_id", IntegerType()),
-            StructField("compatible", BooleanType()),
-            StructField("reason", StringType()),
-        ]
-    )
-)
-
-
 def reader_writer_compatibility(schemas: DataFrame, listing: DataFrame) -> DataFrame:
-    """For each reader schema and each writer schema in use: can it read them?
-
-    The writer schemas in use are one row per distinct schema id, a set the
-    size of the schema catalog; it travels to the executors with the UDF.
-    """
-    writers = (
-        listing.select("schema_id").distinct()
-        .join(schemas, "schema_id")
-        .select("schema_id", "schema_json")
-        .collect()
-    )
-    pairs = [(int(r.schema_id), r.schema_json) for r in sorted(writers, key=lambda r: r.schema_id)]
-
-    @F.pandas_udf(_VERDICTS)
-    def verdicts(readers: pd.Series) -> pd.Series:
-        out = []
-        for reader in readers:
-            row = []
-            for wid, wtext in pairs:
-                ok, why = compatibility(reader, wtext)
-                row.append({"writer_schema_id": wid, "compatible": ok, "reason": why})
-            out.append(row)
-        return pd.Series(out)
-
-    return (
-        schemas.select(F.col("schema_id").alias("reader_schema_id"), F.explode(verdicts("schema_json")).alias("v"))
-        .select("reader_schema_id", "v.writer_schema_id", "v.compatible", "v.reason")
+    """For each reader schema and each writer schema in use: can it read them, and if not, why?"""
+    readers = schemas.select("schema_id", "schema_json")
+    writers = readers.join(listing.select("schema_id").distinct(), "schema_id", "left_semi").collect()
+    verdicts = [
+        (reader.schema_id, writer.schema_id, *compatibility(reader.schema_json, writer.schema_json))
+        for reader in readers.collect()
+        for writer in writers
+    ]
+    return schemas.sparkSession.createDataFrame(
+        verdicts, "reader_schema_id int, writer_schema_id int, compatible boolean, reason string"
     )
 
 

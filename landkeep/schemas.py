@@ -1,24 +1,19 @@
 """Record schemas and checks on Avro schema text.
 
-Jobs receive Avro reader schemas as JSON text.  The text is checked on the
-driver before any data is read: it must be valid JSON, a valid Avro schema,
-and not recursive (Spark cannot map a recursive record to a ``StructType``).
-The same check runs on executors when a whole table of schema texts is
-audited.
+Jobs receive Avro reader schemas as JSON text.  Before any data is read, the
+Avro library that Spark bundles parses the text, and Spark's own conversion
+refuses recursive records, which no ``StructType`` can hold.  The checks need
+an active Spark session.
 """
 
 from __future__ import annotations
 
 import json
-from typing import Any
+from collections.abc import Sequence
 
-from pyspark.sql.types import (
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 # The user record every job produces: fields, types and the destination default.
 USER_RECORD_SCHEMA = {
@@ -40,153 +35,46 @@ DEFAULT_DESTINATION = "default_destination"
 
 USER_RECORD_FIELDS = ["id", "name", "email", "timestamp", "destination"]
 
-USER_RECORD_STRUCT = StructType(
-    [
-        StructField("id", IntegerType(), False),
-        StructField("name", StringType(), False),
-        StructField("email", StringType(), False),
-        StructField("timestamp", LongType(), False),
-        StructField("destination", StringType(), False),
-    ]
-)
-
 STATUS_OK = "ok"
 STATUS_MALFORMED = "malformed"
 STATUS_RECURSIVE = "recursive"
 
-# Avro primitive type names.
-PRIMITIVES = frozenset(
-    ["null", "boolean", "int", "long", "float", "double", "bytes", "string"]
-)
-
 
 class SchemaError(ValueError):
     """The schema text is not a usable Avro reader schema."""
 
 
-class _Recursive(Exception):
-    pass
-
-
-class _Malformed(Exception):
-    pass
-
-
-def _full_name(name: str, namespace: str | None) -> str:
-    if "." in name or not namespace:
-        return name
-    return f"{namespace}.{name}"
+def _jvm():
+    return SparkSession.active().sparkContext._jvm
 
 
-class _Walker:
-    """Resolves named types in definition order, as an Avro parser does."""
+def _parsed(text: str):
+    return _jvm().org.apache.avro.Schema.Parser().parse(text)
 
-    def __init__(self) -> None:
-        self.defined: dict[str, Any] = {}
-        self.open: set[str] = set()
 
-    def walk(self, node: Any, namespace: str | None) -> None:
-        if isinstance(node, str):
-            self._named_ref(node, namespace)
-        elif isinstance(node, list):
-            if not node:
-                raise _Malformed("empty union")
-            for branch in node:
-                if isinstance(branch, list):
-                    raise _Malformed("union inside a union")
-                self.walk(branch, namespace)
-        elif isinstance(node, dict):
-            self._complex(node, namespace)
-        else:
-            raise _Malformed(f"unexpected schema node {node!r}")
-
-    def _named_ref(self, name: str, namespace: str | None) -> None:
-        if name in PRIMITIVES:
-            return
-        full = _full_name(name, namespace)
-        for candidate in (full, name):
-            if candidate in self.open:
-                raise _Recursive(candidate)
-            if candidate in self.defined:
-                return
-        raise _Malformed(f"undefined name {name}")
-
-    def _complex(self, node: dict, namespace: str | None) -> None:
-        kind = node.get("type")
-        if isinstance(kind, (dict, list)):
-            self.walk(kind, namespace)
-            return
-        if not isinstance(kind, str):
-            raise _Malformed("missing type")
-        if kind in PRIMITIVES:
-            return
-        if kind == "array":
-            if "items" not in node:
-                raise _Malformed("array without items")
-            self.walk(node["items"], namespace)
-        elif kind == "map":
-            if "values" not in node:
-                raise _Malformed("map without values")
-            self.walk(node["values"], namespace)
-        elif kind in ("record", "error", "enum", "fixed"):
-            self._named(kind, node, namespace)
-        else:
-            self._named_ref(kind, namespace)
-
-    def _named(self, kind: str, node: dict, namespace: str | None) -> None:
-        name = node.get("name")
-        if not isinstance(name, str) or not name:
-            raise _Malformed(f"{kind} without a name")
-        ns = node.get("namespace", namespace)
-        full = _full_name(name, ns)
-        if full in self.defined or full in self.open:
-            raise _Malformed(f"{full} defined twice")
-        inner_ns = full.rsplit(".", 1)[0] if "." in full else None
-        if kind == "enum":
-            symbols = node.get("symbols")
-            if not isinstance(symbols, list) or not all(isinstance(s, str) for s in symbols):
-                raise _Malformed("enum without symbols")
-            self.defined[full] = node
-        elif kind == "fixed":
-            if not isinstance(node.get("size"), int):
-                raise _Malformed("fixed without size")
-            self.defined[full] = node
-        else:
-            fields = node.get("fields")
-            if not isinstance(fields, list):
-                raise _Malformed("record without fields")
-            self.open.add(full)
-            seen = set()
-            for field in fields:
-                if not isinstance(field, dict) or not isinstance(field.get("name"), str):
-                    raise _Malformed("field without a name")
-                if field["name"] in seen:
-                    raise _Malformed(f"field {field['name']} twice")
-                seen.add(field["name"])
-                if "type" not in field:
-                    raise _Malformed(f"field {field['name']} without a type")
-                self.walk(field["type"], inner_ns)
-            self.open.discard(full)
-            self.defined[full] = node
+def _sql_type(text: str):
+    return _jvm().org.apache.spark.sql.avro.SchemaConverters.toSqlType(_parsed(text)).dataType()
 
 
 def schema_status(text: str | None) -> str:
     """``ok``, ``malformed`` or ``recursive`` for an Avro schema text."""
-    if text is None:
-        return STATUS_MALFORMED
     try:
-        parsed = json.loads(text)
-    except (TypeError, ValueError):
+        _parsed(text or "")
+    except Py4JJavaError:
         return STATUS_MALFORMED
     try:
-        _Walker().walk(parsed, None)
-    except _Recursive:
-        return STATUS_RECURSIVE
-    except _Malformed:
-        return STATUS_MALFORMED
+        _sql_type(text)
+    except Py4JJavaError as refused:
+        if "recursive" in str(refused.java_exception.toString()):
+            return STATUS_RECURSIVE
     return STATUS_OK
 
 
+def struct_of(text: str) -> StructType:
+    """The columns that Spark gives records of an Avro schema."""
+    return StructType.fromJson(json.loads(_sql_type(text).json()))
+
+
 def validate_reader_schema(text: str) -> dict:
     """Parse and check a reader schema before any read; raise ``SchemaError``."""
     status = schema_status(text)
@@ -203,126 +91,26 @@ def top_level_fields(text: str) -> list[str]:
     return [f["name"] for f in validate_reader_schema(text)["fields"]]
 
 
-def field_type(schema: dict, name: str) -> Any:
-    """Declared Avro type of a top-level field, or ``None`` if absent."""
-    for f in schema.get("fields", []):
-        if f["name"] == name:
-            return f["type"]
-    return None
-
-
-# Avro's allowed promotions from a writer type to a reader type.
-PROMOTIONS = {
-    "int": {"long", "float", "double"},
-    "long": {"float", "double"},
-    "float": {"double"},
-    "string": {"bytes"},
-    "bytes": {"string"},
-}
-
-
-def _kind(t: Any) -> str:
-    if isinstance(t, list):
-        return "union"
-    if isinstance(t, dict):
-        inner = t.get("type")
-        return inner if isinstance(inner, str) else _kind(inner)
-    return t
-
-
-def _name_of(t: Any) -> str | None:
-    if isinstance(t, dict):
-        return t.get("name")
-    if isinstance(t, str) and t not in PRIMITIVES:
-        return t.rsplit(".", 1)[-1]
-    return None
-
-
-def _resolves(reader: Any, writer: Any, names: dict[str, Any]) -> str | None:
-    """``None`` if data written as ``writer`` can be read as ``reader``, else why not."""
-    if isinstance(reader, str) and reader not in PRIMITIVES and reader in names:
-        reader = names[reader]
-    if isinstance(writer, str) and writer not in PRIMITIVES and writer in names:
-        writer = names[writer]
-    rk, wk = _kind(reader), _kind(writer)
-    if wk == "union":
-        for branch in writer:
-            why = _resolves(reader, branch, names)
-            if why is not None:
-                return why
-        return None
-    if rk == "union":
-        for branch in reader:
-            if _resolves(branch, writer, names) is None:
-                return None
-        return f"no branch of the reader union accepts {wk}"
-    if isinstance(reader, dict) and isinstance(reader.get("type"), (dict, list)):
-        return _resolves(reader["type"], writer, names)
-    if isinstance(writer, dict) and isinstance(writer.get("type"), (dict, list)):
-        return _resolves(reader, writer["type"], names)
-    if rk in PRIMITIVES or wk in PRIMITIVES:
-        if rk == wk or rk in PROMOTIONS.get(wk, set()):
-            return None
-        return f"{wk} cannot be read as {rk}"
-    if rk != wk:
-        return f"{wk} cannot be read as {rk}"
-    if rk == "array":
-        return _resolves(reader["items"], writer["items"], names)
-    if rk == "map":
-        return _resolves(reader["values"], writer["values"], names)
-    if _name_of(reader) != _name_of(writer) and _name_of(writer) not in reader.get("aliases", []):
-        return f"named type {_name_of(writer)} cannot be read as {_name_of(reader)}"
-    if rk == "enum":
-        missing = set(writer["symbols"]) - set(reader["symbols"])
-        if missing and "default" not in reader:
-            return "writer enum symbols missing from the reader"
-        return None
-    if rk == "fixed":
-        return None if reader.get("size") == writer.get("size") else "fixed sizes differ"
-    _collect_names(reader, names)
-    _collect_names(writer, names)
-    written = {f["name"]: f for f in writer["fields"]}
-    for field in reader["fields"]:
-        candidates = [field["name"], *field.get("aliases", [])]
-        match = next((written[c] for c in candidates if c in written), None)
-        if match is None:
-            if "default" not in field:
-                return f"reader field {field['name']} has no writer field and no default"
-            continue
-        why = _resolves(field["type"], match["type"], names)
-        if why is not None:
-            return f"field {field['name']}: {why}"
-    return None
+def with_first_field(text: str, field: dict) -> str:
+    """A record schema text with one more field in front."""
+    schema = json.loads(text)
+    return json.dumps({**schema, "fields": [field, *schema["fields"]]})
 
 
-def _collect_names(node: Any, names: dict[str, Any]) -> None:
-    if isinstance(node, list):
-        for b in node:
-            _collect_names(b, names)
-    elif isinstance(node, dict):
-        if node.get("type") in ("record", "enum", "fixed") and "name" in node:
-            names.setdefault(node["name"], node)
-            ns = node.get("namespace")
-            if ns:
-                names.setdefault(f"{ns}.{node['name']}", node)
-        for f in node.get("fields", []) or []:
-            _collect_names(f.get("type"), names)
-        for key in ("items", "values"):
-            if key in node:
-                _collect_names(node[key], names)
-        if isinstance(node.get("type"), (dict, list)):
-            _collect_names(node["type"], names)
+def with_only_fields(text: str, names: Sequence[str]) -> str:
+    """A record schema text with only the named top-level fields, types unchanged."""
+    schema = json.loads(text)
+    return json.dumps({**schema, "fields": [f for f in schema["fields"] if f["name"] in names]})
 
 
 def compatibility(reader_text: str | None, writer_text: str | None) -> tuple[bool, str]:
-    """Whether data written with ``writer_text`` can be read with ``reader_text``."""
+    """Whether data written with ``writer_text`` can be read with ``reader_text``, and why not."""
     for label, text in (("reader", reader_text), ("writer", writer_text)):
         status = schema_status(text)
         if status != STATUS_OK:
             return False, f"{label} schema is {status}"
-    reader, writer = json.loads(reader_text), json.loads(writer_text)
-    names: dict[str, Any] = {}
-    _collect_names(reader, names)
-    _collect_names(writer, names)
-    why = _resolves(reader, writer, names)
-    return why is None, (why or "compatible")
+    checked = _jvm().org.apache.avro.SchemaCompatibility.checkReaderWriterCompatibility(
+        _parsed(reader_text), _parsed(writer_text)
+    )
+    faults = [f"{f.getLocation()}: {f.getType()} {f.getMessage()}" for f in checked.getResult().getIncompatibilities()]
+    return not faults, "; ".join(faults) or "compatible"

@@ -105,10 +105,10 @@ def write_routed(
     writer.partitionBy(*keys).save(root)
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system of a path, and the path as that file system takes it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def publish_file_names(
@@ -126,8 +126,8 @@ def publish_file_names(
     name are left alone, so publishing twice is harmless.  One glob lists
     all new files; then it is one rename per file, metadata work only.
     """
-    jvm, fs, _ = _hadoop_fs(spark, root)
-    Path = jvm.org.apache.hadoop.fs.Path
+    fs, _ = hadoop_path(spark, root)
+    Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     pattern = "/".join([root.rstrip("/"), *[f"{k}=*" for k in keys], "part-*"])
     statuses = fs.globStatus(Path(pattern)) or []
     by_leaf: dict[str, list[str]] = {}

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landkeep.schemas import validate_reader_schema
+from landkeep.schemas import struct_of, validate_reader_schema
 
 _AVRO_FORMAT: str | None = None
 
@@ -93,6 +93,11 @@ def read_avro(
             spark.conf.set(key, before)
 
 
+def no_records(spark: SparkSession, schema_json: str) -> DataFrame:
+    """An empty table with the columns of an Avro record schema."""
+    return spark.createDataFrame([], struct_of(schema_json))
+
+
 def read_avro_inferred(spark: SparkSession, path_lists: Sequence[Sequence[str]]) -> DataFrame:
     """Read several path lists with no declared schema and union them by name.
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landkeep.functions import strip_carriage_return
+from landkeep.functions.columns import strip_carriage_return
 
 
 def read_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

@@ -5,8 +5,9 @@ folder, and returns the started ``StreamingQuery``.  Sinks are Spark's file
 sink (its ``_spark_metadata`` log makes each micro-batch's files visible
 atomically, so readers of the output root never see a partial batch) or
 ``foreachBatch`` writes keyed by batch id, which a replayed batch simply
-overwrites.  ``run_until_drained`` processes everything available and
-stops, which is how a backfill or a scheduled run uses the same job.
+overwrites.  By default a job processes everything available and stops, as a
+backfill or a scheduled run wants; a ``trigger`` such as
+``{"processingTime": "10 seconds"}`` keeps it running until it is stopped.
 
 Spark writes one file per key per micro-batch; daily compaction merges
 them afterwards.  Holding raw rows in state to make one file per window
@@ -15,13 +16,21 @@ would not scale.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from landkeep.functions import DEFAULT_ZONE, day_key_or_unknown, payload_rejection
+from landkeep.functions.columns import (
+    DEFAULT_ZONE,
+    day_key_or_unknown,
+    epoch_ms,
+    is_listed_record,
+    payload_rejection,
+    strict_int32,
+)
+from landkeep.functions.columns import window_start_ms as window_floor_ms
 from landkeep.operators.observe import observe_stream_rows
-from landkeep.operators.records import counter_to_records, messages_to_records
+from landkeep.operators.records import counter_to_records, generated_timestamp, messages_to_records
 from landkeep.operators.routing import folder_key
 from landkeep.operators.windows import (
     label_start_ms,
@@ -30,7 +39,7 @@ from landkeep.operators.windows import (
     window_start_ms,
 )
 from landkeep.operators.words import count_words
-from landkeep.schemas import USER_RECORD_FIELDS, USER_RECORD_JSON
+from landkeep.schemas import USER_RECORD_FIELDS, USER_RECORD_JSON, with_first_field
 from landkeep.sources.avro import avro_format
 
 DEST_KEY = "dest"
@@ -40,6 +49,13 @@ INPUT_WINDOW = "10 seconds"
 LANDED_ROWS = "landed_rows"
 OUTPUT_WINDOW = "1 second"
 
+# The user record with the id of the message it was recovered from.
+REPLAYED_RECORD_JSON = with_first_field(USER_RECORD_JSON, {"name": "message_id", "type": "string"})
+
+# Arguments of DataStreamWriter.trigger; this one takes all there is, then stops.
+Trigger = dict[str, bool | str]
+DRAIN: Trigger = {"availableNow": True}
+
 
 def run_until_drained(query: StreamingQuery, timeout_s: int | None = None) -> None:
     """Wait for an ``availableNow`` query to finish; re-raise its failure.
@@ -63,6 +79,7 @@ def _file_sink(
     schema_json: str | None = None,
     name: str | None = None,
     partition_by: list[str] | None = None,
+    trigger: Trigger = DRAIN,
 ) -> StreamingQuery:
     """Start an append-mode file sink; ``keys`` are both exchange and folder keys.
 
@@ -76,7 +93,7 @@ def _file_sink(
         .option("checkpointLocation", checkpoint)
         .option("path", output)
         .outputMode("append")
-        .trigger(availableNow=True)
+        .trigger(**trigger)
     )
     if schema_json is not None:
         writer = writer.option("avroSchema", schema_json)
@@ -100,7 +117,7 @@ def message_records_windowed(messages: DataFrame) -> DataFrame:
     return observe_stream_rows(rewindowed, LANDED_ROWS)
 
 
-def messages_to_avro(messages: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
+def messages_to_avro(messages: DataFrame, output: str, checkpoint: str, trigger: Trigger = DRAIN) -> StreamingQuery:
     """Messages to Avro, one folder per raw payload and 1 s window.
 
     Each micro-batch writes one file per destination and window.  A payload
@@ -112,27 +129,93 @@ def messages_to_avro(messages: DataFrame, output: str, checkpoint: str) -> Strea
         folder_key("destination").alias(DEST_KEY),
         window_label("window").alias(WINDOW_KEY),
     )
-    return _file_sink(routed, output, checkpoint, [DEST_KEY, WINDOW_KEY], avro_format(messages.sparkSession), USER_RECORD_JSON, "messages_to_avro")
+    return _file_sink(routed, output, checkpoint, [DEST_KEY, WINDOW_KEY], avro_format(messages.sparkSession), USER_RECORD_JSON, "messages_to_avro", trigger=trigger)
 
 
-def messages_to_parquet(messages: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
+def messages_to_parquet(messages: DataFrame, output: str, checkpoint: str, trigger: Trigger = DRAIN) -> StreamingQuery:
     """Messages to Parquet in 1 s publish-time windows (``window_start_ms`` folders)."""
     records = message_records_windowed(messages)
     out = records.select(*USER_RECORD_FIELDS, window_start_ms("window").alias("window_start_ms"))
-    return _file_sink(out, output, checkpoint, ["window_start_ms"], "parquet", None, "messages_to_parquet")
+    return _file_sink(out, output, checkpoint, ["window_start_ms"], "parquet", None, "messages_to_parquet", trigger=trigger)
 
 
-def set_aside_messages(messages: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
+def set_aside_messages(messages: DataFrame, output: str, checkpoint: str, trigger: Trigger = DRAIN) -> StreamingQuery:
     """Deliveries whose payload is not a 32-bit integer, unchanged and with the reason.
 
     Together with the records of a message job they account for every
     delivery, and can be replayed once their cause is known.
     """
     rejected = messages.withColumn("reason", payload_rejection("payload")).where(F.col("reason").isNotNull())
-    return _file_sink(rejected, output, checkpoint, [], "parquet", None, "set_aside_messages")
+    return _file_sink(rejected, output, checkpoint, [], "parquet", None, "set_aside_messages", trigger=trigger)
+
+
+HOUR_KEY = "hour_start_ms"
+HOUR_MS = 3_600_000
+
+
+def _publish_hour() -> Column:
+    return window_floor_ms(epoch_ms("publish_time"), HOUR_MS).alias(HOUR_KEY)
+
+
+def land_messages(
+    messages: DataFrame, output: str, checkpoint: str, trigger: Trigger = DRAIN, strict: bool = False
+) -> StreamingQuery:
+    """Message intake: valid deliveries as Avro user records, one folder per publish hour.
+
+    Others are left to ``set_aside_by_hour``, which runs beside it and keeps
+    them with their reason; with ``strict`` they fail the job instead.
+    """
+    if strict:
+        reason = payload_rejection("payload")
+        refused = F.raise_error(F.concat(F.lit("invalid payload: "), reason)).cast("string")
+        messages = messages.withColumn("payload", F.when(reason.isNull(), F.col("payload")).otherwise(refused))
+    records = messages_to_records(messages.withColumn(HOUR_KEY, _publish_hour()), keep=(HOUR_KEY,))
+    return _file_sink(records, output, checkpoint, [], avro_format(messages.sparkSession), USER_RECORD_JSON, "land_messages", [HOUR_KEY], trigger)
+
+
+def set_aside_by_hour(messages: DataFrame, output: str, checkpoint: str, trigger: Trigger = DRAIN) -> StreamingQuery:
+    """Message intake: deliveries with an invalid payload and the reason, one folder per publish hour."""
+    reason = payload_rejection("payload")
+    rejected = messages.where(reason.isNotNull()).select(
+        "message_id", "payload", "publish_time", reason.alias("reason"), _publish_hour()
+    )
+    return _file_sink(rejected, output, checkpoint, [], "parquet", None, "set_aside_by_hour", [HOUR_KEY], trigger)
+
+
+def intake_per_hour(landed: DataFrame, set_aside: DataFrame) -> DataFrame:
+    """Deliveries landed and set aside per publish hour, from both outputs of the message intake."""
+    rows = landed.select(HOUR_KEY, F.lit(1).alias("ok")).unionByName(set_aside.select(HOUR_KEY, F.lit(0).alias("ok")))
+    return rows.groupBy(F.col(HOUR_KEY).cast("long").alias(HOUR_KEY)).agg(
+        F.count_if(F.col("ok") == 1).alias("n_landed"), F.count_if(F.col("ok") == 0).alias("n_set_aside")
+    )
+
+
+def replay_set_aside(set_aside: DataFrame, output: str, checkpoint: str, trigger: Trigger = DRAIN) -> StreamingQuery:
+    """Land the set-aside deliveries that hold a whole record as ``id,name,email,destination``.
+
+    ``set_aside`` is the output of ``set_aside_messages`` read as a stream, so
+    the checkpoint remembers what was replayed and nothing lands twice.  The
+    Avro files keep the message id beside the user record.
+    """
+    parts = F.split("payload", ",", -1)
+    recovered = set_aside.where(is_listed_record("payload")).select(
+        "message_id",
+        strict_int32(parts[0]).alias("id"),
+        parts[1].alias("name"),
+        parts[2].alias("email"),
+        generated_timestamp(F.col("payload")).alias("timestamp"),
+        parts[3].alias("destination"),
+    )
+    return _file_sink(recovered, output, checkpoint, [], avro_format(set_aside.sparkSession), REPLAYED_RECORD_JSON, "replay_set_aside", trigger=trigger)
+
+
+def keep_set_aside(set_aside: DataFrame, output: str, checkpoint: str, trigger: Trigger = DRAIN) -> StreamingQuery:
+    """The deliveries that ``replay_set_aside`` cannot recover, unchanged, for a later repair."""
+    rest = set_aside.where(~is_listed_record("payload"))
+    return _file_sink(rest, output, checkpoint, [], "parquet", None, "keep_set_aside", trigger=trigger)
 
 
-def generate_to_avro(counter: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
+def generate_to_avro(counter: DataFrame, output: str, checkpoint: str, trigger: Trigger = DRAIN) -> StreamingQuery:
     """Counter ticks to user records in 1 s generation-time windows, as Avro.
 
     Routed to five destinations (value mod 5); each micro-batch writes one
@@ -145,7 +228,7 @@ def generate_to_avro(counter: DataFrame, output: str, checkpoint: str) -> Stream
         F.col("destination").alias(DEST_KEY),
         window_label("window").alias(WINDOW_KEY),
     )
-    return _file_sink(routed, output, checkpoint, [DEST_KEY, WINDOW_KEY], avro_format(counter.sparkSession), USER_RECORD_JSON, "generate_to_avro")
+    return _file_sink(routed, output, checkpoint, [DEST_KEY, WINDOW_KEY], avro_format(counter.sparkSession), USER_RECORD_JSON, "generate_to_avro", trigger=trigger)
 
 
 def read_windowed(df: DataFrame) -> DataFrame:
@@ -162,6 +245,7 @@ def stream_daily_landing(
     checkpoint: str,
     zone: str = DEFAULT_ZONE,
     shards: int = DAILY_LANDING_SHARDS,
+    trigger: Trigger = DRAIN,
 ) -> StreamingQuery:
     """Messages straight into local-day folders of the record timestamp.
 
@@ -174,10 +258,10 @@ def stream_daily_landing(
     out = records.withColumn("day", day_key_or_unknown("timestamp", zone))
     shard = F.pmod(F.xxhash64(*USER_RECORD_FIELDS), F.lit(shards))
     routed = out.repartition("day", shard)
-    return _file_sink(routed, output, checkpoint, [], avro_format(messages.sparkSession), USER_RECORD_JSON, "stream_daily_landing", partition_by=["day"])
+    return _file_sink(routed, output, checkpoint, [], avro_format(messages.sparkSession), USER_RECORD_JSON, "stream_daily_landing", partition_by=["day"], trigger=trigger)
 
 
-def dedup_messages_stream(messages: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
+def dedup_messages_stream(messages: DataFrame, output: str, checkpoint: str, trigger: Trigger = DRAIN) -> StreamingQuery:
     """Emit each broker message once, however late a redelivery arrives.
 
     The set of seen message ids lives in the state store, partitioned by
@@ -187,13 +271,13 @@ def dedup_messages_stream(messages: DataFrame, output: str, checkpoint: str) ->
     first = messages.dropDuplicates(["message_id"]).select(
         "message_id", "payload", F.unix_millis("publish_time").alias("publish_time_ms")
     )
-    return _file_sink(first, output, checkpoint, [], "parquet", None, "dedup_messages")
+    return _file_sink(first, output, checkpoint, [], "parquet", None, "dedup_messages", trigger=trigger)
 
 
-def message_scan_stream(messages: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
+def message_scan_stream(messages: DataFrame, output: str, checkpoint: str, trigger: Trigger = DRAIN) -> StreamingQuery:
     """Normalise the message stream to payload and publish time (epoch ms)."""
     out = messages.select("payload", F.unix_millis("publish_time").alias("publish_time_ms"))
-    return _file_sink(out, output, checkpoint, [], "parquet", None, "message_scan")
+    return _file_sink(out, output, checkpoint, [], "parquet", None, "message_scan", trigger=trigger)
 
 
 def windowed_counts_watermarked(
@@ -202,6 +286,7 @@ def windowed_counts_watermarked(
     checkpoint: str,
     window: str = INPUT_WINDOW,
     watermark: str = "1 minute",
+    trigger: Trigger = DRAIN,
 ) -> StreamingQuery:
     """Valid records per publish-time window, finalised by a watermark.
 
@@ -220,10 +305,10 @@ def windowed_counts_watermarked(
             "n_records",
         )
     )
-    return _file_sink(counts, output, checkpoint, [], "parquet", None, "windowed_counts")
+    return _file_sink(counts, output, checkpoint, [], "parquet", None, "windowed_counts", trigger=trigger)
 
 
-def _partials_sink(df: DataFrame, output: str, checkpoint: str, build, name: str) -> StreamingQuery:
+def _partials_sink(df: DataFrame, output: str, checkpoint: str, build, name: str, trigger: Trigger) -> StreamingQuery:
     """Write per-batch partial aggregates to ``output/batch_id=<n>``.
 
     A replayed batch overwrites the folder its own earlier attempt wrote,
@@ -237,13 +322,13 @@ def _partials_sink(df: DataFrame, output: str, checkpoint: str, build, name: str
     return (
         df.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .queryName(name)
         .start()
     )
 
 
-def tick_rate(counter: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
+def tick_rate(counter: DataFrame, output: str, checkpoint: str, trigger: Trigger = DRAIN) -> StreamingQuery:
     """Ticks per 1 s window of generation time, none dropped as late."""
 
     def build(batch: DataFrame) -> DataFrame:
@@ -257,7 +342,7 @@ def tick_rate(counter: DataFrame, output: str, checkpoint: str) -> StreamingQuer
             )
         )
 
-    return _partials_sink(counter, output, checkpoint, build, "tick_rate")
+    return _partials_sink(counter, output, checkpoint, build, "tick_rate", trigger)
 
 
 def merge_tick_rate(partials: DataFrame) -> DataFrame:
@@ -269,9 +354,9 @@ def merge_tick_rate(partials: DataFrame) -> DataFrame:
     )
 
 
-def word_count_stream(lines: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
+def word_count_stream(lines: DataFrame, output: str, checkpoint: str, trigger: Trigger = DRAIN) -> StreamingQuery:
     """Running word count over text files as they arrive (partials per batch)."""
-    return _partials_sink(lines, output, checkpoint, lambda b: count_words(b, "value"), "word_count")
+    return _partials_sink(lines, output, checkpoint, lambda b: count_words(b, "value"), "word_count", trigger)
 
 
 def merge_word_counts(partials: DataFrame) -> DataFrame:

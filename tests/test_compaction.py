@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from landkeep.plans import compaction as C
 from landkeep.plans import routing as R
@@ -171,14 +172,63 @@ def test_open_day_range_keeps_far_years_in_order(spark, work):
 def test_incremental_compaction_equals_full(spark, work):
     early = _fragments(spark, f"{work}/in1", ROWS[:4], n=2)
     late = _fragments(spark, f"{work}/in2", ROWS[4:], n=2)
-    out = f"{work}/out"
-    C.compact_daily(spark, early, out)
-    C.compact_new_fragments(spark, early + late, late, out)
-    C.compact_new_fragments(spark, early + late, [], out)
+    out, index = f"{work}/out", f"{work}/index"
+    for fragments in (early, late, late, []):
+        C.compact_new_fragments(spark, fragments, index, out)
     got = Counter(tuple(r) for r in C.read_daily(spark, out).select("id", "timestamp").collect())
     assert got == Counter((r[0], r[3]) for r in ROWS)
 
 
+def test_fragments_of_untouched_days_are_not_read(spark, work):
+    untouched = _fragments(spark, f"{work}/in1", ROWS[:1], n=1)
+    touched = _fragments(spark, f"{work}/in2", ROWS[3:4], n=1)
+    late = _fragments(spark, f"{work}/in 3", ROWS[3:4], n=1)
+    out, index = f"{work}/out", f"{work}/index"
+    C.compact_new_fragments(spark, untouched + touched, index, out)
+    for path in untouched:
+        with open(path, "wb") as file:
+            file.write(b"not an Avro file")
+    C.compact_new_fragments(spark, late, index, out)
+    C.compact_day_range(spark, index, out, "20190101", "20190101")
+    assert Counter(r.id for r in C.read_daily(spark, out).collect()) == {1: 1, 3: 2}
+
+
+def test_range_without_records_gives_an_empty_store(spark, work):
+    index = f"{work}/index"
+    C.index_fragments(spark, _fragments(spark, f"{work}/in"), index)
+    C.compact_day_range(spark, index, f"{work}/out", "20300101", "20300131")
+    assert C.read_daily(spark, f"{work}/out").count() == 0
+
+
+def test_savings_count_each_fragment_for_every_day_it_feeds(spark, work):
+    rows = [ROWS[0], ROWS[3]]
+    fragments = _fragments(spark, f"{work}/in1", rows, n=1) + _fragments(spark, f"{work}/in2", ROWS[3:4], n=1)
+    C.compact_daily(spark, fragments, f"{work}/out")
+    savings = C.compaction_savings(C.fragment_days(spark, fragments), C.read_daily(spark, f"{work}/out"))
+    got = {r.day: (r.n_files_read, r.n_files_written, r.bytes_read) for r in savings.collect()}
+    sizes = [os.path.getsize(f) for f in fragments]
+    assert got == {"20181231": (1, 1, sizes[0]), "20190101": (2, 1, sum(sizes))}
+
+
+def test_each_type_goes_by_its_callers_key_format_and_schema(spark, work):
+    users = spark.createDataFrame(ROWS, SCHEMA)
+    names = json.dumps({"type": "record", "name": "Name", "fields": [{"name": "name", "type": "string"}]})
+    R.write_by_caller_keys(
+        [
+            R.RoutedType("user", users, F.col("id") % 2, users.columns, USER_RECORD_JSON),
+            R.RoutedType("name", users, F.col("destination"), [F.upper("name").alias("name")], names),
+        ],
+        f"{work}/out",
+    )
+    assert os.listdir(work) == ["out"]
+    got = {(r.record_type, r.route_key): (r.n_rows, r.n_fields)
+           for r in R.caller_key_manifest(spark, f"{work}/out", {"user": USER_RECORD_JSON, "name": names}).collect()}
+    assert got == {
+        ("user", "0"): (4, 5), ("user", "1"): (4, 5), ("name", "a"): (3, 1), ("name", "007"): (1, 1),
+        ("name", "7"): (1, 1), ("name", "a/b"): (1, 1), ("name", "../x"): (1, 1), ("name", "unknown"): (1, 1),
+    }
+
+
 def test_routes_keep_awkward_keys_inside_root(spark, work):
     df = spark.createDataFrame(ROWS + [(8, "user 8", "8@gmail.com", 0, None)], SCHEMA)
     out = f"{work}/routed"

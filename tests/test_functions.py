@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from landkeep import functions as LF
+from landkeep.functions import columns as LF
 from landkeep.operators.records import counter_to_records, messages_to_records
 
 
@@ -139,7 +139,7 @@ def test_event_time_and_rewindow(spark):
 
 @pytest.mark.parametrize("zone", ["Pacific/Apia", "America/New_York", "UTC"])
 def test_day_and_window_keys_ignore_the_session_zone(spark, zone):
-    from landkeep.functions import compact_iso_instant, day_key_or_unknown, utc_day_key
+    from landkeep.functions.columns import compact_iso_instant, day_key_or_unknown, utc_day_key
 
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", zone)

@@ -30,6 +30,7 @@ CASES = {
     "dedup_messages": (reports.dedup_messages_job, reports.DEDUP_MESSAGES_SQL),
     "late_deliveries_per_window": (reports.late_deliveries_per_window_job, reports.LATE_DELIVERIES_PER_WINDOW_SQL),
     "typed_duplicate_records": (reports.typed_duplicate_records_job, reports.TYPED_DUPLICATE_RECORDS_SQL),
+    "missing_tick_ranges": (reports.missing_tick_ranges_job, reports.MISSING_TICK_RANGES_SQL),
     "word_count_documents": (wordcount.word_count_documents_job, wordcount.WORD_COUNT_DOCUMENTS_SQL),
     "top_words": (wordcount.top_words_job, wordcount.TOP_WORDS_SQL),
     "frequent_words_approx": (wordcount.frequent_words_job, wordcount.FREQUENT_WORDS_SQL),
@@ -80,7 +81,7 @@ def test_job_matches_its_sql(spark, tables_dir, name):
 
 def test_approx_distinct_within_five_percent(spark, tables_dir):
     approx = {r.day: r.distinct_ids for r in reports.approx_distinct_ids_per_day_job(spark, tables_dir).collect()}
-    from landkeep.functions import day_key_or_unknown
+    from landkeep.functions.columns import day_key_or_unknown
     from landkeep.sources.landing import committed_records, read_table
 
     recs = committed_records(read_table(spark, tables_dir, "landed_records"), read_table(spark, tables_dir, "fragment_files"))
@@ -123,3 +124,12 @@ def test_landing_lag_quantiles_are_ordered(spark, tables_dir):
     assert rows and all(r.p50_ms <= r.p90_ms <= r.p99_ms <= r.max_lag_ms for r in rows)
     listing = spark.read.parquet(f"{tables_dir}/fragment_files.parquet")
     assert sum(r.n_files for r in rows) == listing.filter(F.col("window_start").isNotNull()).count()
+
+
+def test_missing_ranges_join_across_blocks(spark):
+    ticks = spark.range(-7, 20).selectExpr("id AS value", "timestamp_millis(id) AS tick_time").where("value != 15")
+    landed = spark.createDataFrame([("user -5",), ("user 9",), ("user 9",), ("user 010",)], "name string")
+    got = reports.missing_tick_ranges(ticks, landed, block=4).collect()
+    assert sorted(tuple(r) for r in got) == [
+        (-7, -6, 2, -7, -6), (-4, 8, 13, -4, 8), (10, 14, 5, 10, 14), (16, 19, 4, 16, 19)
+    ]

@@ -49,25 +49,31 @@ NEEDS_REGION = json.dumps(
         ('{"type": "record", "name": "X", "fields": [{"name": "id", "type": "int"},', "malformed"),
         ('{"type": "record", "name": "X", "fields": [{"name": "a", "type": "Unknown"}]}', "malformed"),
         ('{"type": "enum", "name": "E"}', "malformed"), ("", "malformed"), (None, "malformed"),
+        ('{"type": "enum", "name": "E", "symbols": ["A", "A"]}', "malformed"),
+        ('{"type": "record", "name": "1X", "fields": []}', "malformed"),
+        ('{"type": "record", "name": "X", "fields": [{"name": "a b", "type": "int"}]}', "malformed"),
+        ('{"type": "record", "name": "X", "fields": [{"name": "a", "type": ["int", "int"]}]}', "malformed"),
+        ('{"type": "record", "name": "X", "fields": [{"name": "a", "type": "int", "default": "b"}]}', "malformed"),
+        ('{"type": "record", "name": "X", "fields": [{"name": "a", "type": "X"}, {"name": "b", "type": "Y"}]}', "malformed"),
     ],
 )
-def test_schema_status(text, status):
+def test_schema_status(spark, text, status):
     assert schema_status(text) == status
 
 
-def test_validate_rejects_before_reading():
+def test_validate_rejects_before_reading(spark):
     with pytest.raises(SchemaError):
         validate_reader_schema(RECURSIVE)
 
 
-def test_compatibility_rules():
+def test_compatibility_rules(spark):
     assert compatibility(USER_RECORD_JSON, OLDER)[0]  # default fills destination
     assert compatibility(EVOLVED, USER_RECORD_JSON)[0]  # int widens, alias renames
     assert not compatibility(NEEDS_REGION, USER_RECORD_JSON)[0]  # required field, no default
     assert not compatibility(OLDER, EVOLVED)[0]  # long cannot narrow to int
 
 
-def test_schema_validation_runs_on_executors(spark):
+def test_schema_catalogue_is_validated(spark):
     df = spark.createDataFrame([(1, USER_RECORD_JSON), (7, RECURSIVE), (8, "{")], "schema_id int, schema_json string")
     got = {r.schema_id: r.status for r in reader_schema_validation(df).collect()}
     assert got == {1: "ok", 7: "recursive", 8: "malformed"}

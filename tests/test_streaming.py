@@ -86,6 +86,52 @@ def test_every_delivery_lands_or_is_set_aside(spark, work):
     assert rejected.count() and rejected.where("reason is null").count() == 0
 
 
+def test_intake_keeps_running_and_accounts_for_every_delivery(spark, work):
+    trigger = {"processingTime": "100 milliseconds"}
+    waves = [WAVE1, WAVE2, WAVE1]
+    for restart in (False, True):
+        messages = S.message_stream(spark, f"{work}/in") if restart else None
+        for rows in waves if not restart else [WAVE2]:
+            _messages(spark, rows).coalesce(1).write.mode("append").parquet(f"{work}/in")
+            if messages is None:
+                messages = S.message_stream(spark, f"{work}/in")
+            if not spark.streams.active:
+                landing = J.land_messages(messages, f"{work}/landed", f"{work}/c1", trigger)
+                setting_aside = J.set_aside_by_hour(messages, f"{work}/aside", f"{work}/c2", trigger)
+            for query in (landing, setting_aside):
+                query.processAllAvailable()
+                assert query.isActive
+        landing.stop()
+        setting_aside.stop()
+    aside = spark.read.parquet(f"{work}/aside")
+    got = J.intake_per_hour(read_routed(spark, f"{work}/landed", "avro", USER_RECORD_JSON), aside).collect()
+    assert [(r.hour_start_ms, r.n_landed, r.n_set_aside) for r in got] == [(int(T0.timestamp() * 1000), 12, 6)]
+    assert {r.reason for r in aside.collect()} == {"null", "not_integer", "out_of_range"}
+
+
+def test_strict_intake_fails_on_a_bad_payload(spark, work):
+    _messages(spark, WAVE1).coalesce(1).write.parquet(f"{work}/in")
+    query = J.land_messages(S.message_stream(spark, f"{work}/in"), f"{work}/out", f"{work}/ckpt", strict=True)
+    with pytest.raises(Exception, match="invalid payload"):
+        J.run_until_drained(query)
+
+
+def test_replay_lands_listed_records_once(spark, work):
+    # Payloads made up for the test.
+    payloads = ["7,acct 7,7_contact,src-b", "+7,,,", "7,a,b", "7,a,b,c,d", " 7,a,b,c", "x", None]
+    rows = [_delivery(str(i), p, 0, 0) for i, p in enumerate(payloads)]
+    aside = _run(spark, work, J.set_aside_messages, [rows])
+    for _ in range(2):
+        waiting = S.message_stream(spark, aside)
+        J.run_until_drained(J.replay_set_aside(waiting, f"{work}/landed", f"{work}/c1"))
+        J.run_until_drained(J.keep_set_aside(waiting, f"{work}/rest", f"{work}/c2"))
+    landed = read_routed(spark, f"{work}/landed", "avro", J.REPLAYED_RECORD_JSON).drop("timestamp")
+    assert sorted(tuple(r) for r in landed.collect()) == [
+        ("0", 7, "acct 7", "7_contact", "src-b"), ("1", 7, "", "", "")
+    ]
+    assert {r.message_id for r in spark.read.parquet(f"{work}/rest").collect()} == {"2", "3", "4", "5", "6"}
+
+
 def test_a_timeout_is_an_error():
     class Running:
         name = "slow"
