@@ -16,7 +16,9 @@ would not scale.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,6 +42,7 @@ from landkeep.operators.windows import (
 )
 from landkeep.operators.words import count_words
 from landkeep.schemas import USER_RECORD_FIELDS, USER_RECORD_JSON, with_first_field
+from landkeep.sinks.files import read_routed
 from landkeep.sources.avro import avro_format
 
 DEST_KEY = "dest"
@@ -308,16 +311,37 @@ def windowed_counts_watermarked(
     return _file_sink(counts, output, checkpoint, [], "parquet", None, "windowed_counts", trigger=trigger)
 
 
-def _partials_sink(df: DataFrame, output: str, checkpoint: str, build, name: str, trigger: Trigger) -> StreamingQuery:
-    """Write per-batch partial aggregates to ``output/batch_id=<n>``.
+# Batches after which their partial results are folded into one total.
+FOLD_EVERY = 100
+
 
-    A replayed batch overwrites the folder its own earlier attempt wrote,
-    and only that folder, so every batch counts once; readers merge the
-    partials.  No state store is needed, however many keys the stream holds.
+def _running_total_sink(
+    df: DataFrame,
+    output: str,
+    checkpoint: str,
+    build: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame],
+    name: str,
+    trigger: Trigger,
+    fold_every: int,
+) -> StreamingQuery:
+    """Write each batch's partial aggregate, and fold them into one total every ``fold_every`` batches.
+
+    Partial results take turns in ``fold_every`` folders and totals in two,
+    so the output stays small however long the stream runs.  A replayed batch
+    writes the same folders again and counts once.  No state store is needed,
+    however many keys the stream holds.
     """
+    root = output.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        build(batch).write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
+        stamp = F.lit(batch_id).cast("long").alias("upto")
+        build(batch).select("*", stamp).write.mode("overwrite").parquet(f"{root}/part={batch_id % fold_every}")
+        if (batch_id + 1) % fold_every == 0:
+            target = f"total-{batch_id // fold_every % 2}"
+            # The total before the last one gives way; it is not read again.
+            parts = _partials(batch.sparkSession, root).where(F.col("part") != target)
+            merge(_unfolded(parts)).select("*", stamp).write.mode("overwrite").parquet(f"{root}/part={target}")
 
     return (
         df.writeStream.foreachBatch(write_batch)
@@ -328,7 +352,25 @@ def _partials_sink(df: DataFrame, output: str, checkpoint: str, build, name: str
     )
 
 
-def tick_rate(counter: DataFrame, output: str, checkpoint: str, trigger: Trigger = DRAIN) -> StreamingQuery:
+def _partials(spark: SparkSession, root: str) -> DataFrame:
+    return read_routed(spark, root, "parquet")
+
+
+def _unfolded(parts: DataFrame) -> DataFrame:
+    """The newest total and the partial results of the batches after it."""
+    is_total = F.col("part").startswith("total")
+    newest = parts.where(is_total).agg(F.coalesce(F.max("upto"), F.lit(-1))).first()[0]
+    return parts.where((is_total & (F.col("upto") == newest)) | (~is_total & (F.col("upto") > newest))).drop("part", "upto")
+
+
+def read_running_total(spark: SparkSession, output: str) -> DataFrame:
+    """Partial results that make up the running result of ``tick_rate`` or ``word_count_stream``."""
+    return _unfolded(_partials(spark, output))
+
+
+def tick_rate(
+    counter: DataFrame, output: str, checkpoint: str, trigger: Trigger = DRAIN, fold_every: int = FOLD_EVERY
+) -> StreamingQuery:
     """Ticks per 1 s window of generation time, none dropped as late."""
 
     def build(batch: DataFrame) -> DataFrame:
@@ -342,7 +384,9 @@ def tick_rate(counter: DataFrame, output: str, checkpoint: str, trigger: Trigger
             )
         )
 
-    return _partials_sink(counter, output, checkpoint, build, "tick_rate", trigger)
+    return _running_total_sink(
+        counter, output, checkpoint, build, merge_tick_rate, "tick_rate", trigger, fold_every
+    )
 
 
 def merge_tick_rate(partials: DataFrame) -> DataFrame:
@@ -354,9 +398,13 @@ def merge_tick_rate(partials: DataFrame) -> DataFrame:
     )
 
 
-def word_count_stream(lines: DataFrame, output: str, checkpoint: str, trigger: Trigger = DRAIN) -> StreamingQuery:
+def word_count_stream(
+    lines: DataFrame, output: str, checkpoint: str, trigger: Trigger = DRAIN, fold_every: int = FOLD_EVERY
+) -> StreamingQuery:
     """Running word count over text files as they arrive (partials per batch)."""
-    return _partials_sink(lines, output, checkpoint, lambda b: count_words(b, "value"), "word_count", trigger)
+    return _running_total_sink(
+        lines, output, checkpoint, lambda b: count_words(b, "value"), merge_word_counts, "word_count", trigger, fold_every
+    )
 
 
 def merge_word_counts(partials: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import time
 from collections import Counter
 from datetime import datetime, timedelta, timezone
@@ -161,16 +162,28 @@ def test_tick_rate_partials_merge_to_batch(spark, work):
     for block in (ticks[10:], ticks[:10]):
         spark.createDataFrame(block, S.COUNTER_SCHEMA).coalesce(1).write.mode("append").parquet(inbox)
         J.run_until_drained(J.tick_rate(S.counter_stream(spark, inbox), out, ckpt))
-    rows = J.merge_tick_rate(spark.read.parquet(out)).orderBy("window_start_ms").collect()
+    rows = J.merge_tick_rate(J.read_running_total(spark, out)).orderBy("window_start_ms").collect()
     assert [(r.n_ticks, r.min_value, r.max_value) for r in rows] == [(4, 4 * i, 4 * i + 3) for i in range(5)]
 
 
+def test_running_total_is_folded_and_stays_small(spark, work):
+    for value in range(9):
+        ticks = spark.createDataFrame([(value, T0), (value, T0 + timedelta(seconds=value))], S.COUNTER_SCHEMA)
+        ticks.coalesce(1).write.mode("append").parquet(f"{work}/in")
+        counter = S.counter_stream(spark, f"{work}/in")
+        J.run_until_drained(J.tick_rate(counter, f"{work}/out", f"{work}/ckpt", fold_every=2))
+        total = J.merge_tick_rate(J.read_running_total(spark, f"{work}/out")).orderBy("window_start_ms").collect()
+        assert [r.n_ticks for r in total] == [value + 2] + [1] * value
+        assert (total[0].min_value, total[0].max_value) == (0, value)
+    assert len([name for name in os.listdir(f"{work}/out") if name.startswith("part=")]) == 4
+
+
 def test_word_count_stream_equals_batch(spark, work):
     inbox, out, ckpt = f"{work}/in", f"{work}/out", f"{work}/ckpt"
     for lines in (["a b c d e"], ["a b a b", "It's it's"]):
         spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.mode("append").text(inbox)
         J.run_until_drained(J.word_count_stream(S.text_stream(spark, inbox), out, ckpt))
-    got = {r.word: r.n for r in J.merge_word_counts(spark.read.parquet(out)).collect()}
+    got = {r.word: r.n for r in J.merge_word_counts(J.read_running_total(spark, out)).collect()}
     assert got == {"a": 3, "b": 3, "c": 1, "d": 1, "e": 1, "It's": 1, "it's": 1}
 
 
