@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from landkeep.plans import compaction as C
@@ -263,11 +264,14 @@ def test_observed_count_matches_written(spark, work):
     assert n == len(ROWS) == read_routed(spark, f"{work}/obs", "avro", USER_RECORD_JSON).count()
 
 
-def test_compaction_plan_has_one_exchange_and_no_python(spark, work):
-    frags = _fragments(spark, f"{work}/in")
-    keyed = C.with_day(read_avro(spark, frags, USER_RECORD_JSON), "timestamp").repartition("day")
-    plan = keyed._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1 and "Python" not in plan
+def test_compaction_plan_has_one_exchange_and_no_python(spark, work, monkeypatch):
+    written = []
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer, path: written.append(writer._df))
+    frags = [f"{work}/in/a.avro"]
+    monkeypatch.setattr(C, "read_avro", lambda *_: spark.createDataFrame(ROWS, SCHEMA))
+    C.compact_daily(spark, frags, f"{work}/out")
+    plan = written[0]._jdf.queryExecution().executedPlan().toString()
+    assert len(written) == 1 and plan.count("Exchange") == 1 and "Python" not in plan
 
 
 TYPED = json.dumps(
