@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from landkeep.plans.latest import read_latest, update_latest
+import os
+
+import duckdb
+import pytest
+
+from landkeep.plans.latest import LATEST_USER_RECORDS_SQL, read_latest, update_latest
+from landkeep.sources.landing import committed, read_table
 
 SCHEMA = "id int, name string, email string, destination string, timestamp long, landed_at int, fragment string, pos long"
 # Records made up for the test: null times, ties and a record that is older than what is there.
@@ -24,3 +30,15 @@ def test_updates_equal_one_run_and_repeats_change_nothing(spark, work):
     update_latest(spark, f"{work}/once", first.unionByName(second))
     for table in ("steps", "once"):
         assert {tuple(r) for r in read_latest(spark, f"{work}/{table}").collect()} == WANT
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "sf0.01"])
+def test_latest_records_match_sql(spark, data_root, work, tables):
+    folder = os.path.join(data_root, tables)
+    listing = committed(read_table(spark, folder, "fragment_files")).select("fragment", "landed_at")
+    update_latest(spark, f"{work}/table", read_table(spark, folder, "landed_records").join(listing, "fragment"))
+    con = duckdb.connect()
+    for name in ("landed_records", "fragment_files"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    want = con.sql(LATEST_USER_RECORDS_SQL).fetchall()
+    assert want and {tuple(r) for r in read_latest(spark, f"{work}/table").collect()} == set(want)
