@@ -2,8 +2,10 @@
 
 Every block of text passes points for its length and commas to the elements
 around it, the fewer the further up.  The element with the most points, less
-its share of link text, holds the article; siblings that score well belong to
-it.  Parts that by tag, role or class are not the article are left out first.
+its share of link text, lies in the article.  The article is all of the
+outermost article or main element around it, or of the page if there is none,
+but for parts that are mostly links.  Parts that by tag, role or class are not
+the article are left out first.
 """
 
 from __future__ import annotations
@@ -41,9 +43,13 @@ UNWANTED_NAMES = frozenset(
 #: Class names with these words describe a layout, not the element's own content.
 LAYOUT_WORDS = frozenset("has no with without".split())
 ARTICLE_TAGS = frozenset("article main body html".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
+#: Further articles beside the best count from this share of its points, and up to this share of link text.
 SIBLING_SHARE = 0.2
 MAX_LINK_SHARE = 0.25
+#: Parts of the article with a greater share of link text are lists of links.
+MOSTLY_LINKS = 0.5
 
 
 def _unwanted(tag: str, attributes: str, in_article: bool) -> bool:
@@ -59,7 +65,8 @@ def _unwanted(tag: str, attributes: str, in_article: bool) -> bool:
             return True
         for label in value.split() if name in ("class", "id") else ():
             words = [w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", label)]
-            if words and not LAYOUT_WORDS & set(words) and {words[0].rstrip("s"), words[-1].rstrip("s")} & UNWANTED_NAMES:
+            ends = {words[0].rstrip("s"), words[-1].rstrip("s")} - ({"header"} if in_article else set()) if words else set()
+            if ends & UNWANTED_NAMES and not LAYOUT_WORDS & set(words):
                 return True
     return False
 
@@ -122,7 +129,7 @@ class _Page:
         self.path.append(len(self.tag))
         self.parent.append(above)
         self.tag.append(tag)
-        self.dropped.append(self.dropped[above] or _unwanted(tag, attributes, bool(self.open.get("article"))))
+        self.dropped.append(self.dropped[above] or _unwanted(tag, attributes, bool(self.open.get("article") or self.open.get("main"))))
         self.open[tag] = self.open.get(tag, 0) + 1
 
 
@@ -146,15 +153,33 @@ def main_text(source: str | None) -> str:
             links[above] += links[i]
     scores = [s * (1 - links[i] / chars[i]) if chars[i] else 0.0 for i, s in enumerate(scores)]
     best = max(range(count), key=lambda i: (scores[i], -i))
+    above = [best]
+    while above[-1]:
+        above.append(page.parent[above[-1]])
+    article = max((k for k, i in enumerate(above) if page.tag[i] in ("article", "main")), default=len(above) - 1)
+    top, around = above[article], set(above[1 : article + 1])
+    titled = set()
+    for i in range(count - 1, 0, -1):
+        if page.tag[i] == "h1" or i in titled:
+            titled.add(page.parent[i])
     kept = {best}
     for i in range(1, count):
-        if i != best and page.parent[i] == page.parent[best] and chars[i]:
+        if i in around or not chars[i]:
+            continue
+        if page.parent[i] in around:
+            if links[i] <= MOSTLY_LINKS * chars[i] or page.tag[i] in HEADING_TAGS or i in titled:
+                kept.add(i)
+        elif i != top and page.parent[i] == page.parent[top]:
             if scores[i] >= SIBLING_SHARE * scores[best] and links[i] <= MAX_LINK_SHARE * chars[i]:
                 kept.add(i)
     inside = [False] * count
     for i in range(count):
         inside[i] = i in kept or i > 0 and inside[page.parent[i]]
-    return "\n".join(text for element, text, _ in page.blocks if inside[element])
+
+    def belongs(element: int, text: str, link_chars: int) -> bool:
+        return inside[element] or element in around and link_chars <= MOSTLY_LINKS * len(text)
+
+    return "\n".join(block[1] for block in page.blocks if belongs(*block))
 
 
 def main_text_column(source: Column) -> Column:

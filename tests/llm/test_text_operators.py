@@ -176,3 +176,13 @@ def test_main_text_of_pages(spark):
     found = {row["page_id"]: row for row in extract_pages(pages).collect()}
     assert len(found) == len(odd) and [found[i]["text"] for i in (0, 1, 4, 5, 6)] == ["", "", "plain < text", "end", "deep"]
     assert all(row["n_chars"] == len(row["text"]) for row in found.values())
+
+
+def test_main_text_keeps_all_parts_of_a_nested_article():
+    long = "<p>" + "Rain fell, and fell, on the town, the hill, the river, " * 9 + "</p>"
+    links = "<div><a href=/1>Another story</a> <a href=/2>One more</a></div>"
+    parts = f"<div class=entry-header><h1><a href=/>Title</a></h1></div><div>Lead.</div><section>{long * 10}</section>{links}<section><p>Short end.</p></section>"
+    for page in (f"<article>{parts}</article><div>Shop</div>", f"<main><header>Top</header><div>{parts}</div></main>", f"<div>{parts}</div>".replace("entry-header", "top")):
+        lines = main_text(f"<body><nav>Home</nav>{page}<footer>us</footer></body>").split("\n")
+        assert [line for line in lines if not line.startswith("Rain") and line != "Top"] == ["Title", "Lead.", "Short end."]
+        assert len(lines) == 13 + ("<main>" in page)
