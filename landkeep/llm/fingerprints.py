@@ -1,9 +1,10 @@
 """Document fingerprints from closed syncmers, in built-in Spark functions.
 
-A text is read as a sequence of words.  Of every run of four words, those are
-chosen whose smallest inner word pair (by hash) is the first or the last.  The
-choice depends on the run alone, so an edit moves no anchor outside itself and
-two texts can be matched by position wherever they agree.
+A text is read as a sequence of UTF-8 bytes, so any script works, with or
+without spaces.  Of every run of twelve bytes, those are chosen whose first or
+last byte has the lowest rank in it.  The choice depends on the run alone, so
+an edit moves no anchor outside itself, and two texts are matched anchor by
+anchor, in order, wherever they agree.
 """
 
 from __future__ import annotations
@@ -11,57 +12,89 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landkeep.llm.columns import let, words_of
+from landkeep.llm.columns import let
 
-RUN_WORDS = 4
-#: Anchors kept in a fingerprint: those of smallest hash, as unbiased a sample for two texts as for one.
+RUN_BYTES = 12
+#: Bytes are dealt into so many ranks, neighbouring letters into different ones.
+RANKS = 8
+#: Anchors named in a printed fingerprint: those of smallest hash, as unbiased a sample for two texts as for one.
 SKETCH_SIZE = 64
 #: Ranges of ids in which neighbouring documents are sought, per shuffle partition.
 RANGES_PER_PARTITION = 4
 
 
+def _run_patterns() -> tuple[str, str]:
+    """Patterns whose first group is a run with its lowest rank at the start, and one with it at the end."""
+    ranked = [f"\\x{byte:02x}" for byte in sorted(range(256), key=lambda byte: byte * 151 % 256)]
+    starts, ends = [], []
+    for low in range(0, 256, 256 // RANKS):
+        own = f"[{''.join(ranked[low : low + 256 // RANKS])}]"
+        no_lower = f"[^{''.join(ranked[:low])}]" if low else "."
+        starts.append(f"{own}{no_lower}{{{RUN_BYTES - 1}}}")
+        ends.append(f"{own}(?<={no_lower}{{{RUN_BYTES}}})")
+    return f"(?s)(?=({'|'.join(starts)}))", f"(?s)(?:{'|'.join(ends)})(?<=(.{{{RUN_BYTES}}}))"
+
+
 def syncmer_anchors(text: Column) -> Column:
-    """array<struct<at, hash>>: word position and hash of each chosen run of four words.
+    """array<bigint>: hashes of the chosen runs, those that start with their lowest rank first, each kind in text order.
 
-    A text of fewer words is one anchor, its whole sequence; a text without
-    words (or null) has none.
+    A text too short for any is one anchor, all of it; an empty text (or null)
+    has none.
     """
 
-    def chosen(pairs: Column) -> Column:
-        def anchor(first: Column, i: Column) -> Column:
-            last = F.get(pairs, i + 2)
-            at_edge = F.least(first, last) <= F.get(pairs, i + 1)
-            return F.when(at_edge, F.struct(i.alias("at"), F.xxhash64(first, last).alias("hash")))
+    def anchors(chars: Column) -> Column:
+        runs = F.concat(*(F.regexp_extract_all(chars, F.lit(pattern), F.lit(1)) for pattern in _run_patterns()))
+        whole = F.filter(F.array(chars), lambda c: c != "")
+        return F.transform(let(runs, lambda found: F.when(F.size(found) > 0, found).otherwise(whole)), lambda run: F.xxhash64(run))
+
+    # Each byte becomes one character for the patterns.
+    return let(F.decode(F.coalesce(text, F.lit("")).cast("binary"), "ISO-8859-1"), anchors)
 
-        runs = F.slice(pairs, 1, F.greatest(F.size(pairs) - (RUN_WORDS - 2), F.lit(0)))
-        return F.array_compact(F.transform(runs, anchor))
 
-    def by_length(words: Column) -> Column:
-        pairs = F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1)))
-        whole = F.array(F.struct(F.lit(0).alias("at"), F.xxhash64(F.array_join(words, " ")).alias("hash")))
-        pairs = F.slice(pairs, 1, F.greatest(F.size(words) - 1, F.lit(0)))
-        return F.when(F.size(words) >= RUN_WORDS, let(pairs, chosen)).when(F.size(words) > 0, whole).otherwise(F.slice(whole, 1, 0))
+def _numbered(anchors: Column) -> Column:
+    """The anchors in any order, the second and later of equal ones told apart by their number."""
 
-    return let(words_of(text), by_length)
+    def number(ordered: Column, h: Column, i: Column) -> Column:
+        # Equal anchors are neighbours: go back by ever smaller powers of two as long as they are equal.
+        steps = F.transform(F.sequence(F.floor(F.log2(F.size(ordered))).cast("int"), F.lit(0), F.lit(-1)), lambda p: F.call_function("shiftleft", F.lit(1), p))
+        return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(ordered, i - n - step) == h, n + step).otherwise(n))
 
+    def tell_apart(ordered: Column) -> Column:
+        return F.transform(ordered, lambda h, i: F.when(F.get(ordered, i - 1) == h, F.xxhash64(h, number(ordered, h, i))).otherwise(h))
 
-def sketch(anchors: Column) -> Column:
-    """The anchors' smallest distinct hashes, in order."""
-    return F.slice(F.sort_array(F.array_distinct(F.transform(anchors, lambda a: a["hash"]))), 1, SKETCH_SIZE)
+    return let(F.sort_array(anchors), tell_apart)
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """Estimated share of anchors that two sketched texts have in common, 0 to 1; two empty sketches are alike."""
+    """Share of all anchors of two texts that both have, in the same order, 0 to 1; two empty texts are alike.
+
+    Anchors that recur count as often as they occur.  The share is lowered by
+    the part of the different common anchors that are out of order: those
+    whose predecessor among the common ones is not the same in both texts.
+    What lies between does not matter, so a passage that is changed, added or
+    left out costs only its own anchors.
+    """
 
-    def shared(smallest: Column) -> Column:
-        both = F.size(F.array_intersect(F.array_intersect(left, right), smallest))
-        return F.when(F.size(smallest) == 0, F.lit(1.0)).otherwise(both / F.size(smallest))
+    def links(common: Column) -> Column:
+        return F.transform(common, lambda h, i: F.xxhash64(h, F.get(common, i - 1)))
 
-    return let(F.slice(F.sort_array(F.array_union(left, right)), 1, SKETCH_SIZE), shared)
+    def in_order(common: Column) -> Column:
+        ours, theirs = common[0], common[1]
+        kept = F.size(F.array_intersect(links(ours), links(theirs))) / F.size(ours)
+        return F.when(ours == theirs, F.lit(1.0)).otherwise(kept)
 
+    def shared(both: Column) -> Column:
+        return F.size(F.array_intersect(both[0], both[1])) / F.size(F.array_union(both[0], both[1]))
 
-def sketch_text(hashes: Column) -> Column:
-    return F.array_join(F.transform(hashes, lambda h: F.lpad(F.hex(h), 16, "0")), "")
+    common = F.array(F.array_intersect(left, right), F.array_intersect(right, left))
+    found = let(common, in_order) * let(F.array(_numbered(left), _numbered(right)), shared)
+    return F.when(left == right, F.lit(1.0)).when(F.arrays_overlap(left, right), found).otherwise(F.lit(0.0))
+
+
+def printed(anchors: Column) -> Column:
+    """Fingerprint of bounded length in hexadecimal: a hash of all anchors in order, then the smallest different ones."""
+    smallest = F.slice(F.sort_array(F.array_distinct(anchors)), 1, SKETCH_SIZE)
+    return F.array_join(F.transform(F.concat(F.array(F.xxhash64(anchors)), smallest), lambda h: F.lpad(F.hex(h), 16, "0")), "")
 
 
 def with_next(docs: DataFrame, id_col: str, carried: list[str]) -> DataFrame:
@@ -99,25 +132,26 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     count as empty.  Equal texts have equal fingerprints.
     """
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    sketched = texts.withColumn("sketch", sketch(syncmer_anchors(F.col("text"))))
     cut = F.floor(F.length("text") / 3).cast("int")
     head = F.substring("text", F.lit(1), F.length("text") - cut)
-    edited = with_next(sketched, "doc_id", ["text", "sketch"]).select(
+    edited = F.concat(head, F.substring(F.coalesce("next.text", F.lit("")), F.lit(1), cut))
+    # Anchors take more room than their text, so they are found after the exchange, the next document's once more.
+    versions = F.transform(F.array(F.col("text"), F.col("edited"), F.col("next.text")), syncmer_anchors)
+
+    def compared(anchors: Column) -> Column:
+        own, changed, following = anchors[0], anchors[1], anchors[2]
+        return F.struct(
+            printed(own).alias("fingerprint"),
+            printed(changed).alias("edited_fingerprint"),
+            likeness(own, changed).alias("near_edited"),
+            likeness(own, following).alias("near_next"),
+        )
+
+    return with_next(texts, "doc_id", ["text"]).withColumn("edited", edited).select(
         "doc_id",
         F.length("text").cast("bigint").alias("n_chars"),
-        "sketch",
-        F.col("next.sketch").alias("next_sketch"),
-        F.concat(head, F.substring(F.coalesce("next.text", F.lit("")), F.lit(1), cut)).alias("edited"),
-    )
-    own, changed, following = F.col("sketch"), F.col("edited_sketch"), F.col("next_sketch")
-    return edited.withColumn("edited_sketch", sketch(syncmer_anchors(F.col("edited")))).select(
-        "doc_id",
-        "n_chars",
         F.sha2("edited", 256).alias("edited_sha256"),
-        sketch_text(own).alias("fingerprint"),
-        sketch_text(changed).alias("edited_fingerprint"),
-        likeness(own, changed).alias("near_edited"),
-        F.coalesce(likeness(own, following), F.lit(0.0)).alias("near_next"),
+        F.inline(F.array(let(versions, compared))),
     )
 
 

@@ -1,12 +1,13 @@
 """Fingerprints, quality rules and URL filter against plain Python, on small odd tables."""
 
 import hashlib
+import random
 import re
 from collections import Counter
 
 import pytest
 
-from landkeep.llm.fingerprints import edited_fingerprints
+from landkeep.llm.fingerprints import edited_fingerprints, likeness, syncmer_anchors
 from landkeep.llm.quality_rules import keep_good_quality, with_quality
 from landkeep.llm.url_filter import RULES, filter_urls, rule_table
 
@@ -43,6 +44,28 @@ def test_fingerprints_of_an_empty_table_and_of_missing_ids(docs, spark):
     assert edited_fingerprints(rows).count() == 3
 
 
+def test_likeness_of_long_texts_and_of_texts_without_spaces(spark):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefghijklmnoprstuvwy", k=rng.randint(2, 9))) for _ in range(6000)]
+    long, chinese = " ".join(words), "".join(chr(rng.randint(0x4E00, 0x9FA5)) for _ in range(600))
+    passage = " ".join(words[:3000] + words[:50] + words[3050:])
+    pairs = {
+        "passage": (long, passage),
+        "moved": (long, " ".join(words[3000:] + words[:3000])),
+        "shuffled": (long, " ".join(rng.sample([" ".join(words[i : i + 3]) for i in range(0, 6000, 3)], 2000))),
+        "chinese": (chinese, chinese[:400] + chinese[:0:-3]),
+        "repeated": (PROSE * 30, PROSE * 20 + long[: len(PROSE) * 10]),
+        "short": ("one", "two"),
+        "empty": ("", None),
+    }
+    table = spark.createDataFrame([(k, *v) for k, v in pairs.items()], "name string, a string, b string")
+    near = likeness(syncmer_anchors(table.a), syncmer_anchors(table.b)).alias("near")
+    found = {row["name"]: row["near"] for row in table.select("name", near).collect()}
+    assert 0.97 < found["passage"] < 1 and found["moved"] > 0.97 and found["shuffled"] < 0.5
+    assert 0.4 < found["chinese"] < 0.6 and 0.4 < found["repeated"] < 0.6
+    assert found["short"] == 0 and found["empty"] == 1
+
+
 def repeated_words(words):
     windows = Counter(tuple(words[i : i + 8]) for i in range(len(words) - 7))
     return len({i + k for i in range(len(words) - 7) if windows[tuple(words[i : i + 8])] > 1 for k in range(8)})
