@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from landkeep.functions.columns import DEFAULT_ZONE, UNKNOWN_KEY, day_key_or_unknown, epoch_ms
+from landkeep.operators.routing import folder_key
 from landkeep.schemas import USER_RECORD_JSON, top_level_fields
 from landkeep.sinks.files import (
     assert_disjoint,
@@ -285,14 +286,15 @@ def compact_by_key_and_day(
 ) -> None:
     """Compact into one file per routing key and local day, key in the path.
 
-    The key keeps its exact text; its folder is ``<key_column>=<key>``.
+    The record keeps its key's exact text; the folder is ``<key_column>=<key>``,
+    shortened if the key is too long for one.
     """
     fields = top_level_fields(schema_json)
     assert_disjoint(fragments, output)
     records = read_avro(spark, fragments, schema_json).select(*fields)
     if key_column in records.columns:
         raise ValueError(f"records already have a field named {key_column!r}")
-    keyed = with_day(records.withColumn(key_column, F.col(key_field)), time_field, zone)
+    keyed = with_day(records.withColumn(key_column, folder_key(F.col(key_field))), time_field, zone)
     # Files are found by their folders here; renaming thousands of them to
     # public names would be pure driver-side metadata work.
     write_days(keyed, output, schema_json, extra_keys=[key_column], publish=False)

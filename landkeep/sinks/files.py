@@ -22,7 +22,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from landkeep.sources.avro import avro_format
+from landkeep.schemas import top_level_fields
+from landkeep.sources.avro import avro_format, no_records
 
 
 def _strip_scheme(path: str) -> str:
@@ -111,11 +112,22 @@ def hadoop_path(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def _new_files(spark: SparkSession, root: str, keys: Sequence[str]) -> dict[str, list[str]]:
+    """Newly written data files by leaf folder of a routed layout; one glob lists them all."""
+    fs, pattern = hadoop_path(spark, "/".join([root.rstrip("/"), *[f"{k}=*" for k in keys], "part-*"]))
+    by_leaf: dict[str, list[str]] = {}
+    for status in fs.globStatus(pattern) or []:
+        folder, _, name = status.getPath().toString().rpartition("/")
+        by_leaf.setdefault(folder, []).append(name)
+    return by_leaf
+
+
 def publish_file_names(
     spark: SparkSession,
     root: str,
     keys: Sequence[str],
     name_for: Callable[[dict[str, str]], str],
+    into: str | None = None,
 ) -> int:
     """Give each newly written file of a routed layout a stable public name.
 
@@ -123,29 +135,27 @@ def publish_file_names(
     ``name_for`` maps the escaped folder values of a leaf to a file name.
     A leaf holding one new data file gets that name; a leaf holding several
     gets ``-<i>`` before the extension.  Files that already carry a public
-    name are left alone, so publishing twice is harmless.  One glob lists
-    all new files; then it is one rename per file, metadata work only.
+    name are left alone, so publishing twice is harmless.  With ``into`` the
+    files move to that folder, and ``name_for`` gives their path below it.
+    It is one rename per file, metadata work only.
     """
     fs, _ = hadoop_path(spark, root)
     Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    pattern = "/".join([root.rstrip("/"), *[f"{k}=*" for k in keys], "part-*"])
-    statuses = fs.globStatus(Path(pattern)) or []
-    by_leaf: dict[str, list[str]] = {}
-    for status in statuses:
-        path = status.getPath().toString()
-        folder, _, name = path.rpartition("/")
-        by_leaf.setdefault(folder, []).append(name)
-    renamed = 0
-    for folder, names in by_leaf.items():
+    renamed, made = 0, set()
+    for folder, names in _new_files(spark, root, keys).items():
         parts = folder.split("/")[-len(keys):] if keys else []
         values = {k: p[len(k) + 1 :] for k, p in zip(keys, parts)}
-        target = name_for(values)
+        target = f"{into or folder}/{name_for(values)}"
+        parent = target.rpartition("/")[0]
+        if into and parent not in made:
+            fs.mkdirs(Path(parent))
+            made.add(parent)
         for i, name in enumerate(sorted(names)):
             final = target
             if len(names) > 1:
                 stem, dot, ext = target.rpartition(".")
                 final = f"{stem}-{i:05d}{dot}{ext}" if dot else f"{target}-{i:05d}"
-            if not fs.rename(Path(f"{folder}/{name}"), Path(f"{folder}/{final}")):
+            if not fs.rename(Path(f"{folder}/{name}"), Path(final)):
                 raise OSError(f"could not publish {folder}/{name} as {final}")
             renamed += 1
     return renamed
@@ -183,17 +193,21 @@ def read_routed(
     fmt: str,
     schema_json: str | None = None,
     keys: Sequence[str] = (),
+    base: str | None = None,
 ) -> DataFrame:
     """Read a routed layout back, keeping folder keys as text.
 
     Without this, Spark would turn the keys ``007`` and ``7`` into the same
     integer.  Loading the root folder (not a glob) also honours a streaming
     sink's commit log, so files of unfinished batches are never read.
-    ``keys`` are folder keys the result must have even when none exist.
+    ``keys`` are folder keys the result must have even when none exist.  A
+    glob needs a ``base``, the folder below which all folder names are keys.
     """
     reader = spark.read.format(avro_format(spark) if fmt == "avro" else fmt)
     if schema_json is not None:
         reader = reader.option("avroSchema", schema_json)
+    if base is not None:
+        reader = reader.option("basePath", base)
     with _scoped_conf(spark, _listing_settings(spark)):
         df = reader.load(root)
     # A layout with no key folders yet (nothing written) still has its keys.
@@ -203,6 +217,18 @@ def read_routed(
     return df
 
 
+def read_if_written(spark: SparkSession, base: str, pattern: str, schema_json: str, keys: Sequence[str]) -> DataFrame:
+    """The Avro records below the folders of ``base`` that match a pattern, or an empty table if none does.
+
+    Of the folder keys only ``keys`` become columns.
+    """
+    fs, path = hadoop_path(spark, f"{base}/{pattern}")
+    if not fs.globStatus(path):
+        return no_records(spark, schema_json).withColumns({key: F.lit(None).cast("string") for key in keys})
+    records = read_routed(spark, f"{base}/{pattern}", "avro", schema_json, keys, base)
+    return records.select(*top_level_fields(schema_json), *keys)
+
+
 def with_file_columns(df: DataFrame) -> DataFrame:
     """Add the path and name of the file each row was read from."""
     return df.withColumn("file_path", F.col("_metadata.file_path")).withColumn(

@@ -52,11 +52,15 @@ def nullable_fields(schema: dict) -> dict:
 
 
 def fill_defaults(records: DataFrame, schema: dict) -> DataFrame:
-    """Put a field's declared default, where it is a plain value, in place of nulls."""
+    """Put a field's declared default, where it is a plain value, in place of nulls.
+
+    Also where the schema allows null beside the default's type, as in the
+    headers of files that were written with nulls.
+    """
     filled = {
         field["name"]: F.coalesce(F.col(field["name"]), F.lit(field["default"]).cast(records.schema[field["name"]].dataType))
         for field in schema["fields"]
-        if isinstance(field.get("default"), (str, int, float)) and isinstance(field["type"], str)
+        if isinstance(field.get("default"), (str, int, float)) and not isinstance(field["type"], dict)
     }
     return records.withColumns(filled) if filled else records
 

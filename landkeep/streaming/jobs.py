@@ -5,7 +5,7 @@ folder, and returns the started ``StreamingQuery``.  Sinks are Spark's file
 sink (its ``_spark_metadata`` log makes each micro-batch's files visible
 atomically, so readers of the output root never see a partial batch) or
 ``foreachBatch`` writes keyed by batch id, which a replayed batch simply
-overwrites.  By default a job processes everything available and stops, as a
+overwrites or finds done.  By default a job processes everything available and stops, as a
 backfill or a scheduled run wants; a ``trigger`` such as
 ``{"processingTime": "10 seconds"}`` keeps it running until it is stopped.
 
@@ -17,6 +17,7 @@ would not scale.
 from __future__ import annotations
 
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,6 @@ from landkeep.functions.columns import (
 from landkeep.functions.columns import window_start_ms as window_floor_ms
 from landkeep.operators.observe import observe_stream_rows
 from landkeep.operators.records import counter_to_records, generated_timestamp, messages_to_records
-from landkeep.operators.routing import folder_key
 from landkeep.operators.windows import (
     label_start_ms,
     tumbling_window,
@@ -42,11 +42,14 @@ from landkeep.operators.windows import (
 )
 from landkeep.operators.words import count_words
 from landkeep.schemas import USER_RECORD_FIELDS, USER_RECORD_JSON, with_first_field
-from landkeep.sinks.files import read_routed
-from landkeep.sources.avro import avro_format
+from landkeep.sinks.batches import start_batch_sink
+from landkeep.sinks.files import hadoop_path, publish_file_names, read_routed, write_routed
+from landkeep.sources.avro import avro_format, no_records, read_avro
 
 DEST_KEY = "dest"
 WINDOW_KEY = "window"
+HOUR_KEY = "hour_start_ms"
+HOUR_MS = 3_600_000
 INPUT_WINDOW = "10 seconds"
 # Name under which message jobs report the records of each micro-batch.
 LANDED_ROWS = "landed_rows"
@@ -120,19 +123,64 @@ def message_records_windowed(messages: DataFrame) -> DataFrame:
     return observe_stream_rows(rewindowed, LANDED_ROWS)
 
 
+# The user record with the start of the output window it was put in.
+WINDOWED_RECORD_JSON = with_first_field(USER_RECORD_JSON, {"name": "window_start_ms", "type": "long"})
+
+# Files that a micro-batch writes per publish hour, at most; each window lies whole in one of them.
+FILES_PER_HOUR = 4
+
+
 def messages_to_avro(messages: DataFrame, output: str, checkpoint: str, trigger: Trigger = DRAIN) -> StreamingQuery:
-    """Messages to Avro, one folder per raw payload and 1 s window.
+    """Messages to Avro in 1 s publish-time windows, many windows to a file.
 
-    Each micro-batch writes one file per destination and window.  A payload
-    too long for a folder name is shortened there; the record keeps its text.
+    There is a folder per publish hour, and each record carries the start of
+    its window.  ``index_windows`` tells which files hold a window.
     """
     records = message_records_windowed(messages)
-    routed = records.select(
-        *USER_RECORD_FIELDS,
-        folder_key("destination").alias(DEST_KEY),
-        window_label("window").alias(WINDOW_KEY),
+    start = window_start_ms("window")
+    windowed = records.select(
+        start.alias("window_start_ms"), *USER_RECORD_FIELDS, window_floor_ms(start, HOUR_MS).alias(HOUR_KEY)
+    )
+    file = F.pmod(F.xxhash64("window_start_ms"), F.lit(FILES_PER_HOUR))
+    return _file_sink(
+        windowed.repartition(HOUR_KEY, file), output, checkpoint, [], avro_format(messages.sparkSession),
+        WINDOWED_RECORD_JSON, "messages_to_avro", [HOUR_KEY], trigger,
+    )
+
+
+def read_message_windows(spark: SparkSession, output: str) -> DataFrame:
+    """All records that ``messages_to_avro`` has committed, with ``window_start_ms``."""
+    return read_routed(spark, output, "avro", WINDOWED_RECORD_JSON, keys=(HOUR_KEY,))
+
+
+def index_windows(spark: SparkSession, output: str, index: str, checkpoint: str, trigger: Trigger = DRAIN) -> StreamingQuery:
+    """Keep an index of the output of ``messages_to_avro``: one row per window and file that holds it.
+
+    It follows the output as a stream of its own, reads only the window field
+    of files it has not seen and publishes a folder per micro-batch.
+    """
+    landed = (
+        spark.readStream.format(avro_format(spark))
+        .schema("window_start_ms bigint")
+        .load(output)
+        .select("window_start_ms", F.col("_metadata.file_path").alias("file"))
     )
-    return _file_sink(routed, output, checkpoint, [DEST_KEY, WINDOW_KEY], avro_format(messages.sparkSession), USER_RECORD_JSON, "messages_to_avro", trigger=trigger)
+
+    def write(batch: DataFrame, folder: str) -> None:
+        rows = batch.groupBy("window_start_ms", "file").agg(F.count(F.lit(1)).alias("n_records"))
+        rows.write.mode("append").parquet(folder)
+
+    return start_batch_sink(landed, index, checkpoint, write, "index_windows", trigger)
+
+
+def read_one_window(spark: SparkSession, index: str, start_ms: int) -> DataFrame:
+    """The records of one window, from the files that the index names and no others."""
+    own = F.col("window_start_ms") == start_ms
+    entries = spark.read.parquet(index).where(own).select("file").distinct().collect()
+    if not entries:
+        return no_records(spark, WINDOWED_RECORD_JSON)
+    # File metadata gives paths in URI form, with escapes.
+    return read_avro(spark, sorted(unquote(e.file) for e in entries), WINDOWED_RECORD_JSON).where(own)
 
 
 def messages_to_parquet(messages: DataFrame, output: str, checkpoint: str, trigger: Trigger = DRAIN) -> StreamingQuery:
@@ -152,10 +200,6 @@ def set_aside_messages(messages: DataFrame, output: str, checkpoint: str, trigge
     return _file_sink(rejected, output, checkpoint, [], "parquet", None, "set_aside_messages", trigger=trigger)
 
 
-HOUR_KEY = "hour_start_ms"
-HOUR_MS = 3_600_000
-
-
 def _publish_hour() -> Column:
     return window_floor_ms(epoch_ms("publish_time"), HOUR_MS).alias(HOUR_KEY)
 
@@ -222,21 +266,31 @@ def generate_to_avro(counter: DataFrame, output: str, checkpoint: str, trigger:
     """Counter ticks to user records in 1 s generation-time windows, as Avro.
 
     Routed to five destinations (value mod 5); each micro-batch writes one
-    file per destination and window.
+    file per destination and window, named by the window's start and end.
     """
-    records = counter_to_records(counter, keep=("tick_time",))
-    windowed = tumbling_window(records, "tick_time", OUTPUT_WINDOW)
-    routed = windowed.select(
-        *USER_RECORD_FIELDS,
-        F.col("destination").alias(DEST_KEY),
-        window_label("window").alias(WINDOW_KEY),
-    )
-    return _file_sink(routed, output, checkpoint, [DEST_KEY, WINDOW_KEY], avro_format(counter.sparkSession), USER_RECORD_JSON, "generate_to_avro", trigger=trigger)
+
+    def write(batch: DataFrame, folder: str) -> None:
+        records = counter_to_records(batch, keep=("tick_time",))
+        windowed = tumbling_window(records, "tick_time", OUTPUT_WINDOW)
+        routed = windowed.select(
+            *USER_RECORD_FIELDS, F.col("destination").alias(DEST_KEY), window_label("window").alias(WINDOW_KEY)
+        )
+        parts, keys = f"{folder}/_parts", [DEST_KEY, WINDOW_KEY]
+        write_routed(routed, parts, keys, "avro", USER_RECORD_JSON, overwrite=False)
+        spark = batch.sparkSession
+        publish_file_names(
+            spark, parts, keys, lambda key: f"{DEST_KEY}={key[DEST_KEY]}/{key[WINDOW_KEY]}.avro", into=folder
+        )
+        fs, emptied = hadoop_path(spark, parts)
+        fs.delete(emptied, True)
+
+    return start_batch_sink(counter, output, checkpoint, write, "generate_to_avro", trigger)
 
 
-def read_windowed(df: DataFrame) -> DataFrame:
-    """Add ``window_start_ms`` to records read back from a windowed layout."""
-    return df.withColumn("window_start_ms", label_start_ms(WINDOW_KEY))
+def read_generated_windows(spark: SparkSession, output: str) -> DataFrame:
+    """All records that ``generate_to_avro`` has published, with ``window_start_ms`` from the file names."""
+    records = read_routed(spark, output, "avro", USER_RECORD_JSON, keys=(DEST_KEY,))
+    return records.withColumn("window_start_ms", label_start_ms(F.col("_metadata.file_name")))
 
 
 DAILY_LANDING_SHARDS = 16

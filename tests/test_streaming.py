@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import os
+import shutil
 import time
 from collections import Counter
 from datetime import datetime, timedelta, timezone
@@ -11,10 +13,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from landkeep.operators.records import messages_to_records
-from landkeep.schemas import USER_RECORD_JSON
+from landkeep.plans.routing import caller_key_manifest
+from landkeep.schemas import USER_RECORD_FIELDS, USER_RECORD_JSON
 from landkeep.sinks.files import read_routed
 from landkeep.streaming import jobs as J
 from landkeep.streaming import sources as S
+from landkeep.streaming.routes import StreamRoute, route_stream
 
 T0 = datetime(2019, 1, 14, 9, 0, 0, tzinfo=timezone.utc)
 
@@ -51,8 +55,8 @@ def _run(spark, work, start, rows_by_wave):
 
 def test_messages_to_avro_restart_equals_batch(spark, work):
     out = _run(spark, work, J.messages_to_avro, [WAVE1, WAVE2])
-    back = J.read_windowed(read_routed(spark, out, "avro", USER_RECORD_JSON))
-    got = Counter((r.dest, r.window_start_ms, r.id, r.name) for r in back.collect())
+    back = J.read_message_windows(spark, out)
+    got = Counter((r.destination, r.window_start_ms, r.id, r.name) for r in back.collect())
     batch = messages_to_records(_messages(spark, WAVE1 + WAVE2), keep=("publish_time",))
     want = Counter(
         (r.destination, r.w, r.id, r.name)
@@ -62,6 +66,57 @@ def test_messages_to_avro_restart_equals_batch(spark, work):
     assert {k[0] for k in got} == {"7", "007", "+7", "-3", "12"}
 
 
+def test_one_window_is_read_from_its_own_files(spark, work):
+    waves = [[_delivery(str(i), str(i), 700 * i, 0) for i in range(40)], [_delivery("90", "90", 1_400, 0), _delivery("91", "91", 5_000_000, 0)]]
+    for rows in [*waves, []]:
+        out = _run(spark, work, J.messages_to_avro, [rows])
+        J.run_until_drained(J.index_windows(spark, out, f"{work}/index", f"{work}/index-ckpt"))
+    landed = J.read_message_windows(spark, out)
+    files = landed.select("window_start_ms", "id", F.col("_metadata.file_path").alias("file")).collect()
+    start = int(T0.timestamp() * 1000)
+    for window in (start + 1000, start + 7000, start + 5_000_000):
+        found = J.read_one_window(spark, f"{work}/index", window)
+        own = [r for r in files if r.window_start_ms == window]
+        assert sorted(r.id for r in found.collect()) == sorted(r.id for r in own)
+        assert {f.split("/")[-1] for f in found.inputFiles()} == {r.file.split("/")[-1] for r in own}
+        assert len(found.inputFiles()) < len(landed.inputFiles())
+    assert J.read_one_window(spark, f"{work}/index", 5).count() == 0
+
+
+def test_a_replayed_batch_of_windows_leaves_one_file_each(spark, work):
+    ticks = [(v, T0 + timedelta(milliseconds=250 * v)) for v in range(20)]
+    spark.createDataFrame(ticks, S.COUNTER_SCHEMA).coalesce(1).write.parquet(f"{work}/in")
+    for checkpoint in ("first", "lost"):  # without its checkpoint the stream starts over
+        J.run_until_drained(J.generate_to_avro(S.counter_stream(spark, f"{work}/in"), f"{work}/out", f"{work}/{checkpoint}"))
+    rows = J.read_generated_windows(spark, f"{work}/out").select("*", F.col("_metadata.file_name").alias("file")).collect()
+    assert sorted(r.id for r in rows) == list(range(20))
+    start = int(T0.timestamp() * 1000)
+    assert all(r.window_start_ms == start + r.id // 4 * 1000 and r.dest == r.destination == str(r.id % 5) for r in rows)
+    assert {r.file for r in rows if r.id < 4} == {"20190114T090000.000Z-20190114T090001.000Z.avro"}
+    assert not [name for name in os.listdir(f"{work}/out") if name.startswith("_")]
+
+
+def test_two_record_types_leave_one_stream(spark, work):
+    delivery = json.dumps({"type": "record", "name": "Delivery", "fields": [{"name": "message_id", "type": "string"}, {"name": "payload", "type": ["null", "string"]}]})
+    routes = [
+        StreamRoute("user", messages_to_records, F.col("id") % 5, USER_RECORD_FIELDS, USER_RECORD_JSON),
+        StreamRoute("delivery", lambda rows: rows, F.col("payload"), ["message_id", "payload"], delivery),
+    ]
+    schemas = {"user": USER_RECORD_JSON, "delivery": delivery}
+    _messages(spark, [_delivery("9", "../" * 50, 0, 0)]).coalesce(1).write.parquet(f"{work}/in")
+    _run(spark, work, lambda rows, out, ckpt: route_stream(rows, routes, out, ckpt), [WAVE1, WAVE2])
+    expected = {("user", "2"): (3 + 1 + 1, 5), ("user", "-3"): (1, 5)}
+    got = {(r.record_type, r.route_key): (r.n_rows, r.n_fields) for r in caller_key_manifest(spark, f"{work}/out", schemas, batches=True).collect()}
+    assert {k: v for k, v in got.items() if k[0] == "user"} == expected
+    assert sum(n for (kind, _), (n, _) in got.items() if kind == "delivery") == len(WAVE1 + WAVE2) + 1
+    assert got["delivery", "unknown"] == (1, 2) and got["delivery", "7"] == (2, 2)
+    # The same input under a new checkpoint: its first batch is there already.
+    before = sorted(os.listdir(f"{work}/out"))
+    shutil.copytree(f"{work}/in", f"{work}/again/in")
+    J.run_until_drained(route_stream(S.message_stream(spark, f"{work}/again/in"), routes, f"{work}/out", f"{work}/again/ckpt"))
+    assert sorted(os.listdir(f"{work}/out")) == before
+
+
 def test_message_jobs_report_all_rows(spark, work):
     from landkeep.operators.observe import StreamRowCounter
 
@@ -190,8 +245,13 @@ def test_word_count_stream_equals_batch(spark, work):
 def test_watermarked_counts_drop_only_late_windows(spark, work):
     out = _run(spark, work, J.windowed_counts_watermarked, [WAVE1, WAVE2])
     rows = spark.read.parquet(out).collect()
-    assert all(r.window_end_ms - r.window_start_ms == 10_000 for r in rows)
-    assert sum(r.n_records for r in rows) <= 7
+    start = int(T0.timestamp() * 1000)
+    # Six valid deliveries; those of the first ten seconds are closed once later ones have moved the watermark on.
+    later = [_delivery(str(i), "5", 200_000 + i, 200_100) for i in range(3)]
+    closed = _run(spark, f"{work}/closed", J.windowed_counts_watermarked, [WAVE1 + WAVE2, later, [_delivery("1", "7", 0, 300_000)]])
+    got = [(r.window_start_ms, r.window_end_ms, r.n_records) for r in spark.read.parquet(closed).collect()]
+    assert got == [(start, start + 10_000, 6)]
+    assert {r.window_start_ms for r in rows} <= {start}
 
 
 def test_live_counter_restarts_without_gaps_or_repeats(spark, work):
