@@ -18,7 +18,7 @@ import uuid
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
@@ -27,6 +27,7 @@ from landkeep.operators.routing import folder_key
 from landkeep.schemas import USER_RECORD_JSON, top_level_fields
 from landkeep.sinks.files import (
     assert_disjoint,
+    hadoop_path,
     publish_file_names,
     read_routed,
     write_routed,
@@ -202,7 +203,7 @@ def index_fragments(
     return spark.read.parquet(part)
 
 
-def _indexed_records(spark: SparkSession, entries: DataFrame, output: str, schema_json: str) -> DataFrame:
+def indexed_records(spark: SparkSession, entries: DataFrame, output: str, schema_json: str) -> DataFrame:
     """All records of the fragments in some rows of the index."""
     # The scan takes paths as a list; it holds only the fragments of the days to write.
     # File metadata gives paths in URI form, with escapes.
@@ -225,7 +226,7 @@ def compact_day_range(
 ) -> None:
     """Backfill: rewrite the days from ``from_day`` to ``to_day`` from the indexed fragments that feed them."""
     wanted = _in_range(from_day, to_day)
-    records = _indexed_records(spark, spark.read.parquet(index).where(wanted), output, schema_json)
+    records = indexed_records(spark, spark.read.parquet(index).where(wanted), output, schema_json)
     write_days(with_day(records, time_field, zone).where(wanted), output, schema_json)
 
 
@@ -250,10 +251,70 @@ def compact_new_fragments(
         return
     touched = index_fragments(spark, new_fragments, index, schema_json, time_field, zone).select(DAY_COLUMN).distinct()
     entries = spark.read.parquet(index).join(touched, DAY_COLUMN, "left_semi")
-    keyed = with_day(_indexed_records(spark, entries, output, schema_json), time_field, zone)
+    keyed = with_day(indexed_records(spark, entries, output, schema_json), time_field, zone)
     write_days(keyed.join(touched, DAY_COLUMN, "left_semi"), output, schema_json)
 
 
+# Fragments that one step of a bounded compaction reads, at most.
+MAX_FRAGMENTS = 10_000
+
+
+def _numbered_fragments(entries: DataFrame) -> DataFrame:
+    order = Window.partitionBy(DAY_COLUMN).orderBy("fragment")
+    return entries.select(DAY_COLUMN, "fragment").distinct().withColumn("number", F.row_number().over(order))
+
+
+def compaction_steps(entries: DataFrame, max_fragments: int = MAX_FRAGMENTS) -> list[tuple[list[str], int]]:
+    """Days to compact together, as (days, number of fragments), none over the limit if it has several days.
+
+    ``entries`` are rows of a fragment index.  Only a count per day comes to
+    the driver.
+    """
+    counts = entries.groupBy(DAY_COLUMN).agg(F.count_distinct("fragment").alias("n")).orderBy(DAY_COLUMN).collect()
+    steps: list[tuple[list[str], int]] = []
+    for row in counts:
+        if steps and steps[-1][1] + row.n <= max_fragments:
+            steps[-1] = ([*steps[-1][0], row[DAY_COLUMN]], steps[-1][1] + row.n)
+        else:
+            steps.append(([row[DAY_COLUMN]], row.n))
+    return steps
+
+
+def compact_in_steps(
+    spark: SparkSession,
+    index: str,
+    output: str,
+    schema_json: str = USER_RECORD_JSON,
+    time_field: str = "timestamp",
+    zone: str = DEFAULT_ZONE,
+    max_fragments: int = MAX_FRAGMENTS,
+) -> None:
+    """Full compaction of all indexed fragments, never reading more than ``max_fragments`` at once.
+
+    The index says which days can be compacted together.  A day fed by more
+    fragments is first merged in parts, which are then compacted as if they
+    were its fragments.  The store equals that of one full compaction, and a
+    run that was stopped can be repeated.
+    """
+    entries = spark.read.parquet(index)
+    for days, n_fragments in compaction_steps(entries, max_fragments):
+        wanted = F.col(DAY_COLUMN).isin(days)
+        own = entries.where(wanted)
+        if n_fragments <= max_fragments:
+            records = indexed_records(spark, own, output, schema_json)
+            write_days(with_day(records, time_field, zone).where(wanted), output, schema_json)
+            continue
+        parts = f"{output.rstrip('/')}/_parts-{uuid.uuid4().hex}"
+        numbered = _numbered_fragments(own)
+        for first in range(1, n_fragments + 1, max_fragments):
+            part = numbered.where(F.col("number").between(first, first + max_fragments - 1))
+            records = with_day(indexed_records(spark, part, output, schema_json), time_field, zone).where(wanted)
+            write_routed(records, parts, [DAY_COLUMN], "avro", schema_json, overwrite=False)
+        write_days(read_daily(spark, parts, schema_json), output, schema_json)
+        fs, merged = hadoop_path(spark, parts)
+        fs.delete(merged, True)
+
+
 def compaction_savings(before: DataFrame, store: DataFrame) -> DataFrame:
     """Files and bytes that a reader of each day opens before and after compaction.
 

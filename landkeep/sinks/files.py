@@ -189,7 +189,7 @@ def _listing_settings(spark: SparkSession) -> dict[str, str]:
 
 def read_routed(
     spark: SparkSession,
-    root: str,
+    root: str | Sequence[str],
     fmt: str,
     schema_json: str | None = None,
     keys: Sequence[str] = (),
@@ -201,7 +201,8 @@ def read_routed(
     integer.  Loading the root folder (not a glob) also honours a streaming
     sink's commit log, so files of unfinished batches are never read.
     ``keys`` are folder keys the result must have even when none exist.  A
-    glob needs a ``base``, the folder below which all folder names are keys.
+    glob or a list of folders needs a ``base``, below which all folder names are
+    keys.
     """
     reader = spark.read.format(avro_format(spark) if fmt == "avro" else fmt)
     if schema_json is not None:
@@ -209,7 +210,7 @@ def read_routed(
     if base is not None:
         reader = reader.option("basePath", base)
     with _scoped_conf(spark, _listing_settings(spark)):
-        df = reader.load(root)
+        df = reader.load(root if isinstance(root, str) else list(root))
     # A layout with no key folders yet (nothing written) still has its keys.
     for key in keys:
         if key not in df.columns:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landkeep.schemas import struct_of, validate_reader_schema
+from landkeep.schemas import SchemaError, struct_of, validate_reader_schema
 
 _AVRO_FORMAT: str | None = None
 
@@ -102,17 +102,79 @@ def no_records(spark: SparkSession, schema_json: str) -> DataFrame:
     return spark.createDataFrame([], struct_of(schema_json))
 
 
+# Files up to this size are read whole in Spark for their header; the headers of larger ones are opened one by one.
+SMALL_FILE_BYTES = 64 << 20
+HEADER_BYTES = 1 << 20
+WIDER_NUMBERS = ("int", "long", "float", "double")
+
+
+def writer_schemas(spark: SparkSession, paths: str | Sequence[str]) -> list[str]:
+    """The different schemas in the headers of Avro files, in text order.
+
+    Only one file of each schema is opened by the driver, and every file too
+    large to be read for its header, at most one for SMALL_FILE_BYTES of data.
+    """
+    files = spark.read.format("binaryFile").load(_paths(paths))
+    # The schema text follows its name in the header and holds no zero byte.
+    header = F.decode(F.substring("content", 1, HEADER_BYTES), "ISO-8859-1")
+    text = F.regexp_extract(header, r"(?s)avro\.schema([^\x00]*)", 1)
+    small = files.where(F.col("length") <= SMALL_FILE_BYTES).groupBy(text.alias("text")).agg(F.min("path").alias("path"))
+    samples = small.select("path").union(files.where(F.col("length") > SMALL_FILE_BYTES).select("path"))
+    schemas = {header_schema(spark, row.path) for row in samples.toLocalIterator()}
+    if not schemas:
+        raise FileNotFoundError(f"no Avro file under {paths}")
+    return sorted(schemas)
+
+
+def _defined_once(kind, known: dict[str, object]):
+    """A type in which named types that ``known`` has already are only named."""
+    if isinstance(kind, list):
+        return [_defined_once(k, known) for k in kind]
+    if not isinstance(kind, dict):
+        return kind
+    if "name" in kind and kind["type"] in ("record", "enum", "fixed"):
+        name = ".".join(filter(None, (kind.get("namespace"), kind["name"])))
+        if known.setdefault(name, kind) != kind:
+            raise SchemaError(f"files define the type {name} in different ways")
+        if known[name] is not kind:
+            return name
+    inner = {k: _defined_once(kind[k], known) for k in ("items", "values") if k in kind}
+    if "fields" in kind:
+        inner["fields"] = [{**f, "type": _defined_once(f["type"], known)} for f in kind["fields"]]
+    return {**kind, **inner}
+
+
+def merged_schema(schemas: Sequence[str]) -> str:
+    """One record schema with every top-level field of the given ones, each of which may be null.
+
+    Numbers of one name get the widest of their types; any other difference
+    between fields of one name is an error.
+    """
+    parser = SparkSession.active().sparkContext._jvm.org.apache.avro.Schema
+    fields: dict[str, list] = {}
+    for text in schemas:
+        for field in parser.Parser().parse(text).getFields():
+            kind = json.loads(field.schema().toString())
+            kinds = [k for k in (kind if isinstance(kind, list) else [kind]) if k != "null"]
+            known = fields.setdefault(field.name(), kinds)
+            both = [*known, *kinds]
+            if known != kinds and len(both) == 2 and all(k in WIDER_NUMBERS for k in both):
+                fields[field.name()] = [max(both, key=WIDER_NUMBERS.index)]
+            elif known != kinds:
+                raise SchemaError(f"files hold the field {field.name()} in different types: {known} and {kinds}")
+    known_types: dict[str, object] = {}
+    merged = [{"name": n, "type": ["null", *_defined_once(kinds, known_types)], "default": None} for n, kinds in fields.items()]
+    return json.dumps({"type": "record", "name": "Merged", "fields": merged})
+
+
 def read_avro_inferred(spark: SparkSession, path_lists: Sequence[Sequence[str]]) -> DataFrame:
-    """Read several path lists with no declared schema and union them by name.
+    """Read several path lists with no declared schema, as one table with every field found in any file.
 
-    Each list is scanned on its own so that a list matching no file fails
-    loudly; the files' header schema defines the columns.
+    A field that a record's own file lacks is null.  Neither columns nor rows
+    depend on the order of files or lists.  A list that matches no file fails.
     """
-    frames = [read_avro(spark, paths) for paths in path_lists]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    schemas = sorted({text for paths in path_lists for text in writer_schemas(spark, paths)})
+    return read_avro(spark, [path for paths in path_lists for path in _paths(paths)], merged_schema(schemas))
 
 
 def header_schema(spark: SparkSession, path: str) -> str:

@@ -9,6 +9,7 @@ failed writes that a plain glob would wrongly pick up.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,3 +58,17 @@ def fragment_paths(
     if where is not None:
         rows = rows.filter(where)
     return sorted(fragment_location(root, r.fragment) for r in rows.select("fragment").collect())
+
+
+def fragment_path_lists(listing: DataFrame, root: str, size: int, where: Column | None = None) -> Iterator[list[str]]:
+    """The same paths in lists of about ``size``, one at a time on the driver.
+
+    The lists are dealt by a hash of the path, so none holds many more.
+    """
+    rows = committed(listing)
+    if where is not None:
+        rows = rows.filter(where)
+    n_lists = -(-rows.count() // size)
+    for i in range(n_lists):
+        if paths := fragment_paths(rows, root, F.pmod(F.xxhash64("fragment"), F.lit(n_lists)) == i):
+            yield paths

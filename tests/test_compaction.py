@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from landkeep.plans import compaction as C
 from landkeep.plans import routing as R
-from landkeep.schemas import USER_RECORD_JSON
-from landkeep.sources.avro import avro_format, header_schema, read_avro
+from landkeep.schemas import USER_RECORD_JSON, SchemaError
+from landkeep.sources.avro import avro_format, header_schema, merged_schema, nullable_fields, read_avro, read_avro_inferred
 from landkeep.sinks.files import read_routed
 
 OLDER = json.dumps(
@@ -345,3 +345,59 @@ def test_compaction_keeps_rows_however_split(spark, tmp_path_factory, n):
 
 
 SCHEMA_FIELDS = ["id", "name", "email", "timestamp", "destination"]
+
+
+def test_compaction_in_steps_equals_one_full_run(spark, work, monkeypatch):
+    fragments = _fragments(spark, f"{work}/in", ROWS * 6, n=12)
+    index, asked = f"{work}/index", []
+    C.index_fragments(spark, fragments, index)
+    read = C.read_avro
+    monkeypatch.setattr(C, "read_avro", lambda s, paths, schema: asked.append(len(paths)) or read(s, paths, schema))
+    steps = C.compaction_steps(spark.read.parquet(index), 20)
+    assert len(steps) > 1 and all(n <= 20 for _, n in steps)
+    for limit in (20, 5):  # the second is less than what feeds a single day
+        C.compact_in_steps(spark, index, f"{work}/steps-{limit}", max_fragments=limit)
+        assert max(asked) <= limit
+        asked.clear()
+    C.compact_daily(spark, fragments, f"{work}/full")
+    full = C.read_daily(spark, f"{work}/full").collect()
+    for limit in (20, 5):
+        assert Counter(C.read_daily(spark, f"{work}/steps-{limit}").collect()) == Counter(full)
+        assert _files(f"{work}/steps-{limit}") == _files(f"{work}/full")
+
+
+def test_files_of_different_schemas_are_read_together(spark, work):
+    origin = {"type": "record", "name": "Origin", "fields": [{"name": "host", "type": "string"}]}
+    other = json.dumps({"type": "record", "name": "Other", "fields": [{"name": "id", "type": "long"}, {"name": "origin", "type": origin}, {"name": "back", "type": ["null", "Origin"]}]})
+    older = _fragments(spark, f"{work}/a", [r[:4] for r in ROWS], "id int, name string, email string, timestamp long", OLDER, 2)
+    newer = _fragments(spark, f"{work}/b", ROWS, n=2)
+    others = _fragments(spark, f"{work}/c", [(1 << 40, ("h",), None)], "id long, origin struct<host:string>, back struct<host:string>", other, 1)
+    one, two = (read_avro_inferred(spark, lists) for lists in ([older + others, newer], [newer[::-1], others, older]))
+    assert one.schema == two.schema and {"id", "name", "email", "timestamp", "destination", "origin", "back"} == set(one.columns)
+    rows = one.collect()
+    assert Counter(rows) == Counter(two.collect()) and len(rows) == 2 * len(ROWS) + 1
+    assert sum(r.destination is None for r in rows) == len(ROWS) + 1  # no default where a file lacks the field
+    assert [r.origin.host for r in rows if r.id == 1 << 40] == ["h"]
+    with pytest.raises(Exception):
+        read_avro_inferred(spark, [newer, [f"{work}/nothing/*.avro"]])
+    text = json.dumps({"type": "record", "name": "T", "fields": [{"name": "id", "type": "string"}]})
+    with pytest.raises(SchemaError, match="id"):
+        merged_schema([OLDER, text])
+
+
+def test_long_routing_keys_land_and_read_back(spark, work):
+    keys = ["k" * 300, "漢" * 150, "/" * 120, "plain", "k" * 301]
+    rows = [(i, "n", "e", 1546300800000, key) for i, key in enumerate(keys)]
+    R.route_by_field(spark.createDataFrame(rows, SCHEMA), f"{work}/routed", "destination", USER_RECORD_JSON)
+    back = R.read_routes(spark, f"{work}/routed", USER_RECORD_JSON, field="destination")
+    assert {r.route_key for r in back.collect()} == {r.destination for r in back.collect()} == set(keys)
+    assert len([name for name in os.listdir(f"{work}/routed") if name.startswith("route_key=")]) == len(keys)
+    C.compact_by_key_and_day(spark, _fragments(spark, f"{work}/in", rows), f"{work}/by-key")
+    assert {r.destination for r in C.read_daily(spark, f"{work}/by-key").collect()} == set(keys)
+
+
+def test_sample_schema_with_null_gives_the_default(spark, work):
+    headers = json.dumps(nullable_fields(json.loads(USER_RECORD_JSON)))
+    fragments = _fragments(spark, f"{work}/in", [(*ROWS[0][:4], None)], avro_schema=headers)
+    sample = header_schema(spark, fragments[0])
+    assert [r.destination for r in read_avro(spark, fragments, sample).collect()] == ["default_destination"]
