@@ -12,6 +12,7 @@ import base64
 import heapq
 import os
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 
 #: Characters split into pieces at a time, and pieces remembered at most; both bound a worker's memory.
 SLICE_CHARS = 1 << 20
-REMEMBERED_PIECES = 1 << 18
+REMEMBERED_PIECES = 1 << 19
 #: Tokens turned back into bytes at a time.
 SLICE_TOKENS = 1 << 20
 #: Bytes of a length bucket's matrix, and the piece length from which pairs are kept in a heap instead.
@@ -84,40 +85,60 @@ class PairTable:
         return found.reshape(left.shape)
 
 
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its count, one range after the other."""
+    return np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+
+
+class _PieceNumbers(dict):
+    """A number for every piece, given when it is first asked for; new holds the pieces numbered since it was emptied."""
+
+    def __init__(self):
+        self.new: list[str] = []
+
+    def __missing__(self, piece: str) -> int:
+        self[piece] = number = len(self)
+        self.new.append(piece)
+        return number
+
+
 class ByteBpe:
     """Encoder and decoder for one set of ranks."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks, self.pairs = ranks, PairTable(ranks)
+        self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.split = regex.compile(SPLIT_PATTERN)
         self.cut = regex.compile(r"(?<=\S) (?=\S)")
         self._forget()
 
+    @cached_property
+    def pairs(self) -> PairTable:
+        return PairTable(self.ranks)  # decoding needs none
+
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = _PieceNumbers()
         self.flat = np.empty(0, np.int32)
         self.starts = np.zeros(1, np.int64)
 
-    def _merge_rows(self, rows: list[bytes]) -> list[np.ndarray]:
-        """Token ids of pieces, merged together in one matrix padded to the longest."""
+    def _merge_rows(self, rows: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of pieces one after the other, and how many each has; all are merged in one matrix padded to the longest."""
         width = max(map(len, rows))
-        lengths = np.array([len(r) for r in rows])
+        lengths = np.fromiter(map(len, rows), np.int64, len(rows))
         ids = self.byte_ids[np.frombuffer(b"".join(r.ljust(width, b"\0") for r in rows), np.uint8)].reshape(-1, width)
         ranks = self.pairs.lookup(ids[:, :-1], ids[:, 1:])
         ranks[np.arange(1, width) >= lengths[:, None]] = NO_RANK
-        out: list[np.ndarray] = [None] * len(rows)
+        merged_ids, counts = np.zeros((len(rows), width), np.int32), np.zeros(len(rows), np.int64)
         at = np.arange(len(rows))
         while True:
             lowest = ranks.argmin(axis=1) if ranks.shape[1] else np.zeros(len(at), np.int64)
             merged = ranks[np.arange(len(at)), lowest] if ranks.shape[1] else np.full(len(at), NO_RANK)
             done = merged == NO_RANK
-            for i in np.flatnonzero(done):
-                out[at[i]] = ids[i, : lengths[i]].copy()
-            if done.all():
-                return out
             if done.any():
+                merged_ids[at[done], : ids.shape[1]], counts[at[done]] = ids[done], lengths[done]
+                if done.all():
+                    return merged_ids[np.arange(width) < counts[:, None]], counts
                 ids, ranks, lowest, merged, at, lengths = (x[~done] for x in (ids, ranks, lowest, merged, at, lengths))
             row = np.arange(len(at))
             ids[row, lowest] = merged
@@ -154,26 +175,31 @@ class ByteBpe:
                         heapq.heappush(heap, (rank, left))
         return np.array([self.ranks[t] for t in tokens if t is not None], np.int32)
 
-    def encode_pieces(self, pieces: list[bytes]) -> list[np.ndarray]:
-        """Token ids of each piece; a piece that is itself a token is that token."""
-        out: list[np.ndarray] = [None] * len(pieces)
-        rest = []
-        for i, piece in enumerate(pieces):
-            whole = self.ranks.get(piece)
-            if whole is not None:
-                out[i] = np.array([whole], np.int32)
-            elif len(piece) >= LONG_PIECE:
-                out[i] = self._merge_long(piece)
+    def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of the pieces one after the other, and how many each has; a piece that is a token is that token."""
+        whole = np.fromiter((self.ranks.get(p, -1) for p in pieces), np.int32, len(pieces))
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        counts, found = np.ones(len(pieces), np.int64), []
+        rest = np.flatnonzero(whole < 0)
+        rest = rest[np.argsort(lengths[rest], kind="stable")]
+        while len(rest):
+            shortest = lengths[rest[0]]
+            if shortest >= LONG_PIECE:
+                bucket = rest[:1]
+                ids = self._merge_long(pieces[rest[0]])
+                counts[bucket] = len(ids)
             else:
-                rest.append(i)
-        rest.sort(key=lambda i: len(pieces[i]))
-        while rest:
-            size = max(1, MATRIX_CELLS // (2 * len(pieces[rest[0]])))
-            bucket = [i for i in rest[:size] if len(pieces[i]) <= 2 * len(pieces[rest[0]])]
-            for i, ids in zip(bucket, self._merge_rows([pieces[i] for i in bucket])):
-                out[i] = ids
+                size = max(1, MATRIX_CELLS // (2 * shortest))
+                bucket = rest[: min(size, np.searchsorted(lengths[rest], min(2 * shortest, LONG_PIECE - 1), side="right"))]
+                ids, counts[bucket] = self._merge_rows([pieces[i] for i in bucket])
+            found.append((bucket, ids))
             rest = rest[len(bucket) :]
-        return out
+        starts = np.cumsum(counts) - counts
+        flat = np.empty(counts.sum(), np.int32)
+        flat[starts[whole >= 0]] = whole[whole >= 0]
+        for bucket, ids in found:
+            flat[_ranges(starts[bucket], counts[bucket])] = ids
+        return flat, counts
 
     def _slices(self, text: str) -> Iterator[str]:
         """The text in parts that end where a piece certainly ends: before a space between two words."""
@@ -202,18 +228,14 @@ class ByteBpe:
         """Append the ids of the parts' pieces to out, merging all pieces not met before at once."""
         if len(self.known) > REMEMBERED_PIECES:
             self._forget()
-        new = list(set().union(*(pieces for _, pieces in parts)).difference(self.known))
-        if new:
-            ids = self.encode_pieces([p.encode("utf-8", "replace") for p in new])
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.flat = np.concatenate([self.flat, *ids])
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(x) for x in ids])])
-        for i, pieces in parts:
-            at = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
-            first, counts = self.starts[at], self.starts[at + 1] - self.starts[at]
-            ends = np.cumsum(counts)
-            within = np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + counts, counts)
-            out[i].append(self.flat[within])
+        numbers = [np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces)) for _, pieces in parts]
+        if self.known.new:
+            ids, counts = self.encode_pieces([p.encode("utf-8", "replace") for p in self.known.new])
+            self.known.new = []
+            self.flat = np.concatenate([self.flat, ids])
+            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(counts)])
+        for (i, _), at in zip(parts, numbers):
+            out[i].append(self.flat[_ranges(self.starts[at], self.starts[at + 1] - self.starts[at])])
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that token ids stand for."""

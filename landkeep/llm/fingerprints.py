@@ -35,20 +35,55 @@ def _run_patterns() -> tuple[str, str]:
     return f"(?s)(?=({'|'.join(starts)}))", f"(?s)(?:{'|'.join(ends)})(?<=(.{{{RUN_BYTES}}}))"
 
 
+def _bytes_as_text(text: Column) -> Column:
+    """The text's UTF-8 bytes, each as one character for the patterns."""
+    return F.decode(F.coalesce(text, F.lit("")).cast("binary"), "ISO-8859-1")
+
+
+def _chosen_runs(chars: Column) -> Column:
+    """Hashes of the chosen runs, as two arrays in text order: those with their lowest rank at the start, then at the end."""
+    found = (F.regexp_extract_all(chars, F.lit(pattern), F.lit(1)) for pattern in _run_patterns())
+    return F.array(*(F.transform(runs, lambda run: F.xxhash64(run)) for runs in found))
+
+
+def _across(left: Column, right: Column) -> Column:
+    """The strip in which every run has bytes of both sides."""
+    reach = RUN_BYTES - 1
+    return F.concat(F.substring(left, F.greatest(F.length(left) - reach + 1, F.lit(1)), F.lit(reach)), F.substring(right, F.lit(1), F.lit(reach)))
+
+
+def _joined_anchors(whole: Column, *parts: Column) -> Column:
+    """Anchors of a text from the chosen runs of its parts and of the strips between them, in text order."""
+    runs = F.concat(*(part[kind] for kind in (0, 1) for part in parts))
+    return let(runs, lambda found: F.when((F.size(found) > 0) | (whole == ""), found).otherwise(F.array(F.xxhash64(whole))))
+
+
 def syncmer_anchors(text: Column) -> Column:
     """array<bigint>: hashes of the chosen runs, those that start with their lowest rank first, each kind in text order.
 
     A text too short for any is one anchor, all of it; an empty text (or null)
     has none.
     """
+    return let(_bytes_as_text(text), lambda chars: let(_chosen_runs(chars), lambda runs: _joined_anchors(chars, runs)))
+
+
+def edited_anchors(kept: Column, cut: Column, added: Column, rest: Column) -> Column:
+    """Anchors of three texts at once: kept + cut, its edited version kept + added, and added + rest.
+
+    The choice of a run depends on it alone, so each part is searched once.
+    """
+
+    def anchors(parts: Column) -> Column:
+        texts = [(parts[0], parts[1]), (parts[0], parts[2]), (parts[2], parts[3])]
+        strips = F.array(*(_across(*pair) for pair in texts))
+
+        def joined(runs: Column) -> Column:
+            own = [(runs[0], runs[4], runs[1]), (runs[0], runs[5], runs[2]), (runs[2], runs[6], runs[3])]
+            return F.array(*(_joined_anchors(F.concat(*pair), *found) for pair, found in zip(texts, own)))
 
-    def anchors(chars: Column) -> Column:
-        runs = F.concat(*(F.regexp_extract_all(chars, F.lit(pattern), F.lit(1)) for pattern in _run_patterns()))
-        whole = F.filter(F.array(chars), lambda c: c != "")
-        return F.transform(let(runs, lambda found: F.when(F.size(found) > 0, found).otherwise(whole)), lambda run: F.xxhash64(run))
+        return let(F.transform(F.concat(parts, strips), _chosen_runs), joined)
 
-    # Each byte becomes one character for the patterns.
-    return let(F.decode(F.coalesce(text, F.lit("")).cast("binary"), "ISO-8859-1"), anchors)
+    return let(F.transform(F.array(kept, cut, added, rest), _bytes_as_text), anchors)
 
 
 def _numbered(anchors: Column) -> Column:
@@ -133,10 +168,11 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     cut = F.floor(F.length("text") / 3).cast("int")
-    head = F.substring("text", F.lit(1), F.length("text") - cut)
-    edited = F.concat(head, F.substring(F.coalesce("next.text", F.lit("")), F.lit(1), cut))
+    following = F.coalesce("next.text", F.lit(""))
+    kept, removed = F.substring("text", F.lit(1), F.length("text") - cut), F.substring("text", F.length("text") - cut + 1, cut)
+    added, rest = F.substring(following, F.lit(1), cut), F.substring(following, cut + 1, F.length(following))
     # Anchors take more room than their text, so they are found after the exchange, the next document's once more.
-    versions = F.transform(F.array(F.col("text"), F.col("edited"), F.col("next.text")), syncmer_anchors)
+    versions = edited_anchors(kept, removed, added, rest)
 
     def compared(anchors: Column) -> Column:
         own, changed, following = anchors[0], anchors[1], anchors[2]
@@ -147,7 +183,7 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
             likeness(own, following).alias("near_next"),
         )
 
-    return with_next(texts, "doc_id", ["text"]).withColumn("edited", edited).select(
+    return with_next(texts, "doc_id", ["text"]).withColumn("edited", F.concat(kept, added)).select(
         "doc_id",
         F.length("text").cast("bigint").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"),

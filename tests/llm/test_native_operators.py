@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from landkeep.llm.fingerprints import edited_fingerprints, likeness, syncmer_anchors
+from landkeep.llm.fingerprints import edited_anchors, edited_fingerprints, likeness, syncmer_anchors
 from landkeep.llm.quality_rules import keep_good_quality, with_quality
 from landkeep.llm.url_filter import RULES, filter_urls, rule_table
 
@@ -111,3 +111,26 @@ def test_url_verdicts(spark):
     found = {row["page_id"]: tuple(row)[1:] for row in filter_urls(pages, rule_table(spark)).collect()}
     assert found == {i: expected_verdict(url) for i, url in enumerate(URLS)}
     assert filter_urls(pages, rule_table(spark).limit(0)).where("verdict = 'allow'").count() == len(URLS)
+
+
+def plain_anchors(text):
+    """Runs of twelve bytes whose first, then whose last byte has the lowest rank; eight ranks of 32 byte values."""
+    data = (text or "").encode()
+    order = sorted(range(256), key=lambda byte: byte * 151 % 256)
+    rank = {byte: place // 32 for place, byte in enumerate(order)}
+    runs = [data[i : i + 12] for i in range(len(data) - 11)]
+    chosen = [r for r in runs if rank[r[0]] == min(map(rank.get, r))] + [r for r in runs if rank[r[-1]] == min(map(rank.get, r))]
+    return chosen or [data] * bool(data)
+
+
+def test_anchors_of_texts_and_of_their_parts(spark):
+    rng = random.Random(8)
+    parts = [["".join(rng.choices("abc é漢🙂\n", k=rng.choice([0, 1, 5, 11, 12, 40]))) for _ in range(4)] for _ in range(150)]
+    table = spark.createDataFrame(parts, "kept string, cut string, added string, rest string")
+    rows = table.select("*", edited_anchors(*(table[c] for c in table.columns)).alias("three"), syncmer_anchors(table.kept).alias("one")).collect()
+    runs = sorted({run.decode("latin-1") for p in parts for text in (p[0], p[0] + p[1], p[0] + p[2], p[2] + p[3]) for run in plain_anchors(text)})
+    hashed = dict(spark.createDataFrame([(r,) for r in runs], "run string").selectExpr("run", "xxhash64(run)").collect())
+    expected = lambda text: [hashed[run.decode("latin-1")] for run in plain_anchors(text)]
+    for row in rows:
+        texts = row["kept"] + row["cut"], row["kept"] + row["added"], row["added"] + row["rest"]
+        assert row["three"] == [expected(text) for text in texts] and row["one"] == expected(row["kept"])
