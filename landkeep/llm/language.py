@@ -8,6 +8,8 @@ matches longer, so it needs the fewest phrases.
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landkeep.llm.columns import free_name
+
 UNKNOWN = "und"
 #: Labelled text that one language is learned from: rows at most, and letters and spaces at most.
 SAMPLE_ROWS = 64
@@ -27,6 +31,11 @@ MIN_PHRASE_CHARS = 2.0
 HELD_OUT_FOLDS = 5
 
 SPACE, OTHER_LETTER, FIRST_LETTER = 0, 1, 2
+#: Symbols for letters.  If the samples have more letters, the most frequent SHORT_LETTERS keep one symbol each and
+#: all others are written as two, of PAIR_SYMBOLS first and as many second ones.
+MAX_SYMBOLS = 252
+SHORT_LETTERS = 64
+PAIR_SYMBOLS = 94
 
 
 @dataclass
@@ -39,6 +48,7 @@ class LanguageModel:
 
     languages: list[str]
     classes: np.ndarray
+    second: np.ndarray | None
     table: np.ndarray
     roots: np.ndarray
     bits_per_phrase: np.ndarray
@@ -75,27 +85,45 @@ def _suffix_automaton(sample: list[int]) -> list[dict[int, int]]:
     return moves
 
 
-def _classify(text: str, classes: np.ndarray) -> np.ndarray:
-    """Letter classes of a text; anything between letters becomes one space."""
-    codes = classes[np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)]
+def _classify(text: str, classes: np.ndarray, second: np.ndarray | None) -> np.ndarray:
+    """Symbols of a text's letters; anything between letters becomes one space."""
+    points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
+    codes = classes[points]
+    if second is not None:
+        pairs = np.stack([codes, second[points]], axis=1)
+        codes = pairs[(pairs[:, 1:] != SPACE) | np.array([True, False])]
     space = codes == SPACE
     return codes[~(space & np.concatenate([[True], space[:-1]]))] if len(codes) else codes
 
 
-def train(samples: dict[str, list[str]]) -> LanguageModel:
-    """A model from labelled texts by language; texts beyond SAMPLE_CHARS are left out of it."""
-    languages = sorted(samples)
-    letters = sorted({c for texts in samples.values() for t in texts for c in t.lower() if c.isalpha()})
-    letters = letters[: 255 - FIRST_LETTER - 1] if len(letters) > 252 else letters
+def _letter_symbols(texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray | None, int]:
+    """First symbol of every code point, second one where letters need two, and the number of symbols."""
+    counts = Counter(c for t in texts for c in t.lower() if c.isalpha())
+    letters = sorted(counts, key=lambda c: (-counts[c], c))
+    paired = len(letters) > MAX_SYMBOLS
     classes = np.fromiter((OTHER_LETTER if chr(i).isalpha() else SPACE for i in range(0x110000)), np.uint8, 0x110000)
+    second = np.zeros(0x110000, np.uint8) if paired else None
     for i, letter in enumerate(letters):
         for form in {letter, letter.upper()}:
-            if len(form) == 1:
+            if len(form) != 1:
+                continue
+            if not paired or i < SHORT_LETTERS:
                 classes[ord(form)] = FIRST_LETTER + i
-    width = FIRST_LETTER + len(letters) + 1
+            else:
+                high, low = divmod((i - SHORT_LETTERS) % PAIR_SYMBOLS**2, PAIR_SYMBOLS)
+                classes[ord(form)] = FIRST_LETTER + SHORT_LETTERS + high
+                second[ord(form)] = FIRST_LETTER + SHORT_LETTERS + PAIR_SYMBOLS + low
+    return classes, second, SHORT_LETTERS + 2 * PAIR_SYMBOLS if paired else len(letters)
+
+
+def train(samples: dict[str, list[str]]) -> LanguageModel:
+    """A model from labelled texts by language; texts beyond SAMPLE_CHARS are left out of it."""
+    languages = sorted(samples)
+    classes, second, n_symbols = _letter_symbols(t for texts in samples.values() for t in texts)
+    width = FIRST_LETTER + n_symbols + 1
     tables, roots, bits, offset = [], [], [], 0
     for language in languages:
-        sample = np.concatenate([_classify(t + " ", classes) for t in samples[language]])[:SAMPLE_CHARS]
+        sample = np.concatenate([_classify(t + " ", classes, second) for t in samples[language]])[:SAMPLE_CHARS]
         moves = _suffix_automaton(sample.tolist())
         start = np.array([offset + width * moves[0].get(c, 0) for c in range(width)])
         table = np.tile(2 * start + 1, (len(moves), 1))
@@ -103,12 +131,12 @@ def train(samples: dict[str, list[str]]) -> LanguageModel:
             for symbol, target in known.items():
                 table[state, symbol] = 2 * (offset + width * target)
         table[:, -1] = 2 * (offset + width * np.arange(len(moves)))
-        tables.append(table.astype(np.int32))
+        tables.append(table.astype(np.int32 if table.max() < 1 << 31 else np.int64))
         roots.append(offset)
         bits.append(np.log2(max(2, len(sample))))
         offset += table.size
     flat = np.concatenate([t.ravel() for t in tables]) if tables else np.empty(0, np.int32)
-    return LanguageModel(languages, classes, flat, np.array(roots, np.int64), np.array(bits), width)
+    return LanguageModel(languages, classes, second, flat, np.array(roots, np.int64), np.array(bits), width)
 
 
 def _phrases(codes: list[np.ndarray], model: LanguageModel) -> np.ndarray:
@@ -144,7 +172,7 @@ def identify(texts: list[str | None], model: LanguageModel) -> list[tuple[str, f
     batch: list[tuple[int, np.ndarray]] = []
     chars = 0
     for i, text in enumerate(texts):
-        codes = _classify(text or "", model.classes)
+        codes = _classify(text or "", model.classes, model.second)
         if model.languages and (codes != SPACE).any():
             batch.append((i, codes))
             chars += len(codes)
@@ -178,7 +206,7 @@ def labelled_samples(docs: DataFrame) -> dict[str, list[str]]:
         return {}
     draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("sample")), F.lit(1 << 30))
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, int(min(1.0, 2 * SAMPLE_ROWS / n) * (1 << 30)))))
-    drawn = named.where(draw < share[F.col("lang")]).select("lang", draw.alias("draw"), F.col("text").cast("string").alias("text"))
+    drawn = named.where(draw < share[F.col("lang")]).select("lang", draw.alias("draw"), F.substring(F.col("text").cast("string"), 1, 4 * SAMPLE_CHARS).alias("text"))
     samples: dict[str, list[str]] = {}
     for row in sorted(drawn.where(F.col("text") != "").collect(), key=lambda r: (r["draw"], r["text"])):
         samples.setdefault(row["lang"], []).append(row["text"])
@@ -219,8 +247,9 @@ def keep_known_languages(docs: DataFrame) -> DataFrame:
     model = learn_from(docs)
     if not model.languages:
         return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
-    marked = docs.select("*", language_of(F.col("text"), model, docs.sparkSession).alias("_found_language"))
-    return marked.where(F.col("_found_language.phrase_chars") >= MIN_PHRASE_CHARS).drop("_found_language")
+    found = free_name(docs, "found")
+    marked = docs.withColumn(found, language_of(F.col("text"), model, docs.sparkSession))
+    return marked.where(F.col(found)["phrase_chars"] >= MIN_PHRASE_CHARS).drop(found)
 
 
 def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

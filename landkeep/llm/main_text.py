@@ -3,9 +3,10 @@
 Every block of text passes points for its length and commas to the elements
 around it, the fewer the further up.  The element with the most points, less
 its share of link text, lies in the article.  The article is all of the
-outermost article or main element around it, or of the page if there is none,
-but for parts that are mostly links.  Parts that by tag, role or class are not
-the article are left out first.
+outermost article or main element around it but for lists of links.  On pages
+without such an element it reaches up to the closest element with a headline,
+and siblings with a good share of the points belong to it.  Parts that by tag,
+role or class are not the article are left out first.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 #: Elements whose content is not page text, read up to their end tag.
 RAW_TAGS = "script|style|noscript|template|textarea|title|iframe|svg|object|select"
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW_TAGS})\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW_TAGS})\b[^<>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:"[^"]*"|'[^']*'|[^<>"'])*+|[^<>]*)>|<[!?/][^>]*>|<[a-z/!?][^<>]*\Z""",
     re.DOTALL | re.IGNORECASE,
 )
@@ -32,14 +33,15 @@ INLINE_TAGS = frozenset(
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end when another of their kind begins.
 REPEATING_TAGS = frozenset("p li dt dd tr td th option".split())
-UNWANTED_TAGS = frozenset("nav footer aside form button dialog menu head".split())
+UNWANTED_TAGS = frozenset("nav footer aside button dialog menu head".split())
 UNWANTED_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
-#: First or last words of class names and ids of page furniture, without a plural s.
+#: Last words of class names and ids of page furniture, without a plural s; first ones if a PART_WORD comes last.
 UNWANTED_NAMES = frozenset(
-    "ad advert advertisement alert banner breadcrumb byline comment consent cookie disqu disclaimer footer form gdpr header login masthead menu modal nav "
+    "ad advert advertisement alert banner breadcrumb comment consent cookie disqu footer form gdpr header login masthead menu modal nav "
     "navbar navigation newsletter notice notification overlay pagination popup promo promotion recommended related reply respond search share sharing "
     "sidebar signup skyscraper social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+PART_WORDS = frozenset("area bar block box button container content counter field group holder icon inner input item label link list panel section slot text title unit wrap wrapper".split())
 #: Class names with these words describe a layout, not the element's own content.
 LAYOUT_WORDS = frozenset("has no with without".split())
 ARTICLE_TAGS = frozenset("article main body html".split())
@@ -48,7 +50,7 @@ HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Further articles beside the best count from this share of its points, and up to this share of link text.
 SIBLING_SHARE = 0.2
 MAX_LINK_SHARE = 0.25
-#: Parts of the article with a greater share of link text are lists of links.
+#: Parts of the article with several links and a greater share of link text are lists of links.
 MOSTLY_LINKS = 0.5
 
 
@@ -65,8 +67,11 @@ def _unwanted(tag: str, attributes: str, in_article: bool) -> bool:
             return True
         for label in value.split() if name in ("class", "id") else ():
             words = [w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", label)]
-            ends = {words[0].rstrip("s"), words[-1].rstrip("s")} - ({"header"} if in_article else set()) if words else set()
-            if ends & UNWANTED_NAMES and not LAYOUT_WORDS & set(words):
+            if not words or LAYOUT_WORDS & set(words):
+                continue
+            ends = {words[-1].rstrip("s")} | ({words[0].rstrip("s")} if words[-1].rstrip("s") in PART_WORDS else set())
+            # A form may wrap the whole page, and an article has a header of its own.
+            if ends & UNWANTED_NAMES - ({"header"} if in_article else set()) - ({"form"} if tag == "form" else set()):
                 return True
     return False
 
@@ -77,6 +82,7 @@ class _Page:
     def __init__(self, source: str):
         self.parent, self.tag, self.dropped = [-1], [""], [False]
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
+        self.n_links = [0]
         self.path, self.open = [0], {"": 1}
         self.runs: list[str] = []
         self.link_chars = self.links = 0
@@ -110,6 +116,7 @@ class _Page:
         if tag in INLINE_TAGS:
             if tag == "a":
                 self.links = 0 if ends else 1
+                self.n_links[self.path[-1]] += not ends
             elif tag == "br" and self.runs:
                 self.runs.append(" ")
             return
@@ -129,6 +136,7 @@ class _Page:
         self.path.append(len(self.tag))
         self.parent.append(above)
         self.tag.append(tag)
+        self.n_links.append(0)
         self.dropped.append(self.dropped[above] or _unwanted(tag, attributes, bool(self.open.get("article") or self.open.get("main"))))
         self.open[tag] = self.open.get(tag, 0) + 1
 
@@ -151,30 +159,34 @@ def main_text(source: str | None) -> str:
             scores[above] += points[i] + (scores[i] - points[i]) / 2
             chars[above] += chars[i]
             links[above] += links[i]
+            page.n_links[above] += page.n_links[i]
     scores = [s * (1 - links[i] / chars[i]) if chars[i] else 0.0 for i, s in enumerate(scores)]
     best = max(range(count), key=lambda i: (scores[i], -i))
     above = [best]
     while above[-1]:
         above.append(page.parent[above[-1]])
-    article = max((k for k, i in enumerate(above) if page.tag[i] in ("article", "main")), default=len(above) - 1)
-    top, around = above[article], set(above[1 : article + 1])
-    titled = set()
+    titled = set()  # elements that hold a headline
     for i in range(count - 1, 0, -1):
-        if page.tag[i] == "h1" or i in titled:
+        if page.tag[i] == "h1" and not page.dropped[i] or i in titled:
             titled.add(page.parent[i])
+    article = max((k for k, i in enumerate(above) if page.tag[i] in ("article", "main")), default=None)
+    if article is None:
+        article = next((k for k, i in enumerate(above) if i in titled), 0)
+    top, around = above[article], set(above[1 : article + 1])
+    other_forms = {i for i in range(1, count) if page.tag[i] == "form"} - set(above)
     kept = {best}
     for i in range(1, count):
         if i in around or not chars[i]:
             continue
         if page.parent[i] in around:
-            if links[i] <= MOSTLY_LINKS * chars[i] or page.tag[i] in HEADING_TAGS or i in titled:
+            if page.n_links[i] < 2 or links[i] <= MOSTLY_LINKS * chars[i] or page.tag[i] in HEADING_TAGS or i in titled:
                 kept.add(i)
         elif i != top and page.parent[i] == page.parent[top]:
             if scores[i] >= SIBLING_SHARE * scores[best] and links[i] <= MAX_LINK_SHARE * chars[i]:
                 kept.add(i)
     inside = [False] * count
     for i in range(count):
-        inside[i] = i in kept or i > 0 and inside[page.parent[i]]
+        inside[i] = i not in other_forms and (i in kept or i > 0 and inside[page.parent[i]])
 
     def belongs(element: int, text: str, link_chars: int) -> bool:
         return inside[element] or element in around and link_chars <= MOSTLY_LINKS * len(text)

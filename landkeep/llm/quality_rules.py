@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landkeep.llm.columns import WORD_PATTERN, let, words_of
+from landkeep.llm.columns import WORD_PATTERN, free_name, let, words_of
 
 MIN_WORDS = 20
 WINDOW_WORDS = 8
@@ -112,7 +112,8 @@ def with_quality(docs: DataFrame, text_col: str = "text", into: str = "quality")
 
 def keep_good_quality(docs: DataFrame) -> DataFrame:
     """The rows of docs(text, ...) that pass all quality rules."""
-    return with_quality(docs, into="_quality").where("_quality.kept").drop("_quality")
+    quality = free_name(docs, "quality")
+    return with_quality(docs, into=quality).where(F.col(quality)["kept"]).drop(quality)
 
 
 def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:

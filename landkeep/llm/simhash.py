@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landkeep.llm.columns import free_name
 from landkeep.llm.components import connected_components, durable
 
 SHINGLE_WORDS = 3
@@ -129,14 +130,17 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """docs(doc_id, text, ...) with one document of each near-duplicate group, that of smallest id.
+    """docs(doc_id, text, ...) with one row of each near-duplicate group, that of smallest id.
 
-    Of rows repeated with id and text one stays.  A row without an id cannot
-    be named as a copy and goes only if another such row has its exact text.
+    Rows are told apart by id and text: of different texts under one id only
+    those go that have a copy elsewhere.  Of rows repeated with id and text
+    one stays.  Rows without an id come last.
     """
-    groups = near_duplicate_groups(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    row_hash = free_name(docs, "row_hash")
+    hashed = docs.withColumn(row_hash, F.xxhash64("doc_id", "text"))
+    rows = hashed.select("text", F.struct(F.col("doc_id").isNull(), "doc_id", F.col(row_hash).alias("hash")).alias("row"))
+    first = near_duplicate_groups(rows, "row").where("doc_id = component_id").select(F.col("doc_id.hash").alias(row_hash))
+    return hashed.join(first, row_hash, "left_semi").dropDuplicates([row_hash]).select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -186,3 +186,63 @@ def test_main_text_keeps_all_parts_of_a_nested_article():
         lines = main_text(f"<body><nav>Home</nav>{page}<footer>us</footer></body>").split("\n")
         assert [line for line in lines if not line.startswith("Rain") and line != "Top"] == ["Title", "Lead.", "Short end."]
         assert len(lines) == 13 + ("<main>" in page)
+
+
+def phrases_of(text, sample):
+    """Longest matches with the sample, one after the other."""
+    count, phrase = 1, ""
+    for letter in text:
+        if phrase + letter in sample:
+            phrase += letter
+        else:
+            count, phrase = count + 1, letter if letter in sample else ""
+    return count
+
+
+def test_phrase_counts_equal_a_plain_search():
+    rng = random.Random(9)
+    samples = {lang: ["".join(rng.choices(letters, k=400))] for lang, letters in (("a", "abc "), ("b", "bcd "), ("c", "aé "))}
+    model = language.train(samples)
+    for _ in range(30):
+        text = "".join(rng.choices("abcdé ", k=rng.randint(1, 300)))
+        codes = language._classify(text, model.classes, model.second)
+        spaced = " ".join(text.split()) + " " * text.endswith(" ")
+        known = [" ".join((samples[lang][0] + " ").split()) + " " for lang in model.languages]
+        assert language._phrases([codes], model)[0].tolist() == [phrases_of(spaced, sample) for sample in known]
+
+
+def test_languages_with_thousands_of_letters():
+    # Made-up words of letters from each script.
+    rng = random.Random(4)
+    scripts = {"en": (97, 122), "ja": (0x3041, 0x3096), "ko": (0xAC00, 0xC000), "zh": (0x4E00, 0x6000)}
+    words = {lang: ["".join(chr(rng.randint(*span)) for _ in range(2)) for _ in range(3000)] for lang, span in scripts.items()}
+    write = lambda lang, n: " ".join(rng.choices(words[lang], k=n))
+    model = language.train({lang: [write(lang, 9000)] for lang in scripts})
+    assert model.second is not None and model.width <= 256
+    found = language.identify([write(lang, 30) for lang in scripts for _ in range(50)], model)
+    assert [f[0] for f in found] == [lang for lang in scripts for _ in range(50)]
+
+
+def test_main_text_keeps_the_whole_article():
+    body = "<p>Rain fell, and fell, on the town, the hill, the river.</p>" * 5
+    rain = ["Rain fell, and fell, on the town, the hill, the river."] * 5
+    article = f"<h1>Title</h1><div class=byline>By A</div>{body}<section id=social-history>Past</section><div id=search-and-rescue>Help</div><p><a href=/>Source</a></p><p class=disclaimer>No advice</p>"
+    expected = ["Title", "By A", *rain, "Past", "Help", "Source", "No advice"]
+    for page in (f"<article>{article}</article>", f"<form id=form1 action=/><input><article>{article}</article></form>", f"<article><section>{article}</section></article>"):
+        assert main_text(f"<body>{page}</body>").split("\n") == expected
+    assert main_text(f"<article>{body}<form><label>Name</label></form></article>").split("\n") == rain
+
+
+def test_the_score_finds_the_article_of_a_page_without_one():
+    body = "<p>Rain fell, and fell, on the town, the hill, the river.</p>" * 5
+    page = f"<body><div>Site name</div><div><h1>Title</h1>{body}</div><div>Copyright 2020</div></body>"
+    lines = main_text(page).split("\n")
+    assert lines[0] == "Title" and len(lines) == 6
+
+
+def test_one_row_of_each_group_stays(spark):
+    # Two different texts under one id; only one of them is a copy.
+    rows = [(1, "the first text of all"), (2, "the first text of all"), (2, "quite another story here"), (None, "a text without id"), (None, "a text without id"), (3, "a text without id")]
+    table = spark.createDataFrame([(*r, "clash") for r in rows], "doc_id bigint, text string, row_hash string")
+    kept = [tuple(row)[:2] for row in simhash.drop_near_duplicates(table).collect()]
+    assert sorted(kept) == [(1, "the first text of all"), (2, "quite another story here"), (3, "a text without id")]
