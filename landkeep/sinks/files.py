@@ -61,6 +61,16 @@ def assert_disjoint(inputs: str | Sequence[str], output: str) -> None:
                 raise ValueError(f"output {output} overlaps input {raw}")
 
 
+def gather_keys(df: DataFrame, *keys: str | Column) -> DataFrame:
+    """Rows with every key in exactly one task, keys being spread over all shuffle partitions.
+
+    With the number given, adaptive execution leaves the partitions alone.  It
+    would judge them by their bytes and give thousands of small files to one
+    task, but making a file takes its time however small it is.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def write_routed(
     df: DataFrame,
     root: str,
@@ -89,7 +99,7 @@ def write_routed(
     if shard is not None:
         df = df.withColumn("__shard", shard)
         part_cols.append(F.col("__shard"))
-    routed = df.hint("rebalance", *part_cols) if split_large else df.repartition(*part_cols)
+    routed = df.hint("rebalance", *part_cols) if split_large else gather_keys(df, *part_cols)
     if shard is not None:
         routed = routed.drop("__shard")
     if observation is not None:

@@ -43,7 +43,7 @@ from landkeep.operators.windows import (
 from landkeep.operators.words import count_words
 from landkeep.schemas import USER_RECORD_FIELDS, USER_RECORD_JSON, with_first_field
 from landkeep.sinks.batches import start_batch_sink
-from landkeep.sinks.files import hadoop_path, publish_file_names, read_routed, write_routed
+from landkeep.sinks.files import gather_keys, hadoop_path, publish_file_names, read_routed, write_routed
 from landkeep.sources.avro import avro_format, no_records, read_avro
 
 DEST_KEY = "dest"
@@ -92,7 +92,7 @@ def _file_sink(
     ``partition_by`` gives folder keys for an input that is already
     partitioned as wanted.
     """
-    routed = df.repartition(*keys) if keys else df
+    routed = gather_keys(df, *keys) if keys else df
     folders = list(keys) + list(partition_by or [])
     writer = (
         routed.writeStream.format(fmt)
@@ -143,7 +143,7 @@ def messages_to_avro(messages: DataFrame, output: str, checkpoint: str, trigger:
     )
     file = F.pmod(F.xxhash64("window_start_ms"), F.lit(FILES_PER_HOUR))
     return _file_sink(
-        windowed.repartition(HOUR_KEY, file), output, checkpoint, [], avro_format(messages.sparkSession),
+        gather_keys(windowed, HOUR_KEY, file), output, checkpoint, [], avro_format(messages.sparkSession),
         WINDOWED_RECORD_JSON, "messages_to_avro", [HOUR_KEY], trigger,
     )
 
@@ -314,7 +314,7 @@ def stream_daily_landing(
     records = messages_to_records(messages)
     out = records.withColumn("day", day_key_or_unknown("timestamp", zone))
     shard = F.pmod(F.xxhash64(*USER_RECORD_FIELDS), F.lit(shards))
-    routed = out.repartition("day", shard)
+    routed = gather_keys(out, "day", shard)
     return _file_sink(routed, output, checkpoint, [], avro_format(messages.sparkSession), USER_RECORD_JSON, "stream_daily_landing", partition_by=["day"], trigger=trigger)
 
 

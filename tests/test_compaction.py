@@ -16,7 +16,7 @@ from landkeep.plans import compaction as C
 from landkeep.plans import routing as R
 from landkeep.schemas import USER_RECORD_JSON, SchemaError
 from landkeep.sources.avro import avro_format, header_schema, merged_schema, nullable_fields, read_avro, read_avro_inferred
-from landkeep.sinks.files import read_routed
+from landkeep.sinks.files import gather_keys, read_routed
 
 OLDER = json.dumps(
     {"type": "record", "name": "UserRecord", "namespace": "example.landing", "fields": [
@@ -401,3 +401,9 @@ def test_sample_schema_with_null_gives_the_default(spark, work):
     fragments = _fragments(spark, f"{work}/in", [(*ROWS[0][:4], None)], avro_schema=headers)
     sample = header_schema(spark, fragments[0])
     assert [r.destination for r in read_avro(spark, fragments, sample).collect()] == ["default_destination"]
+
+
+def test_small_files_are_written_by_many_tasks(spark):
+    keyed = gather_keys(spark.range(200).select((F.col("id") % 40).alias("key")), "key")
+    placed = keyed.select("key", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(placed) == 40 and len({row["task"] for row in placed}) > 1
