@@ -246,3 +246,53 @@ def test_one_row_of_each_group_stays(spark):
     table = spark.createDataFrame([(*r, "clash") for r in rows], "doc_id bigint, text string, row_hash string")
     kept = [tuple(row)[:2] for row in simhash.drop_near_duplicates(table).collect()]
     assert sorted(kept) == [(1, "the first text of all"), (2, "quite another story here"), (3, "a text without id")]
+
+
+def plain_packing(lengths, capacities):
+    """Bin and capacity of each piece by looking through all open bins, longest pieces first."""
+    cost, largest = packing.sequence_cost, max(capacities)
+    pieces = [min(largest, n - at) for n in lengths for at in range(0, max(n, 1), largest)]
+    bins, placed, left = [], {}, sum(pieces)
+    for i in sorted(range(len(pieces)), key=lambda i: -pieces[i]):
+        need = pieces[i]
+        fitting = [(free, b) for b, (free, _) in enumerate(bins) if free >= max(1, need)]
+        if not fitting:
+            size = min((c for c in capacities if c >= need), key=lambda c: (cost(c) / max(1, min(c, left)), c))
+            fitting, bins = [(size, len(bins))], [*bins, (size, 0)]
+        free, chosen = min(fitting)
+        bins[chosen], placed[i], left = (free - need, bins[chosen][1] + need), chosen, left - need
+    return [(placed[i], min(c for c in capacities if c >= bins[placed[i]][1])) for i in range(len(pieces))]
+
+
+def test_packing_equals_a_plain_search():
+    rng = random.Random(6)
+    for capacities in ((16, 32, 64), (2048, 4096, 32768), (10,)):
+        for count in (0, 1, 7, 150):
+            lengths = [rng.choice([0, 1, rng.randint(0, 3 * max(capacities)), rng.randint(0, min(capacities))]) for _ in range(count)]
+            _, _, _, bins, capacity, _ = packing.pack(np.array(lengths, np.int64), capacities)
+            assert list(zip(bins.tolist(), capacity.tolist())) == plain_packing(lengths, capacities)
+
+
+def test_features_are_the_hashes_of_all_byte_runs():
+    for text in ["", "a", "The Rain", "日本 é🙂", "ab" * 500]:
+        data = f" {text.lower()} ".encode().ljust(grading.RUN_BYTES)
+        expected = set()
+        for i in range(len(data) - grading.RUN_BYTES + 1):
+            mixed = 0
+            for byte in data[i : i + grading.RUN_BYTES]:
+                mixed = (mixed * 0x01000193 + byte) % (1 << 32)
+            expected.add((mixed * 0x9E3779B1) % (1 << 32) >> (32 - grading.HASH_BITS))
+        assert grading.features(text).tolist() == sorted(expected)
+
+
+def test_grade_probabilities_equal_the_observed_shares():
+    # Two kinds of text whose grades follow the model: thresholds -1 and 1, scores -1 and 1.
+    kinds, texts, grades, shares = {"wwwww": -1, "ooooo": 1}, [], [], []
+    for text, score in kinds.items():
+        at_most = [1 / (1 + np.exp(score - threshold)) for threshold in (-1, 1)]
+        counts = np.diff(np.rint(2000 * np.array([0, *at_most, 1]))).astype(int)
+        texts, grades = texts + [text] * 2000, grades + np.repeat([0, 1, 2], counts).tolist()
+        shares.append([*at_most, 1])
+    model = grading.train(texts, grades)
+    found = model.at_most(model.score([model.weigh(grading.features(text)) for text in kinds]))
+    assert np.abs(found - shares).max() < 0.05
