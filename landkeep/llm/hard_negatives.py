@@ -36,12 +36,11 @@ def items_of(table: DataFrame, id_col: str, vector_col: str, label: Column) -> D
     """(id, label, vector): the rows that can take part, with whole-number components.
 
     Rows take no part if id, label or vector is null or a component is null or
-    not finite.  A component x becomes floor(256 * x); scores are exact while
-    the products of two vectors stay below 2^53.  Of rows that share an id the
-    one with the smallest label, then vector, counts.  Vectors shorter than
-    the longest count as ending in zeros.
+    not finite.  A component x becomes floor(256 * x).  Of rows that share an
+    id the one with the smallest label, then vector, counts.  Vectors shorter
+    than the longest count as ending in zeros.
     """
-    vector = F.transform(F.col(vector_col).cast("array<double>"), lambda x: F.floor(256 * x).cast("double"))
+    vector = F.transform(F.col(vector_col).cast("array<double>"), lambda x: F.floor(256 * x))
     bad = F.exists(vector_col, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     known = table.where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull() & ~F.coalesce(bad, F.lit(True)))
     known = known.select(F.col(id_col).cast("bigint").alias("id"), label.cast("bigint").alias("label"), vector.alias("vector"))
@@ -53,7 +52,7 @@ def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     """Vectors as rows, ended with zeros up to the width."""
     vectors = vectors.combine_chunks()
     lengths = np.diff(vectors.offsets.to_numpy())
-    out = np.zeros((len(lengths), width))
+    out = np.zeros((len(lengths), width), np.int64)
     out[np.arange(width) < lengths[:, None]] = vectors.flatten().to_numpy()
     return out
 
@@ -74,6 +73,39 @@ def cluster_centres(vectors: np.ndarray, clusters: int = CLUSTERS) -> np.ndarray
     return centres
 
 
+def _digits(vectors: np.ndarray, bits: int) -> list[np.ndarray]:
+    """Whole numbers as sums of digits times 1, 2^bits, 2^(2 * bits) and so on; the last digit has the sign."""
+    digits = []
+    while vectors.size and max(vectors.max(), -1 - vectors.min()) >> bits:
+        digits.append((vectors & ((1 << bits) - 1)).astype(float))
+        vectors = vectors >> bits
+    return [*digits, vectors.astype(float)]
+
+
+def inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Inner products of the rows of two tables.
+
+    Those of whole numbers are exact.  Products that 64 bits do not hold count
+    as the largest or smallest number that they hold.
+    """
+    if left.dtype != np.int64:
+        return left @ right.T
+    # Sums over products of such digits stay below 2^53, up to which doubles are exact.
+    bits = (53 - left.shape[1].bit_length()) // 2
+    lefts, rights = _digits(left, bits), _digits(right, bits)
+    if len(lefts) == len(rights) == 1:
+        return (lefts[0] @ rights[0].T).astype(np.int64)
+    out = np.zeros((len(left), len(right)), np.int64)
+    for i, a in enumerate(lefts):
+        for j, b in enumerate(rights):
+            if bits * (i + j) < 64:
+                out += (a @ b.T).astype(np.int64) << bits * (i + j)
+    about, most = left.astype(float) @ right.T.astype(float), np.iinfo(np.int64).max
+    # Near the limit the rounded product may lie on its wrong side, but the exact one then changes its sign.
+    over = (np.abs(about) >= 2.0**64) | ((np.abs(about) >= 2.0**62) & ((out < 0) != (about < 0)))
+    return np.where(over, np.where(about < 0, -most, most), out)
+
+
 def _best(rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, keep: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The first entries of each row: higher scores first, then smaller ids."""
     order = np.lexsort((ids, -scores, rows))
@@ -98,15 +130,17 @@ def walk(
     All anchors belong to the cluster around centre.  allowed(anchor rows,
     item rows) says which pairs count.
     """
+    kind = np.result_type(anchors, items)
+    none = np.iinfo(kind).min if kind == np.int64 else -np.inf  # below every score
     lengths, reach = np.linalg.norm(items, axis=1), np.linalg.norm(anchors, axis=1)
     widest = np.arccos(np.clip(_directions(anchors) @ centre, -1, 1)).max()
     angles = np.arccos(np.clip(_directions(items) @ centre, -1, 1))
     # A little more than the exact bound, for rounding.
-    bound = lengths * np.minimum(1, np.cos(np.maximum(0, angles - widest)) + 1e-6)
+    bound = lengths * (np.cos(np.maximum(0, angles - widest)) + 1e-6)
     order = np.argsort(-bound, kind="stable")
     bound = bound[order]
-    found = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-    walking, worst = np.arange(len(anchors)), np.full(len(anchors), -np.inf)
+    found = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, kind)
+    walking, worst = np.arange(len(anchors)), np.full(len(anchors), none, kind)
     at = 0
     while at < len(order):
         walking = walking[reach[walking] * bound[at] + 0.5 >= np.maximum(worst, lowest)[walking]]
@@ -114,9 +148,9 @@ def walk(
             break
         part = order[at : at + max(64, SCORES_AT_ONCE // len(walking))]
         at += len(part)
-        scores = anchors[walking] @ items[part].T
+        scores = inner_products(anchors[walking], items[part])
         fits = allowed(walking, part) & (scores >= lowest[walking, None]) & (scores <= highest[walking, None])
-        scores[~fits] = -np.inf
+        scores[~fits] = none
         if len(part) > keep:  # what ranks behind so many of this part cannot enter
             worst[walking] = np.maximum(worst[walking], np.partition(scores, -keep, axis=1)[:, -keep])
         row, column = np.nonzero(fits & (scores >= worst[walking, None]))
@@ -141,7 +175,8 @@ def _search(anchors: DataFrame, items: DataFrame, centres: np.ndarray, width: in
     i_parts = max(1 + n_items * width // CELL_COMPONENTS, -(-spread // a_parts))
 
     def dealt(table: DataFrame, own: int, other: int, columns: tuple[str, str]) -> DataFrame:
-        part = F.pmod(F.xxhash64("id"), F.lit(own)).alias(columns[0])
+        # Both tables need part numbers of one type: equal numbers of different types go to different tasks.
+        part = F.pmod(F.xxhash64("id"), F.lit(own)).cast("int").alias(columns[0])
         fresh = [F.col(c).alias(c) for c in table.columns]  # anchors and items may stem from one table
         return table.select(*fresh, part, F.explode(F.sequence(F.lit(0), F.lit(other - 1))).alias(columns[1]))
 
@@ -165,7 +200,7 @@ def _search(anchors: DataFrame, items: DataFrame, centres: np.ndarray, width: in
                     return ((label[mine] == item_label[columns]) == same_label) & (ids[mine] != item_ids[columns])
 
                 row, item, score = walk(vectors[owner[own]], lowest[own], highest[own], things, item_ids, allowed, centres[c], keep)
-                parts.append((ids[owner[own[row]]], query[own[row]], item, score.astype(np.int64)))
+                parts.append((ids[owner[own[row]]], query[own[row]], item, score))
             rows = [np.concatenate(x) for x in zip(*parts)]
         kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64())
         return pa.table([pa.array(x, k) for x, k in zip(rows, kinds)], names=["anchor", "query", "item", "score"])
@@ -198,13 +233,16 @@ def mine_hard_negatives(items: DataFrame, is_anchor: Column) -> DataFrame:
         return _search(asking, items, centres, width, (n_anchors, n_items), same_label, keep)
 
     def between(lowest: Column, highest: Column) -> Column:
-        return F.struct(lowest.cast("double").alias("lowest"), highest.cast("double").alias("highest"))
+        return F.struct(lowest.cast("bigint").alias("lowest"), highest.cast("bigint").alias("highest"))
+
+    def percent(score: Column, share: int) -> Column:
+        return score.cast("decimal(20,0)") * share / 100
 
-    anything = F.array(between(F.lit("-Infinity"), F.lit("Infinity")))
+    anything = F.array(between(F.lit(-(2**63) + 1), F.lit(2**63 - 1)))
     found = search(anchors.withColumn("ranges", anything), True, POSITIVES).groupBy("anchor")
     positives = durable(found.agg(F.sort_array(F.collect_list(F.struct("rank", "item", "score"))).alias("positives")))
     # Whole scores: the least of them at or above the percentage, and the greatest at or below.
-    ranges = F.transform("positives", lambda p: between(F.ceil(p["score"] * LOWEST_PERCENT / 100), F.floor(p["score"] * HIGHEST_PERCENT / 100)))
+    ranges = F.transform("positives", lambda p: between(F.ceil(percent(p["score"], LOWEST_PERCENT)), F.floor(percent(p["score"], HIGHEST_PERCENT))))
     asking = anchors.join(positives.select(F.col("anchor").alias("id"), ranges.alias("ranges")), "id")
     negatives = search(asking, False, NEGATIVES).join(positives, "anchor").withColumn("positive", F.get("positives", F.col("query")))
     return negatives.select(

@@ -45,6 +45,39 @@ def test_negatives_equal_a_full_search(spark, monkeypatch, cell_components):
     assert sorted(tuple(row) for row in found) == sorted(expected_negatives(rows))
 
 
+def test_every_part_of_the_items_meets_the_anchors(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, rng.normal(size=4).tolist(), i % 3) for i in range(200)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")  # as with tables too large for one task
+    try:
+        found = mine_hard_negatives(items_of(table, "vec_id", "embedding", F.col("label")), F.col("id") % 10 == 0).collect()
+    finally:
+        spark.conf.unset(key)
+    assert sorted(tuple(row) for row in found) == sorted(expected_negatives(rows))
+
+
+def test_scores_beyond_the_whole_numbers_of_doubles(spark):
+    rng = np.random.default_rng(3)
+    centre = rng.normal(size=8) * 2**21
+    rows = [(i, (centre + rng.normal(size=8) * 2 ** (i % 20)).tolist(), i % 3) for i in range(200)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")
+    expected = expected_negatives(rows)
+    assert max(row[4] for row in expected) > 2**59
+    found = mine_hard_negatives(items_of(table, "vec_id", "embedding", F.col("label")), F.col("id") % 10 == 0).collect()
+    assert sorted(tuple(row) for row in found) == sorted(expected)
+
+
+def test_inner_products_are_exact_up_to_64_bits():
+    rng = np.random.default_rng(4)
+    for bits in (5, 26, 30, 31, 40, 62):
+        left, right = (rng.integers(-(2**bits), 2**bits, size=(20, 7)) for _ in range(2))
+        most = 2**63 - 1
+        exact = [[min(max(sum(int(a) * int(b) for a, b in zip(x, y)), -most), most) for y in right] for x in left]
+        assert hard_negatives.inner_products(left, right).tolist() == exact
+
+
 def test_a_close_cluster_ends_its_walk_early():
     rng = np.random.default_rng(2)
     near, far = np.array([1000.0, 0, 0]) + rng.normal(size=(40, 3)), np.array([0, 1000.0, 0]) + rng.normal(size=(5000, 3))
