@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from landkeep.plans import compaction as C
 from landkeep.plans import routing as R
 from landkeep.schemas import USER_RECORD_JSON, SchemaError
-from landkeep.sources.avro import avro_format, header_schema, merged_schema, nullable_fields, read_avro, read_avro_inferred
+from landkeep.sources.avro import avro_format, header_schema, merged_schema, nullable_fields, read_avro, read_avro_inferred, writer_schemas
 from landkeep.sinks.files import gather_keys, read_routed
 
 OLDER = json.dumps(
@@ -407,3 +407,16 @@ def test_small_files_are_written_by_many_tasks(spark):
     keyed = gather_keys(spark.range(200).select((F.col("id") % 40).alias("key")), "key")
     placed = keyed.select("key", F.spark_partition_id().alias("task")).distinct().collect()
     assert len(placed) == 40 and len({row["task"] for row in placed}) > 1
+
+
+def test_schemas_of_many_files_are_found_by_few_tasks(spark, work):
+    spark.range(4000).repartition(40).write.format(avro_format(spark)).save(f"{work}/many")
+    paths = [f"{work}/many/{name}" for name in os.listdir(f"{work}/many") if name.endswith(".avro")]
+    spark.sparkContext.setJobGroup("find-schemas", "schemas of many files")
+    try:
+        assert len(paths) == 40 and len(writer_schemas(spark, paths)) == 1
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup("find-schemas")]
+    assert 1 <= max(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds) <= 8
