@@ -260,27 +260,35 @@ def compact_new_fragments(
 MAX_FRAGMENTS = 10_000
 
 
-def _numbered_fragments(entries: DataFrame) -> DataFrame:
-    order = Window.partitionBy(DAY_COLUMN).orderBy("fragment")
-    return entries.select(DAY_COLUMN, "fragment").distinct().withColumn("number", F.row_number().over(order))
-
-
-def compaction_steps(entries: DataFrame, max_fragments: int = MAX_FRAGMENTS) -> list[tuple[list[str], int]]:
+def compaction_steps(entries: DataFrame, max_fragments: int = MAX_FRAGMENTS, key: str = DAY_COLUMN) -> list[tuple[list[str], int]]:
     """Days to compact together, as (days, number of fragments), none over the limit if it has several days.
 
-    ``entries`` are rows of a fragment index.  Only a count per day comes to
-    the driver.
+    ``entries`` are rows of a fragment index; another ``key`` than the day
+    groups them by that.  Only a count per key comes to the driver.
     """
-    counts = entries.groupBy(DAY_COLUMN).agg(F.count_distinct("fragment").alias("n")).orderBy(DAY_COLUMN).collect()
+    counts = entries.groupBy(key).agg(F.count_distinct("fragment").alias("n")).orderBy(key).collect()
     steps: list[tuple[list[str], int]] = []
     for row in counts:
         if steps and steps[-1][1] + row.n <= max_fragments:
-            steps[-1] = ([*steps[-1][0], row[DAY_COLUMN]], steps[-1][1] + row.n)
+            steps[-1] = ([*steps[-1][0], row[key]], steps[-1][1] + row.n)
         else:
-            steps.append(([row[DAY_COLUMN]], row.n))
+            steps.append(([row[key]], row.n))
     return steps
 
 
+# Groups of fragments, by a hash, from which a batch is put together; more of them fill it better.
+GROUPS_PER_BATCH = 16
+
+
+def _grouped_fragments(entries: DataFrame, max_fragments: int) -> DataFrame:
+    """The different fragments of an index in groups, none over the limit."""
+    fragments = entries.select("fragment").distinct()
+    n_groups = GROUPS_PER_BATCH * -(-fragments.count() // max_fragments) or 1
+    dealt = fragments.withColumn("dealt", F.pmod(F.xxhash64("fragment"), F.lit(n_groups)))
+    number = F.row_number().over(Window.partitionBy("dealt").orderBy("fragment")) - 1
+    return dealt.select("fragment", F.concat_ws("-", "dealt", F.floor(number / max_fragments)).alias("group"))
+
+
 def compact_in_steps(
     spark: SparkSession,
     index: str,
@@ -292,28 +300,31 @@ def compact_in_steps(
 ) -> None:
     """Full compaction of all indexed fragments, never reading more than ``max_fragments`` at once.
 
-    The index says which days can be compacted together.  A day fed by more
-    fragments is first merged in parts, which are then compacted as if they
-    were its fragments.  The store equals that of one full compaction, and a
-    run that was stopped can be repeated.
+    Each fragment is read once, however many days it feeds.  More fragments
+    than the limit are first merged in batches, which leave one part for each
+    of their days; the days are then compacted from their parts.  The store
+    equals that of one full compaction, and a run that was stopped can be
+    repeated.
     """
     entries = spark.read.parquet(index)
-    for days, n_fragments in compaction_steps(entries, max_fragments):
-        wanted = F.col(DAY_COLUMN).isin(days)
-        own = entries.where(wanted)
-        if n_fragments <= max_fragments:
-            records = indexed_records(spark, own, output, schema_json)
-            write_days(with_day(records, time_field, zone).where(wanted), output, schema_json)
-            continue
-        parts = f"{output.rstrip('/')}/_parts-{uuid.uuid4().hex}"
-        numbered = _numbered_fragments(own)
-        for first in range(1, n_fragments + 1, max_fragments):
-            part = numbered.where(F.col("number").between(first, first + max_fragments - 1))
-            records = with_day(indexed_records(spark, part, output, schema_json), time_field, zone).where(wanted)
-            write_routed(records, parts, [DAY_COLUMN], "avro", schema_json, overwrite=False)
-        write_days(read_daily(spark, parts, schema_json), output, schema_json)
-        fs, merged = hadoop_path(spark, parts)
-        fs.delete(merged, True)
+    grouped = _grouped_fragments(entries, max_fragments)
+    batches = [groups for groups, _ in compaction_steps(grouped, max_fragments, "group")]
+    parts = f"{output.rstrip('/')}/_parts-{uuid.uuid4().hex}"
+    for groups in batches:
+        records = indexed_records(spark, grouped.where(F.col("group").isin(groups)), output, schema_json)
+        keyed = with_day(records, time_field, zone)
+        if len(batches) == 1:
+            write_days(keyed, output, schema_json)
+            return
+        write_routed(keyed, parts, [DAY_COLUMN], "avro", schema_json, overwrite=False)
+    if not batches:
+        return
+    days = sorted(row[DAY_COLUMN] for row in entries.select(DAY_COLUMN).distinct().collect())
+    merged, at_once = read_daily(spark, parts, schema_json), max(1, max_fragments // len(batches))
+    for first in range(0, len(days), at_once):
+        write_days(merged.where(F.col(DAY_COLUMN).isin(days[first : first + at_once])), output, schema_json)
+    fs, written = hadoop_path(spark, parts)
+    fs.delete(written, True)
 
 
 def compaction_savings(before: DataFrame, store: DataFrame) -> DataFrame:

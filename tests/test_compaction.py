@@ -366,6 +366,18 @@ def test_compaction_in_steps_equals_one_full_run(spark, work, monkeypatch):
         assert _files(f"{work}/steps-{limit}") == _files(f"{work}/full")
 
 
+def test_steps_read_each_fragment_once_however_many_days_it_feeds(spark, work, monkeypatch):
+    rows = [(i, "n", "e", 1546344000000 + i % 6 * 86_400_000, "d") for i in range(120)]
+    fragments = _fragments(spark, f"{work}/in", rows, n=9)
+    C.index_fragments(spark, fragments, f"{work}/index")
+    asked, read = Counter(), C.read_avro
+    monkeypatch.setattr(C, "read_avro", lambda s, paths, schema: asked.update(paths) or read(s, paths, schema))
+    C.compact_in_steps(spark, f"{work}/index", f"{work}/out", max_fragments=4)
+    assert len(asked) == len(fragments) and set(asked.values()) == {1}
+    assert Counter(r.id for r in C.read_daily(spark, f"{work}/out").collect()) == Counter(range(120))
+    assert sorted(map(len, _files(f"{work}/out").values())) == [1] * 6
+
+
 def test_files_of_different_schemas_are_read_together(spark, work):
     origin = {"type": "record", "name": "Origin", "fields": [{"name": "host", "type": "string"}]}
     other = json.dumps({"type": "record", "name": "Other", "fields": [{"name": "id", "type": "long"}, {"name": "origin", "type": origin}, {"name": "back", "type": ["null", "Origin"]}]})
