@@ -378,6 +378,16 @@ def test_steps_read_each_fragment_once_however_many_days_it_feeds(spark, work, m
     assert sorted(map(len, _files(f"{work}/out").values())) == [1] * 6
 
 
+def test_many_paths_reach_spark_at_once(spark, work, monkeypatch):
+    fragments = _fragments(spark, f"{work}/in", ROWS, n=2)
+    os.rename(fragments[0], odd := f"{work}/in/a b %3A.avro")
+    client, sent = type(spark.sparkContext._gateway._gateway_client), []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda self, command, *a, **b: sent.append(1) or send(self, command, *a, **b))
+    assert read_avro(spark, [odd, *fragments[1:]] * 500, USER_RECORD_JSON).count() == 500 * len(ROWS)
+    assert len(sent) < 500
+
+
 def test_files_of_different_schemas_are_read_together(spark, work):
     origin = {"type": "record", "name": "Origin", "fields": [{"name": "host", "type": "string"}]}
     other = json.dumps({"type": "record", "name": "Other", "fields": [{"name": "id", "type": "long"}, {"name": "origin", "type": origin}, {"name": "back", "type": ["null", "Origin"]}]})
