@@ -9,6 +9,8 @@ anchor, in order, wherever they agree.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -67,21 +69,38 @@ def syncmer_anchors(text: Column) -> Column:
     return let(_bytes_as_text(text), lambda chars: let(_chosen_runs(chars), lambda runs: _joined_anchors(chars, runs)))
 
 
-def edited_anchors(kept: Column, cut: Column, added: Column, rest: Column) -> Column:
+def split_runs(left: Column, right: Column) -> Column:
+    """Chosen runs of the text left + right: those of each part, then those across the border."""
+
+    def runs(parts: Column) -> Column:
+        return F.transform(F.array(parts[0], parts[1], _across(parts[0], parts[1])), _chosen_runs)
+
+    return let(F.transform(F.array(left, right), _bytes_as_text), runs)
+
+
+def edited_anchors(
+    kept: Column, cut: Column, added: Column, rest: Column, own: Column | None = None, following: Column | None = None
+) -> Column:
     """Anchors of three texts at once: kept + cut, its edited version kept + added, and added + rest.
 
-    The choice of a run depends on it alone, so each part is searched once.
+    The choice of a run depends on it alone, so what the first and the last
+    text hold need not be searched again if their ``split_runs`` are given as
+    ``own``, split like here, and ``following``, split anywhere.
     """
+    found = F.array(split_runs(kept, cut) if own is None else own, split_runs(added, rest) if following is None else following)
 
     def anchors(parts: Column) -> Column:
-        texts = [(parts[0], parts[1]), (parts[0], parts[2]), (parts[2], parts[3])]
-        strips = F.array(*(_across(*pair) for pair in texts))
+        new = F.transform(F.array(parts[2], _across(parts[0], parts[2])), _chosen_runs)
 
-        def joined(runs: Column) -> Column:
-            own = [(runs[0], runs[4], runs[1]), (runs[0], runs[5], runs[2]), (runs[2], runs[6], runs[3])]
-            return F.array(*(_joined_anchors(F.concat(*pair), *found) for pair, found in zip(texts, own)))
+        def joined(runs: Column, new: Column) -> Column:
+            ours, theirs = runs[0], runs[1]
+            return F.array(
+                _joined_anchors(F.concat(parts[0], parts[1]), ours[0], ours[2], ours[1]),
+                _joined_anchors(F.concat(parts[0], parts[2]), ours[0], new[1], new[0]),
+                _joined_anchors(F.concat(parts[2], parts[3]), theirs[0], theirs[2], theirs[1]),
+            )
 
-        return let(F.transform(F.concat(parts, strips), _chosen_runs), joined)
+        return let(found, lambda runs: let(new, lambda fresh: joined(runs, fresh)))
 
     return let(F.transform(F.array(kept, cut, added, rest), _bytes_as_text), anchors)
 
@@ -132,13 +151,15 @@ def printed(anchors: Column) -> Column:
     return F.array_join(F.transform(F.concat(F.array(F.xxhash64(anchors)), smallest), lambda h: F.lpad(F.hex(h), 16, "0")), "")
 
 
-def with_next(docs: DataFrame, id_col: str, carried: list[str]) -> DataFrame:
-    """docs with a struct column next: the carried columns of the row with the next smaller id.
+def with_next(docs: DataFrame, id_col: str, found: dict[str, Callable[[Column], Column]]) -> DataFrame:
+    """docs with a struct column next: the row with the next smaller id.
 
-    The row of smallest id gets those of the largest.  Rows are dealt into
+    The row of largest id follows that of the smallest.  Rows are dealt into
     ranges of ids; the first row of a range also goes to the range before it,
     so every range finds all its neighbours by itself.  Rows without an id
-    follow the smallest.
+    follow the smallest.  ``found`` names further columns and what makes them
+    from a row; they are made after the exchange, once for the row itself and
+    as the next one.
     """
     n_ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * RANGES_PER_PARTITION
     shares = [i / n_ranges for i in range(1, n_ranges)]
@@ -155,8 +176,9 @@ def with_next(docs: DataFrame, id_col: str, carried: list[str]) -> DataFrame:
     before = F.when(F.col(id_col).isin(bounds), F.array(own, (own + 1) % len(bounds))) if bounds else F.lit(None)
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.posexplode(F.coalesce(before, F.array(own))).alias("guest", "range"))
     order = Window.partitionBy("range").orderBy("guest", F.col(f"row.{id_col}").desc_nulls_last())
-    following = F.lead(F.struct(*(f"row.{c}" for c in carried))).over(order)
-    return rows.select("row", "guest", following.alias("next")).where("guest = 0").select("row.*", "next")
+    made = F.struct("row.*", *(make(F.col("row")).alias(name) for name, make in found.items()))
+    rows = rows.repartition("range").withColumn("row", made)
+    return rows.select("row", "guest", F.lead("row").over(order).alias("next")).where("guest = 0").select("row.*", "next")
 
 
 def edited_fingerprints(docs: DataFrame) -> DataFrame:
@@ -167,12 +189,17 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     count as empty.  Equal texts have equal fingerprints.
     """
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    cut = F.floor(F.length("text") / 3).cast("int")
-    following = F.coalesce("next.text", F.lit(""))
-    kept, removed = F.substring("text", F.lit(1), F.length("text") - cut), F.substring("text", F.length("text") - cut + 1, cut)
+
+    def cut_up(text: Column) -> tuple[Column, Column]:
+        cut = F.floor(F.length(text) / 3).cast("int")
+        return F.substring(text, F.lit(1), F.length(text) - cut), F.substring(text, F.length(text) - cut + 1, cut)
+
+    kept, removed = cut_up(F.col("text"))
+    following, cut = F.coalesce("next.text", F.lit("")), F.length(removed)
     added, rest = F.substring(following, F.lit(1), cut), F.substring(following, cut + 1, F.length(following))
-    # Anchors take more room than their text, so they are found after the exchange, the next document's once more.
-    versions = edited_anchors(kept, removed, added, rest)
+    # Anchors take more room than their text, so runs are sought after the exchange.
+    next_runs = F.coalesce("next.runs", split_runs(F.lit(""), F.lit("")))
+    versions = edited_anchors(kept, removed, added, rest, F.col("runs"), next_runs)
 
     def compared(anchors: Column) -> Column:
         own, changed, following = anchors[0], anchors[1], anchors[2]
@@ -183,7 +210,8 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
             likeness(own, following).alias("near_next"),
         )
 
-    return with_next(texts, "doc_id", ["text"]).withColumn("edited", F.concat(kept, added)).select(
+    neighbours = with_next(texts, "doc_id", {"runs": lambda row: split_runs(*cut_up(row["text"]))})
+    return neighbours.withColumn("edited", F.concat(kept, added)).select(
         "doc_id",
         F.length("text").cast("bigint").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"),

@@ -6,8 +6,9 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from landkeep.llm.fingerprints import edited_anchors, edited_fingerprints, likeness, syncmer_anchors
+from landkeep.llm.fingerprints import edited_anchors, edited_fingerprints, likeness, split_runs, syncmer_anchors
 from landkeep.llm.quality_rules import keep_good_quality, with_quality
 from landkeep.llm.url_filter import RULES, filter_urls, rule_table
 
@@ -134,3 +135,15 @@ def test_anchors_of_texts_and_of_their_parts(spark):
     for row in rows:
         texts = row["kept"] + row["cut"], row["kept"] + row["added"], row["added"] + row["rest"]
         assert row["three"] == [expected(text) for text in texts] and row["one"] == expected(row["kept"])
+
+
+def test_anchors_from_runs_found_before(spark):
+    rng = random.Random(9)
+    parts = [["".join(rng.choices("abc é漢🙂\n", k=rng.choice([0, 1, 5, 11, 12, 40]))) for _ in range(4)] for _ in range(150)]
+    table = spark.createDataFrame(parts, "kept string, cut string, added string, rest string")
+    texts = [table[c] for c in table.columns]
+    following = F.concat("added", "rest")
+    # The next text was split at a place of its own, not where the edit ends.
+    own, later = split_runs(table.kept, table.cut), split_runs(F.substring(following, 1, 7), F.expr("substring(concat(added, rest), 8)"))
+    rows = table.select(edited_anchors(*texts, own, later).alias("reused"), edited_anchors(*texts).alias("searched")).collect()
+    assert all(row["reused"] == row["searched"] for row in rows) and any(row["reused"][2] for row in rows)
