op1_fingerprints: compare texts in compiled steps, not within lambdas

Symptom: comparing the anchors of texts took about as much CPU as finding them several times over.
Evidence: in a profile half of the samples were sorts, intersections and unions that Spark interprets within lambdas, with an object for each anchor; lengths and sorted arrays were made again at each use.
Fix: arrays are sorted and intersected as columns of their own, which Spark compiles; only anchors that recur in a text are numbered, and the size of a union follows from that of the intersection. Results are the same.
Effect: at 0.6 GB of input CPU 1760 -> 1361 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 139 -> 102 s, peak JVM execution memory of a task 337 -> 337 MB; at 6 GB of input CPU 14968 -> 11372 s, shuffle 6.86 -> 6.86 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 6.10 GB, longest task 153 -> 116 s, peak JVM execution memory of a task 404 -> 404 MB; with hot keys, at 0.6 GB of input CPU 738 -> 494 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 52 -> 33 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -105,21 +105,25 @@ def edited_anchors(
     return let(F.transform(F.array(kept, cut, added, rest), _bytes_as_text), anchors)
 
 
-def _numbered(anchors: Column) -> Column:
-    """The anchors in any order, the second and later of equal ones told apart by their number."""
+def common_anchors(left: Column, right: Column) -> Column:
+    """The different anchors that two texts share, as two arrays: in the order of the left text and of the right one."""
+    ours = F.array_intersect(left, right)
+    return F.array(ours, F.array_intersect(right, ours))
 
-    def number(ordered: Column, h: Column, i: Column) -> Column:
-        # Equal anchors are neighbours: go back by ever smaller powers of two as long as they are equal.
-        steps = F.transform(F.sequence(F.floor(F.log2(F.size(ordered))).cast("int"), F.lit(0), F.lit(-1)), lambda p: F.call_function("shiftleft", F.lit(1), p))
-        return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(ordered, i - n - step) == h, n + step).otherwise(n))
 
-    def tell_apart(ordered: Column) -> Column:
-        return F.transform(ordered, lambda h, i: F.when(F.get(ordered, i - 1) == h, F.xxhash64(h, number(ordered, h, i))).otherwise(h))
+def repeated_anchors(ordered: Column) -> Column:
+    """Of sorted anchors the second and later of equal ones, told apart by their number."""
+
+    def number(repeats: Column, h: Column, i: Column) -> Column:
+        # Equal anchors are neighbours: go back by ever smaller powers of two as long as they are equal.
+        steps = F.transform(F.sequence(F.floor(F.log2(F.size(repeats))).cast("int"), F.lit(0), F.lit(-1)), lambda p: F.call_function("shiftleft", F.lit(1), p))
+        return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(repeats, i - n - step) == h, n + step).otherwise(n))
 
-    return let(F.sort_array(anchors), tell_apart)
+    repeats = F.array_compact(F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), lambda h, after: F.when(h == after, h)))
+    return let(repeats, lambda found: F.transform(found, lambda h, i: F.xxhash64(h, number(found, h, i))))
 
 
-def likeness(left: Column, right: Column) -> Column:
+def likeness(left: Column, right: Column, common: Column | None = None, repeated: Column | None = None) -> Column:
     """Share of all anchors of two texts that both have, in the same order, 0 to 1; two empty texts are alike.
 
     Anchors that recur count as often as they occur.  The share is lowered by
@@ -127,28 +131,37 @@ def likeness(left: Column, right: Column) -> Column:
     whose predecessor among the common ones is not the same in both texts.
     What lies between does not matter, so a passage that is changed, added or
     left out costs only its own anchors.
+
+    Where many texts are compared, ``common``, their ``common_anchors``, and
+    ``repeated``, an array of the ``repeated_anchors`` of each, are best made
+    as columns before: Spark compiles no expression that stands in a lambda.
     """
 
-    def links(common: Column) -> Column:
-        return F.transform(common, lambda h, i: F.xxhash64(h, F.get(common, i - 1)))
+    def links(anchors: Column) -> Column:
+        return F.transform(anchors, lambda h, i: F.xxhash64(h, F.get(anchors, i - 1)))
 
-    def in_order(common: Column) -> Column:
+    def compared(common: Column, repeated: Column) -> Column:
         ours, theirs = common[0], common[1]
         kept = F.size(F.array_intersect(links(ours), links(theirs))) / F.size(ours)
-        return F.when(ours == theirs, F.lit(1.0)).otherwise(kept)
+        in_order = F.when(ours == theirs, F.lit(1.0)).otherwise(kept)
+        n_both = F.size(ours) + F.size(F.array_intersect(repeated[0], repeated[1]))
+        shared = n_both / (F.size(left) + F.size(right) - n_both)
+        return F.when(left == right, F.lit(1.0)).when(F.size(ours) > 0, in_order * shared).otherwise(F.lit(0.0))
 
-    def shared(both: Column) -> Column:
-        return F.size(F.array_intersect(both[0], both[1])) / F.size(F.array_union(both[0], both[1]))
+    if common is not None and repeated is not None:
+        return compared(common, repeated)
+    repeated = F.array(*(let(F.sort_array(anchors), repeated_anchors) for anchors in (left, right)))
+    return let(common_anchors(left, right), lambda common: let(repeated, lambda repeated: compared(common, repeated)))
 
-    common = F.array(F.array_intersect(left, right), F.array_intersect(right, left))
-    found = let(common, in_order) * let(F.array(_numbered(left), _numbered(right)), shared)
-    return F.when(left == right, F.lit(1.0)).when(F.arrays_overlap(left, right), found).otherwise(F.lit(0.0))
 
+def sketch(anchors: Column) -> Column:
+    """array<bigint> of bounded length: a hash of all anchors in order, then the smallest different ones."""
+    return F.concat(F.array(F.xxhash64(anchors)), F.slice(F.array_distinct(F.sort_array(anchors)), 1, SKETCH_SIZE))
 
-def printed(anchors: Column) -> Column:
-    """Fingerprint of bounded length in hexadecimal: a hash of all anchors in order, then the smallest different ones."""
-    smallest = F.slice(F.sort_array(F.array_distinct(anchors)), 1, SKETCH_SIZE)
-    return F.array_join(F.transform(F.concat(F.array(F.xxhash64(anchors)), smallest), lambda h: F.lpad(F.hex(h), 16, "0")), "")
+
+def printed(sketch: Column) -> Column:
+    """A text's sketch in hexadecimal, its fingerprint."""
+    return F.array_join(F.transform(sketch, lambda h: F.lpad(F.hex(h), 16, "0")), "")
 
 
 def with_next(docs: DataFrame, id_col: str, found: dict[str, Callable[[Column], Column]]) -> DataFrame:
@@ -194,28 +207,46 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
         cut = F.floor(F.length(text) / 3).cast("int")
         return F.substring(text, F.lit(1), F.length(text) - cut), F.substring(text, F.length(text) - cut + 1, cut)
 
-    kept, removed = cut_up(F.col("text"))
-    following, cut = F.coalesce("next.text", F.lit("")), F.length(removed)
-    added, rest = F.substring(following, F.lit(1), cut), F.substring(following, cut + 1, F.length(following))
     # Anchors take more room than their text, so runs are sought after the exchange.
-    next_runs = F.coalesce("next.runs", split_runs(F.lit(""), F.lit("")))
-    versions = edited_anchors(kept, removed, added, rest, F.col("runs"), next_runs)
-
-    def compared(anchors: Column) -> Column:
-        own, changed, following = anchors[0], anchors[1], anchors[2]
-        return F.struct(
-            printed(own).alias("fingerprint"),
-            printed(changed).alias("edited_fingerprint"),
-            likeness(own, changed).alias("near_edited"),
-            likeness(own, following).alias("near_next"),
-        )
-
     neighbours = with_next(texts, "doc_id", {"runs": lambda row: split_runs(*cut_up(row["text"]))})
-    return neighbours.withColumn("edited", F.concat(kept, added)).select(
+    kept, removed = cut_up(F.col("text"))
+    parts = neighbours.select(
         "doc_id",
         F.length("text").cast("bigint").alias("n_chars"),
-        F.sha2("edited", 256).alias("edited_sha256"),
-        F.inline(F.array(let(versions, compared))),
+        kept.alias("kept"),
+        removed.alias("removed"),
+        F.length(removed).alias("cut"),
+        F.coalesce("next.text", F.lit("")).alias("following"),
+        "runs",
+        F.coalesce("next.runs", split_runs(F.lit(""), F.lit(""))).alias("next_runs"),
+    )
+    added, rest = F.substring("following", F.lit(1), F.col("cut")), F.substring("following", F.col("cut") + 1, F.length("following"))
+    parts = parts.withColumns({"added": added, "rest": rest})
+    versions = parts.select(
+        "doc_id",
+        "n_chars",
+        F.sha2(F.concat("kept", "added"), 256).alias("edited_sha256"),
+        edited_anchors(*map(F.col, ("kept", "removed", "added", "rest", "runs", "next_runs"))).alias("versions"),
+    )
+    # Steps of their own, since Spark compiles no expression that stands in a lambda and computes it anew wherever it is used.
+    own, changed, following = (F.col("versions")[i] for i in range(3))
+    ordered = {"own": F.sort_array(own), "changed": F.sort_array(changed), "following": F.sort_array(following)}
+    found = versions.select(
+        "*",
+        common_anchors(own, changed).alias("common_edited"),
+        common_anchors(own, following).alias("common_next"),
+        sketch(own).alias("sketch"),
+        sketch(changed).alias("edited_sketch"),
+        *(anchors.alias(name) for name, anchors in ordered.items()),
+    )
+    return found.withColumns({name: repeated_anchors(F.col(name)) for name in ordered}).select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        printed(F.col("sketch")).alias("fingerprint"),
+        printed(F.col("edited_sketch")).alias("edited_fingerprint"),
+        likeness(own, changed, F.col("common_edited"), F.array("own", "changed")).alias("near_edited"),
+        likeness(own, following, F.col("common_next"), F.array("own", "following")).alias("near_next"),
     )
 
 

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from landkeep.llm.fingerprints import edited_anchors, edited_fingerprints, likeness, split_runs, syncmer_anchors
+from landkeep.llm.fingerprints import common_anchors, edited_anchors, edited_fingerprints, likeness, repeated_anchors, split_runs, syncmer_anchors
 from landkeep.llm.quality_rules import keep_good_quality, with_quality
 from landkeep.llm.url_filter import RULES, filter_urls, rule_table
 
@@ -67,6 +67,35 @@ def test_likeness_of_long_texts_and_of_texts_without_spaces(spark):
     assert found["short"] == 0 and found["empty"] == 1
 
 
+def plain_likeness(left, right):
+    """Common anchors in order, counted as often as they occur, of all anchors."""
+    if left == right:
+        return 1
+    ours, theirs = ([h for h in dict.fromkeys(a) if h in set(b)] for a, b in ((left, right), (right, left)))
+    if not ours:
+        return 0
+    links = [set(zip([None, *common], common)) for common in (ours, theirs)]
+    counts = Counter(left), Counter(right)
+    return len(links[0] & links[1]) / len(ours) * (counts[0] & counts[1]).total() / (counts[0] | counts[1]).total()
+
+
+def test_likeness_against_plain_python(spark):
+    rng = random.Random(5)
+    pairs = [[rng.choices(range(rng.choice([1, 3, 40])), k=rng.choice([0, 1, 2, 9, 30])) for _ in range(2)] for _ in range(300)]
+    table = spark.createDataFrame([*pairs, ([7] * 100, [7] * 33 + [8])], "a array<bigint>, b array<bigint>")
+    made = table.select("*", common_anchors(table.a, table.b).alias("common"), F.sort_array("a").alias("x"), F.sort_array("b").alias("y"))
+    repeated = F.array(repeated_anchors(F.col("x")), repeated_anchors(F.col("y")))
+    a, b = F.col("a"), F.col("b")
+    for row in made.select("a", "b", likeness(a, b).alias("alone"), likeness(a, b, F.col("common"), repeated).alias("prepared")).collect():
+        assert row["alone"] == row["prepared"] == pytest.approx(plain_likeness(row["a"], row["b"]))
+
+
+def test_whole_texts_are_compared_by_compiled_code(docs):
+    # Within a lambda Spark interprets these functions, with an object for each anchor.
+    plan = edited_fingerprints(docs)._jdf.queryExecution().toString()
+    assert re.search(r"array_intersect\(", plan) and not re.search(r"(sort_array|array_(intersect|union|distinct))\(lambda", plan)
+
+
 def repeated_words(words):
     windows = Counter(tuple(words[i : i + 8]) for i in range(len(words) - 7))
     return len({i + k for i in range(len(words) - 7) if windows[tuple(words[i : i + 8])] > 1 for k in range(8)})
