op11_licenses: match words by the characters they hold, not by those they lack

Symptom: splitting texts into words took most of the CPU of a license scan.
Evidence: in a profile over 80 % of the samples were in the search for a negated character class, in each of the passes over the texts. Over the same texts, counting words took 23.3 CPU seconds with it and 3.1 with a class that names the same characters.
Fix: the word pattern names letters, digits and all characters beyond ASCII. It matches the same words; a test covers every single byte character between words.
Effect: at 0.6 GB of input CPU 826 -> 365 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 8119 -> 2056 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 18.11 GB, longest task 68 -> 21 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 315 -> 231 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -17,8 +17,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: A word: anything but ASCII characters that are neither letters nor digits.
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: A word: letters, digits and all that is not ASCII.  Java matches this several times faster than what excludes the other characters.
+WORD_PATTERN = r"[0-9A-Za-z\x80-\x{10FFFF}]+"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: A block begins at every STEP-th word and is twice as long, so that some block holds all of any STEP words in a row.
 STEP = 16

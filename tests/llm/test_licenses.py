@@ -52,6 +52,13 @@ def test_scan_equals_a_plain_search(spark):
     assert sum(row[6] != "" for row in found) > 30
 
 
+def test_every_character_between_words(spark):
+    borders = [*map(chr, range(0x100)), "\u2028", "\ud7ff", "\ue000", "\uffff", "🙂", "\U0010ffff"]
+    rows = [(i, f"mit{c}license{c}{c}MIT") for i, c in enumerate(borders)]
+    found = dict(scan_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).select("doc_id", "n_words").collect())
+    assert found == {i: len(plain_words(text)) for i, text in rows} and set(found.values()) == {1, 3}
+
+
 def test_blocks_and_an_empty_table(spark):
     table = spark.createDataFrame([(1, "word " * 40 + NOTICE)], "doc_id bigint, text string")
     blocks = {(row["start"], row["label"]) for row in matching_blocks(table).collect()}
